@@ -1,23 +1,26 @@
 """Column profiling: counts, nulls, exact distinct values and a typed statistics block.
 
-A profile of any number of columns runs as two kinds of work inside one Spark plan:
+A profile of any number of columns runs as two kinds of work:
 
 * a single aggregate per table over all chosen columns (counts, nulls, min, max,
   mean, sample standard deviation, lengths, date range, time-of-day flag). It is
-  partially aggregated in every task, so base rows are never shuffled;
-* one frequency table per column, ``where(c is not null).groupBy(c).count()``,
-  reduced to the distinct count and, for text columns, the k most frequent values.
-  Each branch reads only its own column and pre-aggregates map-side, so a hot value
-  costs one row per task, never one task for all its rows. Values are compared in
-  their own type (NaN is one value, 0.0 equals -0.0, decimals by value) and are
-  turned into text only after aggregation.
-
-Several ``count(distinct)`` in one aggregate would plan an ``Expand`` that multiplies
-rows by the number of columns; the per-column branches avoid it.
+  partially aggregated in every task, so base rows are never shuffled, and its one
+  result row (bounded by the column count) is unpivoted on the driver;
+* frequency tables ``(column, value) -> count`` of the non-null values, one per
+  value type: columns of one type are unpivoted together with ``inline`` (values
+  keep their type) and grouped in one shuffle. They are reduced to distinct counts
+  and, for text columns, the k most frequent values. The partial aggregate before
+  the shuffle folds a hot value to one row per task, never one task for all its rows.
+  Values compare in their own type (NaN is one value, 0.0 equals -0.0, decimals by
+  value) and become text only after aggregation.
+
+Several ``count(distinct)`` in one aggregate would plan an ``Expand`` that copies
+every row once per column; grouping by (column, value) per type avoids it.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -142,43 +145,53 @@ def _typed_aggregates(ref: ColumnRef, i: int, blocks) -> list[Column]:
     return out
 
 
-def _column_struct(ref: ColumnRef, i: int, present: set[str]) -> Column:
-    """One row of the per-column result, built from the single aggregate row."""
-    fields = []
-    for name, dt in PROFILE_STRUCT_FIELDS:
+def _typed_row(ref: ColumnRef, i: int, row) -> tuple:
+    """One per-column result row from the table's single aggregate row."""
+    values = row.asDict()
+    out = []
+    for name, _dt in PROFILE_STRUCT_FIELDS:
         if name == "table_name":
-            v = F.lit(ref.table)
+            v = ref.table
         elif name == "column_name":
-            v = F.lit(ref.name)
+            v = ref.name
         elif name == "ordinal_position":
-            v = F.lit(ref.ordinal)
+            v = ref.ordinal
         elif name == "data_type":
-            v = F.lit(type_text(ref.dtype))
+            v = type_text(ref.dtype)
         elif name == "category":
-            v = F.lit(ref.category)
+            v = ref.category
         elif name == "total_rows":
-            v = F.col("_total_rows")
+            v = values["_total_rows"]
         elif name == "date_range_days":
-            if f"_p{i}_min_date" in present:
-                v = F.datediff(F.col(f"_p{i}_max_date").cast("date"), F.col(f"_p{i}_min_date").cast("date"))
-            else:
-                v = _null(dt)
+            lo, hi = values.get(f"_p{i}_min_date"), values.get(f"_p{i}_max_date")
+            v = (hi.date() - lo.date()).days if lo is not None and hi is not None else None
         else:
-            alias = f"_p{i}_{name}"
-            v = F.col(alias) if alias in present else _null(dt)
-        fields.append(v.cast(dt).alias(name))
-    return F.struct(*fields)
+            v = values.get(f"_p{i}_{name}")
+        out.append(v)
+    return tuple(out)
 
 
-def typed_stats(table: str, df: DataFrame, refs: list[ColumnRef], blocks=BLOCKS_ALL) -> DataFrame:
-    """Job (a): one partial aggregate over all chosen columns, unpivoted to a row per column."""
+def typed_stats(table: str, df: DataFrame, refs: list[ColumnRef], blocks=BLOCKS_ALL) -> list[tuple]:
+    """Job (a): one partial aggregate over all chosen columns of a table; a row per column.
+
+    The aggregate yields a single row (its size is bounded by the column count), so it
+    is fetched and unpivoted on the driver.
+    """
     aggs = [F.count(F.lit(1)).alias("_total_rows")]
     for i, ref in enumerate(refs):
         aggs += _typed_aggregates(ref, i, blocks)
-    one_row = df.agg(*aggs)
-    present = set(one_row.columns)
-    rows = F.array(*[_column_struct(ref, i, present) for i, ref in enumerate(refs)])
-    return one_row.select(F.explode(rows).alias("p")).select("p.*")
+    row = df.agg(*aggs).collect()[0]
+    return [_typed_row(ref, i, row) for i, ref in enumerate(refs)]
+
+
+def typed_stats_frame(spark, per_table: dict[str, tuple[DataFrame, list[ColumnRef]]], blocks=BLOCKS_ALL) -> DataFrame:
+    """Typed statistics of several tables; the per-table aggregates run as concurrent jobs."""
+    items = [(t, df, refs) for t, (df, refs) in per_table.items() if refs]
+    workers = max(1, min(4, len(items)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        parts = list(pool.map(lambda x: typed_stats(x[0], x[1], x[2], blocks), items))
+    rows = [r for part in parts for r in part]
+    return spark.createDataFrame(rows, T.StructType([T.StructField(n, dt) for n, dt in PROFILE_STRUCT_FIELDS]))
 
 
 def frequencies(df: DataFrame, ref: ColumnRef) -> DataFrame:
@@ -321,11 +334,8 @@ def profile(
     all_refs = [r for refs in refs_by_table.values() for r in refs]
     if not all_refs:
         raise ValueError("no columns to profile")
-    stats = reduce(
-        lambda a, b: a.unionByName(b),
-        [typed_stats(t, tables[t], refs, blocks) for t, refs in refs_by_table.items() if refs],
-    )
-    out = stats
+    spark = next(iter(tables.values())).sparkSession
+    out = typed_stats_frame(spark, {t: (tables[t], refs) for t, refs in refs_by_table.items()}, blocks)
     keys = ["table_name", "column_name"]
     freqs = frequency_tables(tables, all_refs) if distinct else None
     if distinct:
