@@ -84,6 +84,16 @@ def q_set_ops(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder, Q_SET_OPS, 1000)
 
 
+# The same statements with the cap written as LIMIT, for DuckDB.
+EXECUTE_BOUNDED_QUERY_SQL = EXECUTE_BOUNDED_QUERY + " LIMIT 3"
+Q_FILTER_SQL = Q_FILTER + " LIMIT 1000"
+Q_COUNT_SQL = Q_COUNT + " LIMIT 1000"
+Q_GROUP_ORDER_SQL = Q_GROUP_ORDER + " LIMIT 1000"
+Q_CTE_SQL = Q_CTE + " LIMIT 1000"
+Q_SUBQUERY_SQL = Q_SUBQUERY + " LIMIT 1000"
+Q_JOIN_ORDERS_SQL = Q_JOIN_ORDERS + " LIMIT 10"
+Q_SET_OPS_SQL = Q_SET_OPS
+
 BOUNDED_QUERY_TOTAL_SQL = """
 WITH r AS (SELECT count(*) AS n FROM order_items WHERE product_id = 1)
 SELECT 1000 AS row_limit, least(n, 1000) AS rows_returned, least(n, 1000) = 1000 AS at_cap,
