@@ -20,14 +20,16 @@ from tablescope.session import path_join
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` named ``<table>.parquet`` (or inside that folder)."""
-    schema = spark.read.parquet(path_join(folder, f"{table}.parquet")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    """Stream ``<folder>/<table>.parquet``: one Parquet file, or a folder that files arrive in."""
+    name = f"{table}.parquet"
+    path = path_join(folder, name)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files)
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        # A single file: stream its folder, restricted to that file name.
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_sink(rows: DataFrame, job_dir: str) -> DataFrame:
