@@ -199,3 +199,77 @@ SELECT row_number() OVER (ORDER BY t.table_name)::INTEGER AS target_order, t.cat
 FROM catalog_tables t JOIN src ON t.catalog_name = src.catalog_name AND t.schema_name = src.schema_name
 WHERE t.table_type = 'BASE TABLE' AND t.table_uid <> src.table_uid AND t.table_name LIKE 'fact%'
 """
+
+ROW_COUNTS_SQL = """
+SELECT 'shop_customers' AS table_name, count(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'shipping_addresses', count(*) FROM shipping_addresses
+UNION ALL SELECT 'product_reviews', count(*) FROM product_reviews
+"""
+
+TABLE_INVENTORY_SQL = """
+WITH c AS (
+  SELECT 'shop_customers' AS table_name, count(*) AS row_count, 11 AS column_count FROM shop_customers
+  UNION ALL SELECT 'products', count(*), 13 FROM products
+  UNION ALL SELECT 'shop_orders', count(*), 9 FROM shop_orders
+  UNION ALL SELECT 'order_items', count(*), 6 FROM order_items
+  UNION ALL SELECT 'shipping_addresses', count(*), 7 FROM shipping_addresses
+  UNION ALL SELECT 'product_reviews', count(*), 8 FROM product_reviews
+), pk AS (SELECT DISTINCT table_name FROM key_constraints
+          WHERE constraint_type = 'PRIMARY KEY' AND catalog_name = 'shopdb' AND schema_name = 'shop')
+SELECT 'shop' AS schema_name, c.table_name, 'table' AS table_type, row_count, column_count::INTEGER AS column_count,
+       pk.table_name IS NOT NULL AS has_primary_key
+FROM c LEFT JOIN pk USING (table_name)
+"""
+
+CATALOG_PK_CANDIDATES_SQL = """
+WITH kc AS (SELECT * FROM key_constraints WHERE constraint_type IN ('PRIMARY KEY', 'UNIQUE')),
+sizes AS (SELECT catalog_name, schema_name, table_name, constraint_name, count(*) AS key_column_count
+          FROM kc GROUP BY ALL),
+cols AS (SELECT t.catalog_name, t.schema_name, t.table_name, c.column_name, c.data_type
+         FROM catalog_columns c JOIN catalog_tables t USING (table_uid)),
+m AS (SELECT kc.*, s.key_column_count, cols.data_type,
+             row_number() OVER (PARTITION BY kc.catalog_name, kc.schema_name, kc.table_name, kc.column_name
+                                ORDER BY CASE WHEN kc.constraint_type = 'PRIMARY KEY' THEN 0 ELSE 1 END,
+                                         kc.constraint_name, kc.constraint_uid) AS pick
+      FROM kc JOIN sizes s USING (catalog_name, schema_name, table_name, constraint_name)
+      JOIN cols USING (catalog_name, schema_name, table_name, column_name))
+SELECT catalog_name, schema_name, table_name, column_name, data_type, constraint_type, true AS is_unique,
+       constraint_type = 'PRIMARY KEY' AS is_non_null,
+       lower(data_type) IN ('int', 'bigint', 'smallint', 'tinyint', 'uniqueidentifier') AS is_pk_type,
+       key_column_count::INTEGER AS key_column_count, is_enforced AS constraint_enforced
+FROM m WHERE pick = 1
+"""
+
+DECLARED_FOREIGN_KEYS_SQL = """
+SELECT catalog_name, schema_name, table_name, constraint_name,
+       list(column_name ORDER BY key_ordinal, constraint_uid) AS columns,
+       coalesce(min(ref_schema_name), any_value(schema_name)) AS ref_schema,
+       min(ref_table_name) AS ref_table,
+       list(ref_column_name ORDER BY key_ordinal, constraint_uid) AS ref_columns
+FROM key_constraints WHERE constraint_type = 'FOREIGN KEY'
+GROUP BY catalog_name, schema_name, table_name, constraint_name
+"""
+
+LIST_TABLES_DETAILED_SQL = """
+WITH page AS (
+  SELECT * FROM catalog_tables WHERE schema_name = 'dbo' AND table_type IN ('BASE TABLE', 'VIEW')
+  ORDER BY table_name, catalog_name LIMIT 100),
+pk AS (SELECT DISTINCT catalog_name, schema_name, table_name, column_name FROM key_constraints
+       WHERE constraint_type = 'PRIMARY KEY'),
+cols AS (
+  SELECT c.table_uid,
+         list({'ordinal_position': c.ordinal_position, 'column_name': c.column_name, 'data_type': c.data_type,
+               'is_nullable': c.is_nullable, 'is_primary_key': pk.column_name IS NOT NULL}
+              ORDER BY c.ordinal_position, c.column_uid) AS columns
+  FROM catalog_columns c JOIN page p USING (table_uid)
+  LEFT JOIN pk ON pk.catalog_name = p.catalog_name AND pk.schema_name = p.schema_name
+    AND pk.table_name = p.table_name AND pk.column_name = c.column_name
+  GROUP BY c.table_uid)
+SELECT p.catalog_name, p.schema_name, p.table_name,
+       CASE p.table_type WHEN 'BASE TABLE' THEN 'table' WHEN 'VIEW' THEN 'view' ELSE p.table_type END AS table_type,
+       p.row_count, coalesce(cols.columns, []) AS columns
+FROM page p LEFT JOIN cols USING (table_uid)
+"""

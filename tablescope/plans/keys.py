@@ -136,3 +136,53 @@ SELECT table_name, column_name, nn AS non_null_rows, d AS distinct_count, (d = n
        (n > nn) AS has_nulls
 FROM v
 """
+
+DECLARED_KEY_CHECK_SQL = """
+WITH kc AS (SELECT table_name, column_name, constraint_type, is_enforced FROM key_constraints
+            WHERE catalog_name = 'shopdb' AND schema_name = 'shop' AND constraint_type IN ('PRIMARY KEY', 'UNIQUE')),
+f AS (
+  SELECT 'shop_customers' AS t, 'customer_id' AS c, customer_id::VARCHAR AS v FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'email', email FROM shop_customers
+  UNION ALL SELECT 'products', 'product_id', product_id::VARCHAR FROM products
+  UNION ALL SELECT 'products', 'sku', sku FROM products
+  UNION ALL SELECT 'shop_orders', 'order_id', order_id::VARCHAR FROM shop_orders
+  UNION ALL SELECT 'order_items', 'order_item_id', order_item_id::VARCHAR FROM order_items
+  UNION ALL SELECT 'shipping_addresses', 'address_id', address_id::VARCHAR FROM shipping_addresses
+  UNION ALL SELECT 'product_reviews', 'review_id', review_id::VARCHAR FROM product_reviews
+),
+freq AS (SELECT t, c, v, count(*) AS n FROM f GROUP BY ALL),
+s AS (SELECT t, c, sum(n) AS total_rows, coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS null_count,
+             count(v) AS distinct_count, count(*) FILTER (WHERE v IS NOT NULL AND n > 1) AS repeated_values
+      FROM freq GROUP BY t, c)
+SELECT kc.table_name, kc.column_name, kc.constraint_type, kc.is_enforced AS constraint_enforced, s.total_rows,
+       s.null_count, s.repeated_values, s.total_rows - s.null_count - s.distinct_count AS excess_rows,
+       s.repeated_values = 0 AND (kc.constraint_type <> 'PRIMARY KEY' OR s.null_count = 0) AS holds
+FROM kc JOIN s ON s.t = kc.table_name AND s.c = kc.column_name
+"""
+
+STRUCTURAL_KEY_CANDIDATES_SQL = """
+WITH v AS (
+  SELECT 'products' AS table_name, 'stock_quantity' AS column_name, 'int' AS data_type, count(*) AS n,
+         count(stock_quantity) AS nn, count(DISTINCT stock_quantity) AS d FROM products
+  UNION ALL SELECT 'shop_orders', 'customer_id', 'bigint', count(*), count(customer_id), count(DISTINCT customer_id) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'shipping_address_id', 'bigint', count(*), count(shipping_address_id),
+                   count(DISTINCT shipping_address_id) FROM shop_orders
+  UNION ALL SELECT 'order_items', 'quantity', 'int', count(*), count(quantity), count(DISTINCT quantity) FROM order_items
+  UNION ALL SELECT 'shipping_addresses', 'customer_id', 'bigint', count(*), count(customer_id),
+                   count(DISTINCT customer_id) FROM shipping_addresses
+  UNION ALL SELECT 'product_reviews', 'product_id', 'bigint', count(*), count(product_id), count(DISTINCT product_id)
+                   FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'customer_id', 'bigint', count(*), count(customer_id),
+                   count(DISTINCT customer_id) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'rating', 'int', count(*), count(rating), count(DISTINCT rating) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'helpful_votes', 'int', count(*), count(helpful_votes),
+                   count(DISTINCT helpful_votes) FROM product_reviews
+  UNION ALL SELECT 'order_items', 'order_id', 'bigint', count(*), count(order_id), count(DISTINCT order_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'product_id', 'bigint', count(*), count(product_id), count(DISTINCT product_id) FROM order_items
+)
+SELECT table_name, column_name, data_type, n AS non_null_rows FROM v
+WHERE n > 0 AND nn = n AND d = n
+  AND NOT EXISTS (SELECT 1 FROM key_constraints k WHERE k.catalog_name = 'shopdb' AND k.schema_name = 'shop'
+                  AND k.constraint_type IN ('PRIMARY KEY', 'UNIQUE') AND k.table_name = v.table_name
+                  AND k.column_name = v.column_name)
+"""

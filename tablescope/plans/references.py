@@ -191,3 +191,37 @@ UNION ALL
 SELECT 'product_reviews', 'product_id', review_id, product_id FROM product_reviews WHERE product_id IS NOT NULL
   AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
 """
+
+DECLARED_FK_CHECK_SQL = """
+WITH fk AS (SELECT constraint_name, table_name, column_name, ref_table_name, ref_column_name, is_enforced
+            FROM key_constraints WHERE catalog_name = 'shopdb' AND schema_name = 'shop'
+            AND constraint_type = 'FOREIGN KEY'),
+src AS (
+  SELECT 'shop_orders' AS t, 'customer_id' AS c, customer_id AS v FROM shop_orders
+  UNION ALL SELECT 'order_items', 'order_id', order_id FROM order_items
+  UNION ALL SELECT 'order_items', 'product_id', product_id FROM order_items
+),
+tgt AS (
+  SELECT 'shop_customers' AS t, 'customer_id' AS c, customer_id AS v FROM shop_customers
+  UNION ALL SELECT 'shop_orders', 'order_id', order_id FROM shop_orders
+  UNION ALL SELECT 'products', 'product_id', product_id FROM products
+),
+j AS (
+  SELECT fk.constraint_name, src.v, EXISTS (SELECT 1 FROM tgt WHERE tgt.t = fk.ref_table_name
+                                             AND tgt.c = fk.ref_column_name AND tgt.v = src.v) AS hit
+  FROM fk JOIN src ON src.t = fk.table_name AND src.c = fk.column_name
+),
+s AS (
+  SELECT constraint_name, count(*) AS source_rows, count(*) FILTER (WHERE v IS NULL) AS null_rows,
+         count(DISTINCT v) AS source_distinct, count(DISTINCT v) FILTER (WHERE hit) AS overlap_count,
+         count(*) FILTER (WHERE v IS NOT NULL AND NOT hit) AS orphan_rows
+  FROM j GROUP BY constraint_name
+)
+SELECT fk.constraint_name, fk.table_name AS source_table, fk.column_name AS source_column,
+       fk.ref_table_name AS target_table, fk.ref_column_name AS target_column, fk.is_enforced AS constraint_enforced,
+       s.source_rows, s.null_rows, s.source_distinct, s.overlap_count, s.source_distinct - s.overlap_count AS orphan_values,
+       s.orphan_rows,
+       CASE WHEN s.source_distinct > 0 THEN round(100.0 * s.overlap_count / s.source_distinct, 2) END AS overlap_percentage,
+       s.orphan_rows = 0 AS holds
+FROM fk JOIN s USING (constraint_name)
+"""
