@@ -417,3 +417,78 @@ def test_profile_all_tables_resumes(spark, small):
     assert sorted(map(tuple, again.select("table_name", "column_name", "distinct_count").collect())) == before
     done_rows = [r for r in profiling.profile_status(spark, out).collect() if r.status == "done"]
     assert len(done_rows) == 2  # finished tables were not profiled again
+
+
+# --- join-candidate scoring -------------------------------------------------------------
+
+
+def _py_score(src_col, src_type, src_nullable, tgt_table, tgt_col, tgt_type):
+    """Plain-Python statement of the scoring rules, for pairs with name evidence."""
+    s, t = src_col.lower().replace("_", ""), tgt_col.lower().replace("_", "")
+    base = tgt_table.lower().replace("_", "").rstrip("s")
+    if s == t:
+        name = 1.0
+    elif base and s.startswith(base) and s.endswith("id"):
+        name = 0.9
+    elif s.endswith("id") and t == "id" and s.replace("id", "") and s.replace("id", "") in base:
+        name = 0.85
+    else:
+        return None
+    a, b = src_type.lower().strip(), tgt_type.lower().strip()
+    types = None
+    if a == b:
+        types = 1.0
+    else:
+        groups = [["int", "bigint", "smallint", "tinyint", "numeric", "decimal"], ["varchar", "nvarchar", "char", "nchar", "text"],
+                  ["uniqueidentifier"], ["datetime", "datetime2", "date", "time"]]
+        for gi, g in enumerate(groups):
+            ai, bi = any(x in a for x in g), any(x in b for x in g)
+            if ai and bi:
+                types = 0.5
+                break
+            if ai != bi and ((gi == 0 and "varchar" in b) or (gi == 1 and "int" in a)):
+                types = 0.0
+                break
+        if types is None:
+            types = 0.5
+    if types == 0.0:
+        return 0.0
+    structure = min(1.0, 0.5 + (0.2 if src_nullable else -0.1) + 0.3)
+    return round(name * 0.4 + types * 0.15 + structure * 0.45, 4)
+
+
+def test_score_join_candidates_matches_rules(spark):
+    from tablescope.operators.scoring import score_join_candidates
+
+    # A made-up catalog: two schemas, keys named id and <table>_id, odd type pairs.
+    tables = [(1, "c", "s", "customers"), (2, "c", "s", "orders"), (3, "c", "s", "order_items"), (4, "c", "t", "orders")]
+    columns = [
+        (1, 1, "id", 1, "int", False), (2, 1, "email", 2, "varchar(255)", True),
+        (3, 2, "order_id", 1, "bigint", False), (4, 2, "customer_id", 2, "int", True), (5, 2, "CustomerID", 3, "varchar(10)", True),
+        (6, 3, "order_item_id", 1, "bigint", False), (7, 3, "order_id", 2, "bigint", False), (8, 3, "orders_id", 3, "int", True),
+        (9, 4, "id", 1, "int", False), (10, 4, "customer_id", 2, "int", True),
+    ]
+    keys = [("c", "s", "customers", "id", "PRIMARY KEY"), ("c", "s", "orders", "order_id", "PRIMARY KEY"),
+            ("c", "s", "order_items", "order_item_id", "PRIMARY KEY"), ("c", "t", "orders", "id", "PRIMARY KEY")]
+    ct = spark.createDataFrame(tables, "table_uid bigint, catalog_name string, schema_name string, table_name string")
+    cc = spark.createDataFrame(columns, "column_uid bigint, table_uid bigint, column_name string, ordinal_position int, "
+                                        "data_type string, is_nullable boolean")
+    kc = spark.createDataFrame(keys, "catalog_name string, schema_name string, table_name string, column_name string, "
+                                     "constraint_type string")
+    got = {(r.schema_name, r.source_table, r.source_column, r.target_table): r.confidence
+           for r in score_join_candidates(ct, cc, kc).collect()}
+    by_uid = {uid: (cat, sch, name) for uid, cat, sch, name in tables}
+    pk = {(k[1], k[2]): k[3] for k in keys}
+    types = {(by_uid[c[1]][2], by_uid[c[1]][1], c[2]): c[4] for c in columns}
+    expected = {}
+    for _, tuid, col, _, typ, nullable in columns:
+        _, sch, tab = by_uid[tuid]
+        if pk.get((sch, tab)) == col:
+            continue
+        for (tsch, ttab), tcol in pk.items():
+            if tsch != sch or ttab == tab:
+                continue
+            score = _py_score(col, typ, nullable, ttab, tcol, types[(ttab, tsch, tcol)])
+            if score is not None and score >= 0.5:
+                expected[(sch, tab, col, ttab)] = score
+    assert got == expected
