@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,39 +125,46 @@ PROFILE_ALL_COLUMNS = ["table_name", "column_name"] + [
 ]
 
 
-def profile_all_tables(spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None) -> DataFrame:
+def profile_all_tables(
+    spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None, parallel: int = 3
+) -> DataFrame:
     """Profile every column of every table into one written profile table, resumable.
 
-    Each table's profile is written to its own folder under ``output`` and then logged
-    as done in ``output/_progress``. A rerun skips tables logged as done, so finished
-    profiles stay as they are and a stopped run completes the rest. A table that
-    cannot be read is logged as failed (with the reason) and the others go on.
+    Each table's profile is written to its own folder under ``output`` and then marked
+    done by its own record under ``output/_progress`` (one folder per table, so tables
+    profiled at the same time never write to one folder). A rerun skips tables marked
+    done, so finished profiles stay as they are and a stopped run completes the rest.
+    A table that cannot be read is marked failed with the reason; the others go on.
+    Up to ``parallel`` tables run as concurrent Spark jobs.
     Returns the profile table: one row per (table_name, column_name).
     """
     out = output or result_dir(spark, "profile_all_tables", folder)
-    progress_path = path_join(out, "_progress")
+    progress = path_join(out, "_progress")
     progress_schema = "table_name string, status string, detail string, location string"
     try:
-        done = {
-            r["table_name"]: r["location"]
-            for r in spark.read.schema(progress_schema).parquet(progress_path).where(F.col("status") == "done").collect()
-        }
+        marks = spark.read.schema(progress_schema).parquet(path_join(progress, "*")).collect()
     except Exception:
-        done = {}
+        marks = []
+    done = {r["table_name"]: r["location"] for r in marks if r["status"] == "done"}
     todo = [t for t in names if t not in done]
     tables, failed = try_read_tables(spark, folder, todo)
-    for t in todo:
-        if t in failed:
-            spark.createDataFrame([(t, "failed", failed[t], None)], progress_schema).write.mode("append").parquet(
-                progress_path
-            )
-            continue
-        location = path_join(out, "profiles", t)
-        P.profile({t: tables[t]}).select(*PROFILE_ALL_COLUMNS).write.mode("overwrite").parquet(location)
-        spark.createDataFrame([(t, "done", None, location)], progress_schema).write.mode("append").parquet(
-            progress_path
-        )
-        done[t] = location
+
+    def mark(table: str, status: str, detail, location) -> None:
+        spark.createDataFrame([(table, status, detail, location)], progress_schema).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(path_join(progress, table))
+
+    def run(table: str) -> None:
+        if table in failed:
+            mark(table, "failed", failed[table], None)
+            return
+        location = path_join(out, "profiles", table)
+        P.profile({table: tables[table]}).select(*PROFILE_ALL_COLUMNS).write.mode("overwrite").parquet(location)
+        mark(table, "done", None, location)
+        done[table] = location
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(run, todo))
     locations = [done[t] for t in names if t in done]
     if not locations:
         return spark.createDataFrame([], _profile_all_schema())
@@ -163,8 +172,8 @@ def profile_all_tables(spark: SparkSession, folder: str, names=SHOP_TABLES, outp
 
 
 def profile_status(spark: SparkSession, output: str) -> DataFrame:
-    """Progress log of a profile table: one row per attempt (done or failed, with the reason)."""
-    return spark.read.parquet(path_join(output, "_progress"))
+    """Progress of a profile table: one row per table (done or failed, with the reason)."""
+    return spark.read.parquet(path_join(output, "_progress", "*"))
 
 
 def _profile_all_schema() -> T.StructType:
