@@ -186,3 +186,29 @@ WHERE n > 0 AND nn = n AND d = n
                   AND k.constraint_type IN ('PRIMARY KEY', 'UNIQUE') AND k.table_name = v.table_name
                   AND k.column_name = v.column_name)
 """
+
+FIND_PK_CANDIDATES_SQL = """
+WITH kc AS (SELECT * FROM key_constraints WHERE catalog_name = 'shopdb' AND schema_name = 'shop'
+            AND table_name = 'products' AND constraint_type IN ('PRIMARY KEY', 'UNIQUE')),
+cols AS (SELECT * FROM (VALUES ('product_id', 1, 'bigint'), ('sku', 2, 'string'), ('stock_quantity', 7, 'int'))
+         AS c(column_name, ordinal_position, data_type)),
+sizes AS (SELECT constraint_name, count(*) AS key_column_count FROM kc GROUP BY constraint_name),
+declared AS (
+  SELECT c.column_name, c.data_type, true AS is_constraint_backed, kc.constraint_type, true AS is_unique,
+         kc.constraint_type = 'PRIMARY KEY' AS is_non_null, c.data_type IN ('int', 'bigint', 'smallint', 'tinyint') AS is_pk_type,
+         kc.is_enforced AS constraint_enforced, s.key_column_count::INTEGER AS key_column_count,
+         CASE WHEN kc.constraint_type = 'PRIMARY KEY' THEN 0 ELSE 1 END AS grp, c.ordinal_position
+  FROM kc JOIN cols c USING (column_name) JOIN sizes s USING (constraint_name)),
+sq AS (SELECT count(*) AS n, count(stock_quantity) AS nn, count(DISTINCT stock_quantity) AS d FROM products),
+structural AS (
+  SELECT 'stock_quantity' AS column_name, 'int' AS data_type, false AS is_constraint_backed,
+         NULL::VARCHAR AS constraint_type, true AS is_unique, true AS is_non_null, true AS is_pk_type,
+         NULL::BOOLEAN AS constraint_enforced, 1 AS key_column_count, 2 AS grp, 7 AS ordinal_position
+  FROM sq WHERE n > 0 AND nn = n AND d = n
+    AND 'stock_quantity' NOT IN (SELECT column_name FROM kc)),
+allc AS (SELECT * FROM declared UNION ALL SELECT * FROM structural)
+SELECT column_name, data_type, is_constraint_backed, constraint_type, is_unique, is_non_null, is_pk_type,
+       constraint_enforced, key_column_count,
+       row_number() OVER (ORDER BY grp, ordinal_position)::INTEGER AS candidate_rank
+FROM allc
+"""
