@@ -15,6 +15,7 @@ column gets an exact ``groupBy(c).count()`` check; all checks run as one Spark j
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,20 +115,27 @@ def column_facts(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dict[tu
     """Row count, non-null count and integral range of each column: one aggregate per table.
 
     Each aggregate is partial per task, so no base row is shuffled; the result is one
-    small row per table, fetched to decide which columns need an exact check.
+    small row per table, fetched to decide which columns need an exact check. The
+    tables' aggregates run as concurrent jobs.
     """
     by_table: dict[str, list[ColumnRef]] = {}
     for r in refs:
         by_table.setdefault(r.table, []).append(r)
-    facts: dict[tuple[str, str], dict] = {}
-    for table, trefs in by_table.items():
+
+    def one_table(item):
+        table, trefs = item
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, r in enumerate(trefs):
             c = F.col(f"`{r.name}`")
             aggs.append(F.count(c).alias(f"n{i}"))
             if is_integral(r.dtype):
                 aggs += [F.min(c).cast("bigint").alias(f"lo{i}"), F.max(c).cast("bigint").alias(f"hi{i}")]
-        row = tables[table].agg(*aggs).collect()[0]
+        return table, trefs, tables[table].agg(*aggs).collect()[0]
+
+    facts: dict[tuple[str, str], dict] = {}
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(by_table)))) as pool:
+        results = list(pool.map(one_table, by_table.items()))
+    for table, trefs, row in results:
         for i, r in enumerate(trefs):
             facts[(table, r.name)] = {
                 "rows": row["_rows"],

@@ -117,14 +117,16 @@ def integer_columns(tables: dict[str, DataFrame]) -> list[ColumnRef]:
 
 
 def tagged_distinct(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> DataFrame:
-    """(table_name, column_name, v): distinct non-null values of every column, one shuffle.
+    """(cid, tid, v): distinct non-null values of every column, one shuffle.
 
-    The columns of each table are unpivoted into (column id, canonical value) pairs and
-    the tables' pieces unioned, so one distinct serves all columns (they must share a
-    family, hence one canonical type).
+    ``cid`` is the column's index in ``refs`` and ``tid`` its table's index. The columns
+    of each table are unpivoted into (column id, canonical value) pairs and the tables'
+    pieces unioned, so one distinct serves all columns (they must share a family, hence
+    one canonical type). Integer ids keep the shuffled rows narrow.
     """
+    table_ids = {t: i for i, t in enumerate(dict.fromkeys(r.table for r in refs))}
     pieces = []
-    for table in dict.fromkeys(r.table for r in refs):
+    for table, tid in table_ids.items():
         items = [(cid, r) for cid, r in enumerate(refs) if r.table == table]
         pairs = F.array(
             *[
@@ -132,48 +134,60 @@ def tagged_distinct(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> Data
                 for cid, r in items
             ]
         )
-        pieces.append(tables[table].select(F.inline(pairs)))
-    values = reduce(lambda a, b: a.unionByName(b), pieces).where(F.col("v").isNotNull()).distinct()
-    spark = next(iter(tables.values())).sparkSession
-    ids = spark.createDataFrame(
+        pieces.append(tables[table].select(F.lit(tid).alias("tid"), F.inline(pairs)))
+    return reduce(lambda a, b: a.unionByName(b), pieces).where(F.col("v").isNotNull()).distinct()
+
+
+def column_ids(spark: SparkSession, refs: list[ColumnRef]) -> DataFrame:
+    """(cid, table_name, column_name): one row per column, so it is broadcast."""
+    return spark.createDataFrame(
         [(cid, r.table, r.name) for cid, r in enumerate(refs)], "cid int, table_name string, column_name string"
     )
-    return values.join(F.broadcast(ids), "cid").select("table_name", "column_name", "v")  # one row per column
 
 
-def pairwise_overlap(sources: DataFrame, targets: DataFrame) -> DataFrame:
+def pairwise_overlap(spark: SparkSession, refs: list[ColumnRef], sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Overlap of every (source column, target column) pair of different tables, one join.
 
-    Both inputs are (table_name, column_name, v) with v distinct per column, so each
-    value joins with at most one row per target column: the fan-out is bounded by the
-    number of columns, never by row counts. Pairs sharing no value are absent.
+    Both inputs are (cid, tid, v) with v distinct per column, so each value joins with
+    at most one row per target column: the fan-out is bounded by the number of columns,
+    never by row counts. Pairs sharing no value are absent. Names are attached last.
     """
-    src_distinct = sources.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("source_distinct")
-    )
-    s = sources.select(
-        F.col("table_name").alias("source_table"), F.col("column_name").alias("source_column"), "v"
-    )
-    t = targets.select(
-        F.col("table_name").alias("target_table"), F.col("column_name").alias("target_column"), "v"
-    )
+    src_distinct = sources.groupBy("cid").agg(F.count(F.lit(1)).cast("bigint").alias("source_distinct"))
+    s = sources.select(F.col("cid").alias("s_cid"), F.col("tid").alias("s_tid"), "v")
+    t = targets.select(F.col("cid").alias("t_cid"), F.col("tid").alias("t_tid"), "v")
     pairs = (
         s.join(t, "v")
-        .where(F.col("source_table") != F.col("target_table"))
-        .groupBy("source_table", "source_column", "target_table", "target_column")
+        .where(F.col("s_tid") != F.col("t_tid"))
+        .groupBy("s_cid", "t_cid")
         .agg(F.count(F.lit(1)).cast("bigint").alias("overlap_count"))
     )
-    return pairs.join(
-        src_distinct.withColumnRenamed("table_name", "source_table").withColumnRenamed("column_name", "source_column"),
-        ["source_table", "source_column"],
-    ).withColumn("overlap_percentage", percentage(F.col("overlap_count"), F.col("source_distinct")))
+    ids = F.broadcast(column_ids(spark, refs))
+    src_names = ids.select(F.col("cid").alias("s_cid"), F.col("table_name").alias("source_table"),
+                           F.col("column_name").alias("source_column"))
+    tgt_names = ids.select(F.col("cid").alias("t_cid"), F.col("table_name").alias("target_table"),
+                           F.col("column_name").alias("target_column"))
+    return (
+        pairs.join(src_distinct.withColumnRenamed("cid", "s_cid"), "s_cid")
+        .join(src_names, "s_cid")
+        .join(tgt_names, "t_cid")
+        .select(
+            "source_table",
+            "source_column",
+            "target_table",
+            "target_column",
+            "source_distinct",
+            "overlap_count",
+            percentage(F.col("overlap_count"), F.col("source_distinct")).alias("overlap_percentage"),
+        )
+    )
 
 
 def overlap_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     """Shared distinct values of every ordered pair of integer columns in different tables."""
     refs = integer_columns(tables)
     values = tagged_distinct(tables, refs)
-    pairs = pairwise_overlap(values, values)
+    spark = next(iter(tables.values())).sparkSession
+    pairs = pairwise_overlap(spark, refs, values, values)
     return pairs.select(
         F.concat_ws(".", "source_table", "source_column").alias("source_column_id"),
         F.concat_ws(".", "target_table", "target_column").alias("target_column_id"),
@@ -216,8 +230,10 @@ def discover_relationships(spark: SparkSession, tables: dict[str, DataFrame], co
             "source_distinct bigint, overlap_count bigint, overlap_percentage double, is_declared boolean, "
             "relationship_id string",
         )
-    targets = tagged_distinct(tables, target_refs)
-    pairs = pairwise_overlap(sources, targets)
+    # Targets are a subset of the sources: filter the same distinct values (one shuffle).
+    target_ids = [cid for cid, r in enumerate(refs) if (r.table, r.name) in cand_set]
+    targets = sources.where(F.col("cid").isin(target_ids))
+    pairs = pairwise_overlap(spark, refs, sources, targets)
     fks = (
         constraints.where(F.col("constraint_type") == FK)
         .select(
