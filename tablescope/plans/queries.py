@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.operators import bounded as B
 from tablescope.plans.common import shop
-from tablescope.sources.tables import register_views
+from tablescope.sources.tables import read_table, register_views
 
 EXECUTE_BOUNDED_QUERY = "SELECT status, COUNT(*) AS n FROM shop_orders GROUP BY status ORDER BY n DESC, status"
 BOUNDED_QUERY_TOTAL = "SELECT * FROM order_items WHERE product_id = 1"
@@ -44,6 +44,16 @@ def run(spark: SparkSession, folder: str, statement: str, cap: int) -> DataFrame
     return B.execute_bounded(spark, statement, cap).rows
 
 
+def replay_logged_selects(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:
+    """Re-run every allowed statement of the tool-call log over the shop tables, capped.
+
+    One row per distinct statement piece: how many log rows and calls carried it,
+    whether it ran, and how many rows it returns under the cap.
+    """
+    register_views(spark, shop(spark, folder))
+    return B.replay_statements(spark, read_table(spark, folder, "query_log"), cap)
+
+
 def execute_bounded_query(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per status, first 3 rows, through the read-only capped path."""
     return run(spark, folder, EXECUTE_BOUNDED_QUERY, 3)

@@ -492,3 +492,38 @@ def test_score_join_candidates_matches_rules(spark):
             if score is not None and score >= 0.5:
                 expected[(sch, tab, col, ttab)] = score
     assert got == expected
+
+
+# --- bounded queries -----------------------------------------------------------------------
+
+
+def test_replay_statements_against_direct_runs(spark):
+    from tablescope.operators.bounded import BlockedStatementError, execute_bounded, replay_statements
+
+    spark.createDataFrame([(i, i % 3) for i in range(50)], "k bigint, g int").createOrReplaceTempView("replay_t")
+    # A made-up tool-call log for the test.
+    log = spark.createDataFrame(
+        [
+            (1, "SELECT * FROM replay_t"),
+            (1, "SELECT * FROM replay_t"),
+            (2, "/* c */ SELECT TOP 5 * FROM replay_t -- tail"),
+            (3, "SELECT g, count(*) FROM replay_t GROUP BY g; SELECT 1"),
+            (4, "DELETE FROM replay_t"),
+            (5, "SELECT * FROM [no such]"),
+            (6, None),
+        ],
+        "query_id bigint, statement string",
+    )
+    got = {(r.statement, r.piece_index): r for r in replay_statements(spark, log, cap=20, chunk=2).collect()}
+    assert got[("SELECT * FROM replay_t", 0)].rows_returned == 20 and got[("SELECT * FROM replay_t", 0)].at_cap
+    assert got[("SELECT * FROM replay_t", 0)].log_rows == 2 and got[("SELECT * FROM replay_t", 0)].calls == 1
+    assert got[("SELECT TOP 5 * FROM replay_t", 0)].rows_returned == 5
+    batch = "SELECT g, count(*) FROM replay_t GROUP BY g; SELECT 1"
+    assert got[(batch, 0)].rows_returned == 3 and got[(batch, 1)].rows_returned == 1
+    assert got[("SELECT * FROM [no such]", 0)].status == "error"
+    assert not any(k[0].startswith("DELETE") for k in got)
+    with pytest.raises(BlockedStatementError, match="dml"):
+        execute_bounded(spark, "DELETE FROM replay_t", 10)
+    with pytest.raises(ValueError):
+        execute_bounded(spark, "SELECT 1", 0)
+    assert execute_bounded(spark, "SELECT * FROM replay_t LIMIT 40", 7).rows.count() == 7
