@@ -212,3 +212,114 @@ SELECT column_name, data_type, is_constraint_backed, constraint_type, is_unique,
        row_number() OVER (ORDER BY grp, ordinal_position)::INTEGER AS candidate_rank
 FROM allc
 """
+
+
+# The shop's columns with their positions and Spark type texts, for the SQL statements below.
+SHOP_COLUMNS_SQL = """
+cols(table_name, column_name, ordinal_position, data_type) AS (VALUES
+  ('shop_customers', 'customer_id', 1, 'bigint'), ('shop_customers', 'email', 2, 'string'),
+  ('shop_customers', 'first_name', 3, 'string'), ('shop_customers', 'last_name', 4, 'string'),
+  ('shop_customers', 'phone', 5, 'string'), ('shop_customers', 'created_at', 6, 'timestamp_ntz'),
+  ('shop_customers', 'birth_date', 7, 'date'), ('shop_customers', 'loyalty_tier', 8, 'string'),
+  ('shop_customers', 'country', 9, 'string'), ('shop_customers', 'is_active', 10, 'boolean'),
+  ('shop_customers', 'credit_limit', 11, 'decimal(12,2)'), ('products', 'product_id', 1, 'bigint'),
+  ('products', 'sku', 2, 'string'), ('products', 'name', 3, 'string'), ('products', 'category', 4, 'string'),
+  ('products', 'category_code', 5, 'string'), ('products', 'price', 6, 'decimal(10,2)'),
+  ('products', 'stock_quantity', 7, 'int'), ('products', 'weight_kg', 8, 'double'),
+  ('products', 'tags', 9, 'array<string>'),
+  ('products', 'dimensions', 10, 'struct<length_cm:double,width_cm:double,height_cm:double>'),
+  ('products', 'thumbnail', 11, 'binary'), ('products', 'created_at', 12, 'timestamp_ntz'),
+  ('products', 'discontinued_on', 13, 'date'), ('shop_orders', 'order_id', 1, 'bigint'),
+  ('shop_orders', 'customer_id', 2, 'bigint'), ('shop_orders', 'order_date', 3, 'timestamp_ntz'),
+  ('shop_orders', 'status', 4, 'string'), ('shop_orders', 'total_amount', 5, 'decimal(10,2)'),
+  ('shop_orders', 'currency', 6, 'string'), ('shop_orders', 'shipping_address_id', 7, 'bigint'),
+  ('shop_orders', 'coupon_code', 8, 'string'), ('shop_orders', 'notes', 9, 'string'),
+  ('order_items', 'order_item_id', 1, 'bigint'), ('order_items', 'order_id', 2, 'bigint'),
+  ('order_items', 'product_id', 3, 'bigint'), ('order_items', 'quantity', 4, 'int'),
+  ('order_items', 'unit_price', 5, 'decimal(10,2)'), ('order_items', 'discount', 6, 'double'),
+  ('shipping_addresses', 'address_id', 1, 'bigint'), ('shipping_addresses', 'customer_id', 2, 'bigint'),
+  ('shipping_addresses', 'street', 3, 'string'), ('shipping_addresses', 'city', 4, 'string'),
+  ('shipping_addresses', 'postal_code', 5, 'string'), ('shipping_addresses', 'country', 6, 'string'),
+  ('shipping_addresses', 'is_default', 7, 'boolean'), ('product_reviews', 'review_id', 1, 'bigint'),
+  ('product_reviews', 'product_id', 2, 'bigint'), ('product_reviews', 'customer_id', 3, 'bigint'),
+  ('product_reviews', 'rating', 4, 'int'), ('product_reviews', 'title', 5, 'string'),
+  ('product_reviews', 'review_text', 6, 'string'), ('product_reviews', 'created_at', 7, 'timestamp_ntz'),
+  ('product_reviews', 'helpful_votes', 8, 'int')
+)"""
+
+# Counts of every integer shop column: rows, non-null rows, distinct non-null values.
+SHOP_INTEGER_FACTS_SQL = """
+facts AS (
+  SELECT 'shop_customers' AS table_name, 'customer_id' AS column_name, count(*) AS n, count(customer_id) AS nn,
+         count(DISTINCT customer_id) AS d FROM shop_customers
+  UNION ALL SELECT 'products', 'product_id', count(*), count(product_id), count(DISTINCT product_id) FROM products
+  UNION ALL SELECT 'products', 'stock_quantity', count(*), count(stock_quantity), count(DISTINCT stock_quantity) FROM products
+  UNION ALL SELECT 'shop_orders', 'order_id', count(*), count(order_id), count(DISTINCT order_id) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'customer_id', count(*), count(customer_id), count(DISTINCT customer_id) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'shipping_address_id', count(*), count(shipping_address_id),
+                   count(DISTINCT shipping_address_id) FROM shop_orders
+  UNION ALL SELECT 'order_items', 'order_item_id', count(*), count(order_item_id), count(DISTINCT order_item_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'order_id', count(*), count(order_id), count(DISTINCT order_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'product_id', count(*), count(product_id), count(DISTINCT product_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'quantity', count(*), count(quantity), count(DISTINCT quantity) FROM order_items
+  UNION ALL SELECT 'shipping_addresses', 'address_id', count(*), count(address_id), count(DISTINCT address_id)
+                   FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'customer_id', count(*), count(customer_id), count(DISTINCT customer_id)
+                   FROM shipping_addresses
+  UNION ALL SELECT 'product_reviews', 'review_id', count(*), count(review_id), count(DISTINCT review_id) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'product_id', count(*), count(product_id), count(DISTINCT product_id) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'customer_id', count(*), count(customer_id), count(DISTINCT customer_id)
+                   FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'rating', count(*), count(rating), count(DISTINCT rating) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'helpful_votes', count(*), count(helpful_votes), count(DISTINCT helpful_votes)
+                   FROM product_reviews
+)"""
+
+# Key candidates of every shop table: declared PK, declared UNIQUE, then structural integer keys.
+SHOP_KEY_CANDIDATES_SQL = "WITH " + SHOP_COLUMNS_SQL + ",\n" + SHOP_INTEGER_FACTS_SQL + """,
+kc AS (SELECT * FROM key_constraints WHERE catalog_name = 'shopdb' AND schema_name = 'shop'),
+sizes AS (SELECT table_name, constraint_name, count(*) AS key_column_count FROM kc
+          WHERE constraint_type IN ('PRIMARY KEY', 'UNIQUE') GROUP BY ALL),
+declared AS (
+  SELECT c.table_name, c.column_name, c.ordinal_position, c.data_type, true AS is_constraint_backed,
+         kc.constraint_type, kc.constraint_name, true AS is_unique, kc.constraint_type = 'PRIMARY KEY' AS is_non_null,
+         c.data_type IN ('int', 'bigint', 'smallint', 'tinyint') AS is_pk_type, kc.is_enforced AS constraint_enforced,
+         s.key_column_count::INTEGER AS key_column_count,
+         row_number() OVER (PARTITION BY c.table_name, c.column_name
+                            ORDER BY CASE WHEN kc.constraint_type = 'PRIMARY KEY' THEN 0 ELSE 1 END,
+                                     kc.constraint_name, kc.key_ordinal) AS pick
+  FROM kc JOIN sizes s USING (table_name, constraint_name) JOIN cols c USING (table_name, column_name)
+  WHERE kc.constraint_type IN ('PRIMARY KEY', 'UNIQUE')),
+structural AS (
+  SELECT c.table_name, c.column_name, c.ordinal_position, c.data_type, false AS is_constraint_backed,
+         NULL::VARCHAR AS constraint_type, NULL::VARCHAR AS constraint_name, true AS is_unique, true AS is_non_null,
+         true AS is_pk_type, NULL::BOOLEAN AS constraint_enforced, 1 AS key_column_count, 1 AS pick
+  FROM facts f JOIN cols c USING (table_name, column_name)
+  WHERE f.n > 0 AND f.nn = f.n AND f.d = f.n
+    AND NOT EXISTS (SELECT 1 FROM declared d WHERE d.table_name = f.table_name AND d.column_name = f.column_name)),
+ranked AS (
+  SELECT * EXCLUDE (pick),
+         row_number() OVER (PARTITION BY table_name
+                            ORDER BY CASE constraint_type WHEN 'PRIMARY KEY' THEN 0 WHEN 'UNIQUE' THEN 1 ELSE 2 END,
+                                     ordinal_position)::INTEGER AS candidate_rank
+  FROM (SELECT * FROM declared WHERE pick = 1 UNION ALL SELECT * FROM structural))
+"""
+
+PK_CANDIDATES_ALL_TABLES_SQL = SHOP_KEY_CANDIDATES_SQL + """
+SELECT table_name, column_name, data_type, is_constraint_backed, constraint_type, is_unique, is_non_null, is_pk_type,
+       constraint_enforced, key_column_count, candidate_rank
+FROM ranked
+"""
+
+FK_METADATA_SQL = SHOP_KEY_CANDIDATES_SQL + """
+SELECT table_name, column_name, data_type, coalesce(constraint_type = 'PRIMARY KEY', false) AS is_primary_key,
+       coalesce(constraint_type IN ('PRIMARY KEY', 'UNIQUE'), false) AS is_unique,
+       coalesce(constraint_type = 'UNIQUE', false) AS is_nullable
+FROM ranked
+"""
+
+DECLARED_KEY_CANDIDATES_SQL = SHOP_KEY_CANDIDATES_SQL + """
+SELECT table_name, column_name, data_type, constraint_type, constraint_name, is_unique, is_non_null, is_pk_type,
+       constraint_enforced, key_column_count
+FROM ranked WHERE is_constraint_backed
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescope.operators import references as R
 from tablescope.operators.profile import column_refs
 from tablescope.plans.common import result_dir, shop, shop_constraints
+from tablescope.plans.keys import SHOP_COLUMNS_SQL, SHOP_KEY_CANDIDATES_SQL
 from tablescope.session import path_join
 from tablescope.sources.tables import SHOP_SCHEMA, SHOP_TABLES, read_table
 
@@ -225,3 +226,71 @@ SELECT fk.constraint_name, fk.table_name AS source_table, fk.column_name AS sour
        s.orphan_rows = 0 AS holds
 FROM fk JOIN s USING (constraint_name)
 """
+
+
+FIND_FK_CANDIDATES_SQL = SHOP_KEY_CANDIDATES_SQL + """
+SELECT * FROM (
+  SELECT 'shop' AS source_schema, 'shop_orders' AS source_table, 'customer_id' AS source_column,
+         'bigint' AS source_data_type, 'shop' AS target_schema, table_name AS target_table,
+         column_name AS target_column, data_type AS target_data_type,
+         coalesce(constraint_type = 'PRIMARY KEY', false) AS target_is_primary_key,
+         coalesce(constraint_type IN ('PRIMARY KEY', 'UNIQUE'), false) AS target_is_unique,
+         coalesce(constraint_type = 'UNIQUE', false) AS target_is_nullable,
+         row_number() OVER (ORDER BY table_name, candidate_rank)::INTEGER AS candidate_order,
+         count(*) OVER () AS total_found, count(*) OVER () > 100 AS was_limited,
+         'schema: shop, pk_candidates_only: true' AS search_scope
+  FROM ranked WHERE table_name <> 'shop_orders')
+WHERE candidate_order <= 100
+"""
+
+FIND_FK_CANDIDATES_OVERLAP_SQL = SHOP_KEY_CANDIDATES_SQL + """,
+ivals AS (
+  SELECT 'shop_customers' AS t, 'customer_id' AS c, customer_id::BIGINT AS v FROM shop_customers
+  UNION ALL SELECT 'products', 'product_id', product_id FROM products
+  UNION ALL SELECT 'products', 'stock_quantity', stock_quantity FROM products
+  UNION ALL SELECT 'shop_orders', 'order_id', order_id FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'customer_id', customer_id FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'shipping_address_id', shipping_address_id FROM shop_orders
+  UNION ALL SELECT 'order_items', 'order_item_id', order_item_id FROM order_items
+  UNION ALL SELECT 'order_items', 'order_id', order_id FROM order_items
+  UNION ALL SELECT 'order_items', 'product_id', product_id FROM order_items
+  UNION ALL SELECT 'order_items', 'quantity', quantity FROM order_items
+  UNION ALL SELECT 'shipping_addresses', 'address_id', address_id FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'customer_id', customer_id FROM shipping_addresses
+),
+src AS (SELECT DISTINCT customer_id AS v FROM product_reviews WHERE customer_id IS NOT NULL),
+cand AS (
+  SELECT table_name AS target_table, column_name AS target_column, data_type AS target_data_type,
+         coalesce(constraint_type = 'PRIMARY KEY', false) AS target_is_primary_key,
+         coalesce(constraint_type IN ('PRIMARY KEY', 'UNIQUE'), false) AS target_is_unique,
+         coalesce(constraint_type = 'UNIQUE', false) AS target_is_nullable,
+         row_number() OVER (ORDER BY table_name, candidate_rank)::INTEGER AS candidate_order,
+         count(*) OVER () AS total_found
+  FROM ranked WHERE table_name <> 'product_reviews'),
+hits AS (
+  SELECT cand.target_table, cand.target_column, count(DISTINCT ivals.v) AS n
+  FROM cand JOIN ivals ON ivals.t = cand.target_table AND ivals.c = cand.target_column
+  WHERE ivals.v IN (SELECT v FROM src) GROUP BY ALL)
+SELECT cand.target_table, cand.target_column, target_data_type, target_is_primary_key, target_is_unique,
+       target_is_nullable, candidate_order, (SELECT count(*) FROM src) AS source_distinct,
+       CASE WHEN (SELECT count(*) FROM src) > 0 AND target_data_type IN ('int', 'bigint', 'smallint', 'tinyint')
+            THEN coalesce(hits.n, 0) END AS overlap_count,
+       CASE WHEN (SELECT count(*) FROM src) > 0 AND target_data_type IN ('int', 'bigint', 'smallint', 'tinyint')
+            THEN round(100.0 * coalesce(hits.n, 0) / (SELECT count(*) FROM src), 2) END AS overlap_percentage,
+       total_found, total_found > 100 AS was_limited, 'schema: shop, pk_candidates_only: true' AS search_scope
+FROM cand LEFT JOIN hits USING (target_table, target_column)
+WHERE candidate_order <= 100
+"""
+
+FK_CANDIDATES_LIMITED_SQL = "WITH " + SHOP_COLUMNS_SQL + """,
+kc AS (SELECT * FROM key_constraints WHERE catalog_name = 'shopdb' AND schema_name = 'shop'),
+flags AS (SELECT table_name, column_name, bool_or(constraint_type = 'PRIMARY KEY') AS pk,
+                 bool_or(constraint_type IN ('PRIMARY KEY', 'UNIQUE')) AS uq FROM kc GROUP BY ALL),
+cand AS (
+  SELECT row_number() OVER (ORDER BY c.table_name, c.ordinal_position)::INTEGER AS candidate_order,
+         c.table_name AS target_table, c.column_name AS target_column, c.data_type AS target_data_type,
+         coalesce(f.pk, false) AS target_is_primary_key, coalesce(f.uq, false) AS target_is_unique,
+         true AS target_is_nullable, count(*) OVER () AS total_found
+  FROM cols c LEFT JOIN flags f USING (table_name, column_name) WHERE c.table_name <> 'order_items')
+SELECT *, total_found > 5 AS was_limited FROM cand WHERE candidate_order <= 5
+"""
