@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import inventory as I
 from tablescope.plans.common import shop_constraints
+from tablescope.plans.keys import SHOP_COLUMNS_SQL
 from tablescope.sources.tables import SHOP_CATALOG, SHOP_SCHEMA, SHOP_TABLES, read_table, try_read_tables
 
 
@@ -273,3 +274,18 @@ SELECT p.catalog_name, p.schema_name, p.table_name,
        p.row_count, coalesce(cols.columns, []) AS columns
 FROM page p LEFT JOIN cols USING (table_uid)
 """
+
+
+DESCRIBE_TABLE_SQL = "WITH " + SHOP_COLUMNS_SQL + """,
+kc AS (SELECT * FROM key_constraints WHERE catalog_name = 'shopdb' AND schema_name = 'shop'
+       AND table_name = 'order_items'),
+roles AS (SELECT column_name, bool_or(constraint_type = 'PRIMARY KEY') AS pk, bool_or(constraint_type = 'FOREIGN KEY') AS fk,
+                 min(ref_schema_name) FILTER (WHERE constraint_type = 'FOREIGN KEY') AS ref_schema,
+                 min(ref_table_name) FILTER (WHERE constraint_type = 'FOREIGN KEY') AS ref_table,
+                 min(ref_column_name) FILTER (WHERE constraint_type = 'FOREIGN KEY') AS ref_column
+          FROM kc GROUP BY column_name)
+SELECT c.ordinal_position::INTEGER AS ordinal_position, c.column_name, c.data_type, true AS is_nullable,
+       coalesce(r.pk, false) AS is_primary_key, coalesce(r.fk, false) AS is_foreign_key, r.ref_schema, r.ref_table,
+       r.ref_column
+FROM cols c LEFT JOIN roles r USING (column_name) WHERE c.table_name = 'order_items'
+"""

@@ -323,3 +323,71 @@ SELECT table_name, column_name, data_type, constraint_type, constraint_name, is_
        constraint_enforced, key_column_count
 FROM ranked WHERE is_constraint_backed
 """
+
+
+# Rows, non-null rows and distinct non-null values of every scalar shop column.
+SHOP_SCALAR_FACTS_SQL = """
+facts AS (
+  SELECT 'shop_customers' AS table_name, 'customer_id' AS column_name, 'bigint' AS data_type, count(*) AS n, count(customer_id) AS nn, count(DISTINCT customer_id) AS d FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'email', 'string', count(*), count(email), count(DISTINCT email) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'first_name', 'string', count(*), count(first_name), count(DISTINCT first_name) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'last_name', 'string', count(*), count(last_name), count(DISTINCT last_name) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'phone', 'string', count(*), count(phone), count(DISTINCT phone) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'created_at', 'timestamp_ntz', count(*), count(created_at), count(DISTINCT created_at) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'birth_date', 'date', count(*), count(birth_date), count(DISTINCT birth_date) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'loyalty_tier', 'string', count(*), count(loyalty_tier), count(DISTINCT loyalty_tier) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'country', 'string', count(*), count(country), count(DISTINCT country) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'is_active', 'boolean', count(*), count(is_active), count(DISTINCT is_active) FROM shop_customers
+  UNION ALL SELECT 'shop_customers', 'credit_limit', 'decimal(12,2)', count(*), count(credit_limit), count(DISTINCT credit_limit) FROM shop_customers
+  UNION ALL SELECT 'products', 'product_id', 'bigint', count(*), count(product_id), count(DISTINCT product_id) FROM products
+  UNION ALL SELECT 'products', 'sku', 'string', count(*), count(sku), count(DISTINCT sku) FROM products
+  UNION ALL SELECT 'products', 'name', 'string', count(*), count(name), count(DISTINCT name) FROM products
+  UNION ALL SELECT 'products', 'category', 'string', count(*), count(category), count(DISTINCT category) FROM products
+  UNION ALL SELECT 'products', 'category_code', 'string', count(*), count(category_code), count(DISTINCT category_code) FROM products
+  UNION ALL SELECT 'products', 'price', 'decimal(10,2)', count(*), count(price), count(DISTINCT price) FROM products
+  UNION ALL SELECT 'products', 'stock_quantity', 'int', count(*), count(stock_quantity), count(DISTINCT stock_quantity) FROM products
+  UNION ALL SELECT 'products', 'weight_kg', 'double', count(*), count(weight_kg), count(DISTINCT CASE WHEN weight_kg = 0 THEN 0.0 ELSE weight_kg END) FROM products
+  UNION ALL SELECT 'products', 'thumbnail', 'binary', count(*), count(thumbnail), count(DISTINCT thumbnail) FROM products
+  UNION ALL SELECT 'products', 'created_at', 'timestamp_ntz', count(*), count(created_at), count(DISTINCT created_at) FROM products
+  UNION ALL SELECT 'products', 'discontinued_on', 'date', count(*), count(discontinued_on), count(DISTINCT discontinued_on) FROM products
+  UNION ALL SELECT 'shop_orders', 'order_id', 'bigint', count(*), count(order_id), count(DISTINCT order_id) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'customer_id', 'bigint', count(*), count(customer_id), count(DISTINCT customer_id) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'order_date', 'timestamp_ntz', count(*), count(order_date), count(DISTINCT order_date) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'status', 'string', count(*), count(status), count(DISTINCT status) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'total_amount', 'decimal(10,2)', count(*), count(total_amount), count(DISTINCT total_amount) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'currency', 'string', count(*), count(currency), count(DISTINCT currency) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'shipping_address_id', 'bigint', count(*), count(shipping_address_id), count(DISTINCT shipping_address_id) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'coupon_code', 'string', count(*), count(coupon_code), count(DISTINCT coupon_code) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'notes', 'string', count(*), count(notes), count(DISTINCT notes) FROM shop_orders
+  UNION ALL SELECT 'order_items', 'order_item_id', 'bigint', count(*), count(order_item_id), count(DISTINCT order_item_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'order_id', 'bigint', count(*), count(order_id), count(DISTINCT order_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'product_id', 'bigint', count(*), count(product_id), count(DISTINCT product_id) FROM order_items
+  UNION ALL SELECT 'order_items', 'quantity', 'int', count(*), count(quantity), count(DISTINCT quantity) FROM order_items
+  UNION ALL SELECT 'order_items', 'unit_price', 'decimal(10,2)', count(*), count(unit_price), count(DISTINCT unit_price) FROM order_items
+  UNION ALL SELECT 'order_items', 'discount', 'double', count(*), count(discount), count(DISTINCT CASE WHEN discount = 0 THEN 0.0 ELSE discount END) FROM order_items
+  UNION ALL SELECT 'shipping_addresses', 'address_id', 'bigint', count(*), count(address_id), count(DISTINCT address_id) FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'customer_id', 'bigint', count(*), count(customer_id), count(DISTINCT customer_id) FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'street', 'string', count(*), count(street), count(DISTINCT street) FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'city', 'string', count(*), count(city), count(DISTINCT city) FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'postal_code', 'string', count(*), count(postal_code), count(DISTINCT postal_code) FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'country', 'string', count(*), count(country), count(DISTINCT country) FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'is_default', 'boolean', count(*), count(is_default), count(DISTINCT is_default) FROM shipping_addresses
+  UNION ALL SELECT 'product_reviews', 'review_id', 'bigint', count(*), count(review_id), count(DISTINCT review_id) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'product_id', 'bigint', count(*), count(product_id), count(DISTINCT product_id) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'customer_id', 'bigint', count(*), count(customer_id), count(DISTINCT customer_id) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'rating', 'int', count(*), count(rating), count(DISTINCT rating) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'title', 'string', count(*), count(title), count(DISTINCT title) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'review_text', 'string', count(*), count(review_text), count(DISTINCT review_text) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'created_at', 'timestamp_ntz', count(*), count(created_at), count(DISTINCT created_at) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'helpful_votes', 'int', count(*), count(helpful_votes), count(DISTINCT helpful_votes) FROM product_reviews
+)"""
+
+STRUCTURAL_KEYS_ANY_TYPE_SQL = "WITH " + SHOP_SCALAR_FACTS_SQL + """
+SELECT table_name, column_name, data_type, data_type IN ('int', 'bigint', 'smallint', 'tinyint') AS is_pk_type,
+       n AS non_null_rows
+FROM facts f
+WHERE n > 0 AND nn = n AND d = n
+  AND NOT EXISTS (SELECT 1 FROM key_constraints k WHERE k.catalog_name = 'shopdb' AND k.schema_name = 'shop'
+                  AND k.constraint_type IN ('PRIMARY KEY', 'UNIQUE') AND k.table_name = f.table_name
+                  AND k.column_name = f.column_name)
+"""

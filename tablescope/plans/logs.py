@@ -86,3 +86,24 @@ SELECT logger, rank, message, frequency FROM (
   SELECT *, row_number() OVER (PARTITION BY logger ORDER BY frequency DESC, message)::INTEGER AS rank FROM f)
 WHERE rank <= 10
 """
+
+
+STRIP_SQL_COMMENTS_SQL = """
+SELECT query_id, statement,
+       regexp_replace(regexp_replace(regexp_replace(statement, '--[^\\n]*', '', 'g'), '(?s)/\\*.*?\\*/', '', 'g'),
+                      '^\\s+|\\s+$', '', 'g') AS stripped
+FROM query_log WHERE statement IS NOT NULL
+"""
+
+REDACT_LOG_STREAM_SQL = """
+SELECT log_id, logged_at, ingested_at,
+       CASE WHEN w IS NULL THEN message ELSE '[REDACTED - contains ' || w || ']' END AS message, w AS redacted_word
+FROM (SELECT *, CASE WHEN NOT (contains(message, '=') OR contains(message, ':')) THEN NULL
+                     WHEN contains(lower(message), 'password') THEN 'password'
+                     WHEN contains(lower(message), 'pwd') THEN 'pwd'
+                     WHEN contains(lower(message), 'secret') THEN 'secret'
+                     WHEN contains(lower(message), 'token') THEN 'token'
+                     WHEN contains(lower(message), 'key') THEN 'key'
+                     WHEN contains(lower(message), 'credential') THEN 'credential' END AS w
+      FROM server_log)
+"""

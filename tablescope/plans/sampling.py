@@ -135,3 +135,30 @@ SELECT 'top' AS method, count(*) AS rows_returned,
          AS truncated_columns
 FROM s
 """
+
+
+SHAPE_TEMPORAL_SQL = """
+SELECT customer_id,
+       regexp_replace(strftime(created_at, '%Y-%m-%dT%H:%M:%S.%f'), '\\.000000$', '') AS created_at,
+       strftime(birth_date, '%Y-%m-%d') AS birth_date
+FROM shop_customers
+"""
+
+TRUNCATED_COLUMNS_SQL = """
+SELECT table_name, column_name FROM (
+  SELECT 'products' AS table_name, 'sku' AS column_name, bool_or(length(sku) > 1000) AS cut FROM products
+  UNION ALL SELECT 'products', 'name', bool_or(length(name) > 1000) FROM products
+  UNION ALL SELECT 'products', 'category', bool_or(length(category) > 1000) FROM products
+  UNION ALL SELECT 'products', 'category_code', bool_or(length(category_code) > 1000) FROM products
+  UNION ALL SELECT 'products', 'tags', bool_or(list_bool_or(list_transform(tags, lambda x: length(x) > 1000))) FROM products
+  UNION ALL SELECT 'products', 'thumbnail', bool_or(thumbnail IS NOT NULL) FROM products
+  UNION ALL SELECT 'product_reviews', 'title', bool_or(length(title) > 1000) FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'review_text', bool_or(length(review_text) > 1000) FROM product_reviews
+  UNION ALL SELECT 'shop_orders', 'status', bool_or(length(status) > 1000) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'currency', bool_or(length(currency) > 1000) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'coupon_code', bool_or(length(coupon_code) > 1000) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'notes', bool_or(length(notes) > 1000) FROM shop_orders
+) WHERE cut
+"""
+
+SHAPE_TEXT_STREAM_SQL = SHAPE_TEXT_SQL
