@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,6 +188,9 @@ def _profile_all_schema() -> T.StructType:
 
 # DuckDB SQL stating the same results, for tests.
 
+PROFILE_TABLE_COLUMNS_SQL = (Path(__file__).parent / "profile_table_columns.sql").read_text()
+PROFILE_ALL_TABLES_SQL = (Path(__file__).parent / "profile_all_tables.sql").read_text()
+
 BASIC_STATS_SQL = """
 WITH t AS (SELECT count(*) AS n FROM order_items),
 c AS (
