@@ -294,3 +294,41 @@ cand AS (
   FROM cols c LEFT JOIN flags f USING (table_name, column_name) WHERE c.table_name <> 'order_items')
 SELECT *, total_found > 5 AS was_limited FROM cand WHERE candidate_order <= 5
 """
+
+DISCOVER_RELATIONSHIPS_SQL = SHOP_KEY_CANDIDATES_SQL + """,
+ivals AS (
+  SELECT 'shop_customers' AS t, 'customer_id' AS c, customer_id::BIGINT AS v FROM shop_customers
+  UNION ALL SELECT 'products', 'product_id', product_id FROM products
+  UNION ALL SELECT 'products', 'stock_quantity', stock_quantity FROM products
+  UNION ALL SELECT 'shop_orders', 'order_id', order_id FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'customer_id', customer_id FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'shipping_address_id', shipping_address_id FROM shop_orders
+  UNION ALL SELECT 'order_items', 'order_item_id', order_item_id FROM order_items
+  UNION ALL SELECT 'order_items', 'order_id', order_id FROM order_items
+  UNION ALL SELECT 'order_items', 'product_id', product_id FROM order_items
+  UNION ALL SELECT 'order_items', 'quantity', quantity FROM order_items
+  UNION ALL SELECT 'shipping_addresses', 'address_id', address_id FROM shipping_addresses
+  UNION ALL SELECT 'shipping_addresses', 'customer_id', customer_id FROM shipping_addresses
+  UNION ALL SELECT 'product_reviews', 'review_id', review_id FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'product_id', product_id FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'customer_id', customer_id FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'rating', rating FROM product_reviews
+  UNION ALL SELECT 'product_reviews', 'helpful_votes', helpful_votes FROM product_reviews
+),
+d AS (SELECT DISTINCT t, c, v FROM ivals WHERE v IS NOT NULL),
+sd AS (SELECT t, c, count(*) AS n FROM d GROUP BY t, c),
+tg AS (SELECT table_name AS t, column_name AS c FROM ranked WHERE data_type IN ('int', 'bigint', 'smallint', 'tinyint')),
+fk AS (SELECT DISTINCT table_name, column_name, ref_table_name, ref_column_name FROM key_constraints
+       WHERE constraint_type = 'FOREIGN KEY'),
+pairs AS (
+  SELECT a.t AS source_table, a.c AS source_column, b.t AS target_table, b.c AS target_column, count(*) AS overlap_count
+  FROM d a JOIN d b ON a.v = b.v AND a.t <> b.t JOIN tg ON tg.t = b.t AND tg.c = b.c
+  GROUP BY ALL)
+SELECT p.source_table, p.source_column, p.target_table, p.target_column, sd.n AS source_distinct, p.overlap_count,
+       round(100.0 * p.overlap_count / sd.n, 2) AS overlap_percentage, fk.table_name IS NOT NULL AS is_declared,
+       substr(sha256(p.source_table || '.' || p.source_column || ':' || p.target_table || '.' || p.target_column), 1, 16)
+         AS relationship_id
+FROM pairs p JOIN sd ON sd.t = p.source_table AND sd.c = p.source_column
+LEFT JOIN fk ON fk.table_name = p.source_table AND fk.column_name = p.source_column
+  AND fk.ref_table_name = p.target_table AND fk.ref_column_name = p.target_column
+"""

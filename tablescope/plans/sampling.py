@@ -162,3 +162,12 @@ SELECT table_name, column_name FROM (
 """
 
 SHAPE_TEXT_STREAM_SQL = SHAPE_TEXT_SQL
+
+SHAPE_NESTED_SQL = """
+SELECT product_id,
+       list_transform(tags, lambda x: CASE WHEN length(x) > 3 THEN substr(x, 1, 3) || '... (' || length(x) || ' chars total)'
+                                           ELSE x END) AS tags,
+       dimensions,
+       coalesce(list_bool_or(list_transform(tags, lambda x: length(x) > 3)), false) AS was_truncated
+FROM products
+"""
