@@ -33,6 +33,8 @@ class BlockedStatementError(PermissionError):
 
 @dataclass
 class BoundedResult:
+    """Rows of a capped statement (empty when refused) and its status: 'ok' or 'blocked: <categories>'."""
+
     rows: DataFrame
     row_limit: int
     status: str = "ok"
@@ -70,7 +72,9 @@ def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT)
     check_cap(cap)
     categories = [c for c in statement_categories(spark, statement) if c is not None]
     if categories:
-        raise BlockedStatementError(categories)
+        # Refused: no rows, and a status naming the denied categories in piece order.
+        blocked = ", ".join(dict.fromkeys(categories))
+        return BoundedResult(spark.createDataFrame([], "blocked string").limit(0), cap, f"blocked: {blocked}")
     stripped = spark.createDataFrame([(statement,)], "s string").select(strip_comments(F.col("s"))).first()[0]
     text, top = spark_sql_text(stripped)
     result = spark.sql(text)
@@ -82,6 +86,8 @@ def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT)
 def summary(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> DataFrame:
     """One row: row_limit, rows_returned, at_cap, rows_available (only at the cap), limited."""
     res = execute_bounded(spark, statement, cap)
+    if res.status != "ok":
+        raise BlockedStatementError([res.status[len("blocked: "):]])
     returned = res.rows.count()
     at_cap = returned == cap
     available = None

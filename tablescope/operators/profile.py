@@ -253,8 +253,11 @@ def distinct_counts(tables: dict[str, DataFrame], refs: list[ColumnRef], freqs=N
     freqs = freqs if freqs is not None else frequency_tables(tables, refs)
     spark = next(iter(tables.values())).sparkSession
     counts = reduce(lambda a, b: a.unionByName(b), [f.select("cid", "f") for f in freqs.values()])
+    # Every frequency is at least 1, so count_if(f > 0) is the row count; unlike count(*)
+    # it keeps the frequency in use, so this branch and the top values share one shuffle
+    # of each type instead of the optimizer planning a second, count-free one.
     stats = counts.groupBy("cid").agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_count"),
+        F.count_if(F.col("f") > 0).cast("bigint").alias("distinct_count"),
         F.max("f").cast("bigint").alias("max_frequency"),
         F.count_if(F.col("f") > 1).cast("bigint").alias("repeated_values"),
     )
@@ -277,12 +280,14 @@ def top_values_long(tables: dict[str, DataFrame], refs: list[ColumnRef], k: int
     text_refs = {cid for cid, r in enumerate(refs) if r.category == "string"}
     freqs = freqs if freqs is not None else frequency_tables(tables, refs)
     spark = next(iter(tables.values())).sparkSession
+    # Frequency tables hold one value type each, so the text ones are picked by type; no
+    # filter on the column id, which Spark would push below the shuffle and so keep the
+    # distinct counts and the top values from sharing one exchange.
+    text_types = {_value_type_key(r) for cid, r in enumerate(refs) if cid in text_refs}
     branches = [
-        f.where(F.col("cid").isin(sorted(text_refs))).select(
-            "cid", F.col("v").cast("string").alias("value"), F.col("f").alias("frequency")
-        )
+        f.select("cid", F.col("v").cast("string").alias("value"), F.col("f").alias("frequency"))
         for key, f in freqs.items()
-        if key in ("string",) or key.startswith("varchar") or key.startswith("char")
+        if key in text_types
     ]
     if not branches:
         return spark.createDataFrame(

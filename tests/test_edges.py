@@ -498,7 +498,7 @@ def test_score_join_candidates_matches_rules(spark):
 
 
 def test_replay_statements_against_direct_runs(spark):
-    from tablescope.operators.bounded import BlockedStatementError, execute_bounded, replay_statements
+    from tablescope.operators.bounded import execute_bounded, replay_statements
 
     spark.createDataFrame([(i, i % 3) for i in range(50)], "k bigint, g int").createOrReplaceTempView("replay_t")
     # A made-up tool-call log for the test.
@@ -522,8 +522,9 @@ def test_replay_statements_against_direct_runs(spark):
     assert got[(batch, 0)].rows_returned == 3 and got[(batch, 1)].rows_returned == 1
     assert got[("SELECT * FROM [no such]", 0)].status == "error"
     assert not any(k[0].startswith("DELETE") for k in got)
-    with pytest.raises(BlockedStatementError, match="dml"):
-        execute_bounded(spark, "DELETE FROM replay_t", 10)
+    refused = execute_bounded(spark, "DELETE FROM replay_t", 10)
+    assert refused.status == "blocked: dml" and refused.rows.count() == 0
+    assert execute_bounded(spark, "SELECT 1; DROP TABLE replay_t", 10).status == "blocked: ddl"
     with pytest.raises(ValueError):
         execute_bounded(spark, "SELECT 1", 0)
     assert execute_bounded(spark, "SELECT * FROM replay_t LIMIT 40", 7).rows.count() == 7
