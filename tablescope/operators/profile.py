@@ -445,3 +445,31 @@ def approx_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
         )
         frames.append(one.select(F.explode(rows).alias("p")).select("p.*"))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact duplicate rows per table: total_rows, distinct_rows, duplicate_rows, duplicated_groups.
+
+    Rows are grouped on all columns (maps as sorted entries); the partial aggregate per
+    task folds repeated rows before the shuffle, so a row copied a million times costs
+    one row per task. duplicate_rows = total_rows - distinct_rows; duplicated_groups
+    counts distinct rows that occur more than once.
+    """
+    frames = []
+    for table, df in tables.items():
+        keys = [grouping_value(F.col(f"`{f.name}`"), f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)]
+        counts = df.select(*keys).groupBy(*[f"c{i}" for i in range(len(keys))]).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(
+            counts.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
+                F.count_if(F.col("n") > 0).cast("bigint").alias("distinct_rows"),
+                F.count_if(F.col("n") > 1).cast("bigint").alias("duplicated_groups"),
+            ).select(
+                F.lit(table).alias("table_name"),
+                "total_rows",
+                "distinct_rows",
+                (F.col("total_rows") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
+                "duplicated_groups",
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), frames)

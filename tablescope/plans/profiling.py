@@ -14,7 +14,7 @@ from tablescope.operators import profile as P
 from tablescope.operators.catalog_stats import stats_profile
 from tablescope.plans.common import result_dir, shop
 from tablescope.session import path_join
-from tablescope.sources.tables import SHOP_TABLES, read_table, try_read_tables
+from tablescope.sources.tables import SHOP_TABLES, read_table, read_tables, try_read_tables
 
 PROFILE_COLUMNS = [
     "column_name",
@@ -116,6 +116,12 @@ def approx_distinct_counts(spark: SparkSession, folder: str, lg_k: int = 14) ->
     return P.approx_profile(tables, lg_k=lg_k)
 
 
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact duplicate rows of the shop tables and the logs, which may be delivered twice."""
+    names = SHOP_TABLES + ("query_log", "server_log")
+    return P.duplicate_rows(read_tables(spark, folder, names))
+
+
 def catalog_stats_profile(spark: SparkSession, folder: str, table: str = "order_items") -> DataFrame:
     """Profile a table from stored column statistics, scanning only columns without them."""
     return stats_profile(spark, read_table(spark, folder, table), table)
@@ -298,3 +304,30 @@ SELECT column_name, ordinal_position, t.n AS total_rows, t.n - nn AS null_count,
        CASE WHEN t.n = 0 THEN 0.0 ELSE 100.0 * (t.n - nn) / t.n END AS null_percentage
 FROM c, t
 """
+
+DUPLICATE_ROWS_SQL = """
+WITH t AS (
+  SELECT 'shop_customers' AS table_name, (SELECT count(*) FROM shop_customers) AS total_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_customers)) AS distinct_rows,
+         (SELECT count(*) FROM (SELECT * FROM shop_customers GROUP BY ALL HAVING count(*) > 1)) AS duplicated_groups
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM (SELECT DISTINCT * FROM products)),
+         (SELECT count(*) FROM (SELECT product_id, sku, name, category, category_code, price, stock_quantity, weight_kg,
+                                       tags, dimensions, thumbnail, created_at, discontinued_on
+                                FROM products GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)),
+         (SELECT count(*) FROM (SELECT * FROM shop_orders GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items)),
+         (SELECT count(*) FROM (SELECT * FROM order_items GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'shipping_addresses', (SELECT count(*) FROM shipping_addresses),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM shipping_addresses)),
+         (SELECT count(*) FROM (SELECT * FROM shipping_addresses GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'product_reviews', (SELECT count(*) FROM product_reviews),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM product_reviews)),
+         (SELECT count(*) FROM (SELECT * FROM product_reviews GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'query_log', (SELECT count(*) FROM query_log), (SELECT count(*) FROM (SELECT DISTINCT * FROM query_log)),
+         (SELECT count(*) FROM (SELECT * FROM query_log GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'server_log', (SELECT count(*) FROM server_log), (SELECT count(*) FROM (SELECT DISTINCT * FROM server_log)),
+         (SELECT count(*) FROM (SELECT * FROM server_log GROUP BY ALL HAVING count(*) > 1))
+)
+SELECT table_name, total_rows, distinct_rows, total_rows - distinct_rows AS duplicate_rows, duplicated_groups FROM t
+"""
