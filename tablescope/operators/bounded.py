@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.sqltext import classify_statement, strip_comments
+from tablescope.functions.sqltext import classify_statement, remove_comments_outside_quotes, trim_space
 
 CAP_MIN = 1
 CAP_MAX = 10000
@@ -65,6 +65,15 @@ def spark_sql_text(statement: str) -> tuple[str, int | None]:
     return cleaned, None
 
 
+def runnable(statement):
+    """Column expression: the statement without comments (quoted text kept), trimmed."""
+    return trim_space(remove_comments_outside_quotes(statement))
+
+
+def _runnable_text(spark: SparkSession, statement: str) -> str:
+    return spark.createDataFrame([(statement,)], "s string").select(runnable(F.col("s"))).first()[0]
+
+
 def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> BoundedResult:
     """Validate and run a read-only statement with a row cap (tables must be registered views)."""
     if statement is None or not statement.strip():
@@ -75,8 +84,7 @@ def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT)
         # Refused: no rows, and a status naming the denied categories in piece order.
         blocked = ", ".join(dict.fromkeys(categories))
         return BoundedResult(spark.createDataFrame([], "blocked string").limit(0), cap, f"blocked: {blocked}")
-    stripped = spark.createDataFrame([(statement,)], "s string").select(strip_comments(F.col("s"))).first()[0]
-    text, top = spark_sql_text(stripped)
+    text, top = spark_sql_text(_runnable_text(spark, statement))
     result = spark.sql(text)
     if top is not None:
         result = result.limit(top)
@@ -92,8 +100,7 @@ def summary(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> Data
     at_cap = returned == cap
     available = None
     if at_cap:
-        stripped = spark.createDataFrame([(statement,)], "s string").select(strip_comments(F.col("s"))).first()[0]
-        text, top = spark_sql_text(stripped)
+        text, top = spark_sql_text(_runnable_text(spark, statement))
         full = spark.sql(text)
         if top is not None:
             full = full.limit(top)
@@ -144,7 +151,7 @@ def replay_statements(
     allowed = (
         log.where(F.col(statement).isNotNull())
         .where(F.forall(classes, lambda x: x["category"].isNull()))
-        .select(strip_comments(F.col(statement)).alias("statement"), "query_id")
+        .select(runnable(F.col(statement)).alias("statement"), "query_id")
         .groupBy("statement")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("log_rows"),

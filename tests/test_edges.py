@@ -528,3 +528,11 @@ def test_replay_statements_against_direct_runs(spark):
     with pytest.raises(ValueError):
         execute_bounded(spark, "SELECT 1", 0)
     assert execute_bounded(spark, "SELECT * FROM replay_t LIMIT 40", 7).rows.count() == 7
+
+
+def test_bounded_query_keeps_quoted_comment_markers(spark):
+    from tablescope.operators.bounded import execute_bounded
+
+    spark.createDataFrame([("a--b",), ("c",)], "note string").createOrReplaceTempView("notes_t")
+    res = execute_bounded(spark, "SELECT note FROM notes_t WHERE note = 'a--b' -- trailing\n/* x */", 10)
+    assert [r.note for r in res.rows.collect()] == ["a--b"]
