@@ -536,3 +536,40 @@ def test_bounded_query_keeps_quoted_comment_markers(spark):
     spark.createDataFrame([("a--b",), ("c",)], "note string").createOrReplaceTempView("notes_t")
     res = execute_bounded(spark, "SELECT note FROM notes_t WHERE note = 'a--b' -- trailing\n/* x */", 10)
     assert [r.note for r in res.rows.collect()] == ["a--b"]
+
+
+def test_statement_audit_summary_matches_the_audit(spark, small):
+    from collections import Counter, defaultdict
+
+    from tablescope.plans import logs as log_jobs
+
+    pieces = L.classify_statements(
+        read_tables(spark, small, ["query_log"])["query_log"], keep=("query_id", "submitted_at", "client_name")
+    ).collect()
+    count = Counter()
+    calls = defaultdict(set)
+    for p in pieces:
+        key = (p.submitted_at.date(), p.client_name, p.category or "allowed")
+        count[key] += 1
+        calls[key].add(p.query_id)
+    got = {(r.day, r.client_name, r.category): (r.pieces, r.calls) for r in log_jobs.statement_audit_summary(spark, small).collect()}
+    assert got == {k: (n, len(calls[k])) for k, n in count.items()}
+    assert sum(n for n, _ in got.values()) == len(pieces)
+
+
+def test_classify_stream_equals_batch(spark, small):
+    from collections import Counter
+
+    from tablescope.plans import logs as log_jobs
+    from tablescope.plans import streams
+
+    job = tempfile.mkdtemp(prefix="run-")
+    streamed = Counter(
+        (r.query_id, r.statement_index, r.query_type, r.category)
+        for r in streams.classify_statements_stream(spark, small, job_dir=job).collect()
+    )
+    batch = Counter(
+        (r.query_id, r.statement_index, r.query_type, r.category)
+        for r in log_jobs.classify_statements(spark, small).collect()
+    )
+    assert streamed == batch
