@@ -29,7 +29,7 @@ from tablescope.functions.types import (
     matches_key_types,
     type_text,
 )
-from tablescope.operators.profile import ColumnRef, column_refs, distinct_counts
+from tablescope.operators.profile import ColumnRef, column_refs, distinct_counts, sketch_value
 
 PK = "PRIMARY KEY"
 UNIQUE = "UNIQUE"
@@ -111,7 +111,9 @@ def _declared_names(constraints: DataFrame, tables) -> set[tuple[str, str]]:
     return {(r["table_name"], r["column_name"]) for r in rows}
 
 
-def column_facts(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dict[tuple[str, str], dict]:
+def column_facts(
+    tables: dict[str, DataFrame], refs: list[ColumnRef], sketch: bool = False
+) -> dict[tuple[str, str], dict]:
     """Row count, non-null count and integral range of each column: one aggregate per table.
 
     Each aggregate is partial per task, so no base row is shuffled; the result is one
@@ -130,6 +132,8 @@ def column_facts(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dict[tu
             aggs.append(F.count(c).alias(f"n{i}"))
             if is_integral(r.dtype):
                 aggs += [F.min(c).cast("bigint").alias(f"lo{i}"), F.max(c).cast("bigint").alias(f"hi{i}")]
+            elif sketch:
+                aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_value(c, r.dtype), 12)).alias(f"est{i}"))
         return table, trefs, tables[table].agg(*aggs).collect()[0]
 
     facts: dict[tuple[str, str], dict] = {}
@@ -142,6 +146,7 @@ def column_facts(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dict[tu
                 "non_null": row[f"n{i}"],
                 "lo": row[f"lo{i}"] if is_integral(r.dtype) else None,
                 "hi": row[f"hi{i}"] if is_integral(r.dtype) else None,
+                "estimate": row[f"est{i}"] if (sketch and not is_integral(r.dtype)) else None,
             }
     return facts
 
@@ -160,7 +165,7 @@ def structural_key_candidates(
     tables: dict[str, DataFrame],
     constraints: DataFrame,
     key_types=KEY_TYPES,
-    prune: bool = True,
+    prune: bool | str = True,
 ) -> DataFrame:
     """Undeclared columns observed to be keys: rows exist, no null, no value twice.
 
@@ -168,6 +173,12 @@ def structural_key_candidates(
     scalar type (boolean, numeric, date, timestamp, string, binary). Nullability is
     judged from the data, not from the schema. Columns: table_name, column_name,
     ordinal_position, data_type, is_pk_type, non_null_rows.
+
+    ``prune`` drops columns that cannot be keys before the exact check: True applies
+    the exact pigeonhole test to integral columns; ``"hll"`` also skips a non-integral
+    column whose sketch-estimated distinct count is below 0.7 x its rows (about 19
+    standard errors at 2^12 buckets, so a true key is not lost in practice); False
+    checks every column exactly.
     """
     declared = _declared_names(constraints, tables)
     refs = [
@@ -182,7 +193,7 @@ def structural_key_candidates(
     )
     if not refs:
         return spark.createDataFrame([], schema)
-    facts = column_facts(tables, refs)
+    facts = column_facts(tables, refs, sketch=(prune == "hll"))
     survivors = []
     for r in refs:
         f = facts[(r.table, r.name)]
@@ -190,6 +201,8 @@ def structural_key_candidates(
             continue
         if prune and f["lo"] is not None and (f["hi"] - f["lo"] + 1) < f["non_null"]:
             continue
+        if prune == "hll" and f["estimate"] is not None and f["estimate"] < 0.7 * f["non_null"]:
+            continue
         survivors.append(r)
     if not survivors:
         return spark.createDataFrame([], schema)

@@ -394,8 +394,8 @@ def profile(
     )
 
 
-def _sketch_value(c: Column, dt: T.DataType) -> Column:
-    """Value fed to the distinct-count sketch, as int, bigint or string.
+def sketch_value(c: Column, dt: T.DataType) -> Column:
+    """Value fed to the distinct-count sketch, as bigint, string or binary.
 
     Floats become text after -0.0 is read as 0.0 (text of a double is unique per value
     and NaN is always 'NaN'); other types keep their text form, unique per value.
@@ -405,6 +405,8 @@ def _sketch_value(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         d = c.cast("double")
         return F.when(d == 0.0, F.lit("0.0")).otherwise(d.cast("string"))
+    if isinstance(dt, T.BinaryType):
+        return c
     return c.cast("string")
 
 
@@ -428,7 +430,7 @@ def approx_profile(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
             c = F.col(f"`{r.name}`")
             aggs += [
                 F.count(c).alias(f"_n{i}"),
-                F.hll_sketch_agg(_sketch_value(c, r.dtype), lg_k).alias(f"_d{i}"),
+                F.hll_sketch_agg(sketch_value(c, r.dtype), lg_k).alias(f"_d{i}"),
             ]
         one = df.agg(*aggs)
         rows = F.array(

@@ -573,3 +573,11 @@ def test_classify_stream_equals_batch(spark, small):
         for r in log_jobs.classify_statements(spark, small).collect()
     )
     assert streamed == batch
+
+
+def test_structural_keys_sketch_prune_gives_the_exact_answer(spark, medium):
+    tables = read_tables(spark, medium, ["shop_customers", "products", "product_reviews"])
+    cons = read_tables(spark, medium, ["key_constraints"])["key_constraints"]
+    exact = {(r.table_name, r.column_name) for r in K.structural_key_candidates(spark, tables, cons, [], prune=False).collect()}
+    pruned = {(r.table_name, r.column_name) for r in K.structural_key_candidates(spark, tables, cons, [], prune="hll").collect()}
+    assert pruned == exact
