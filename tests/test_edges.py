@@ -216,8 +216,11 @@ def test_sample_modulo_brute_force(spark):
     got = [(r.row_number, r.k) for r in S.sample_modulo(df, 100, ["k"]).orderBy("row_number").collect()]
     stride = 1037 // 100
     assert got == [(n, (n - 1) * 3) for n in range(stride, 100 * stride + 1, stride)]
+    by_ranks = [(r.row_number, r.k) for r in S.sample_modulo(df, 100, ["k"], rank_select_min_rows=0).orderBy("row_number").collect()]
+    assert by_ranks == got
     small = spark.createDataFrame([(i,) for i in range(7)], "k bigint")
     assert S.sample_modulo(small, 100, ["k"]).count() == 7
+    assert S.sample_modulo(small, 100, ["k"], rank_select_min_rows=0).count() == 7
 
 
 def test_sample_random_exact_and_repeatable(spark):
@@ -581,3 +584,18 @@ def test_structural_keys_sketch_prune_gives_the_exact_answer(spark, medium):
     exact = {(r.table_name, r.column_name) for r in K.structural_key_candidates(spark, tables, cons, [], prune=False).collect()}
     pruned = {(r.table_name, r.column_name) for r in K.structural_key_candidates(spark, tables, cons, [], prune="hll").collect()}
     assert pruned == exact
+
+
+def test_keys_at_ranks_brute_force(spark):
+    rnd = random.Random(11)
+    keys = rnd.sample(range(-10**12, 10**12), 20000)
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(9)
+    ordered = sorted(keys)
+    ranks = [1, 2, 137, 5000, 19999, 20000] + [200 * i for i in range(1, 100)]
+    got = S.keys_at_ranks(df, "k", ranks, len(keys))
+    assert got is not None
+    assert {r.row_number: r.k for r in got.collect()} == {r: ordered[r - 1] for r in ranks}
+    doubles = spark.createDataFrame([(k / 7.0,) for k in keys[:3000]], "x double")
+    dsorted = sorted(k / 7.0 for k in keys[:3000])
+    got = S.keys_at_ranks(doubles, "x", [1, 1500, 3000], 3000)
+    assert {r.row_number: r.x for r in got.collect()} == {1: dsorted[0], 1500: dsorted[1499], 3000: dsorted[2999]}
