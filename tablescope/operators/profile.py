@@ -311,12 +311,6 @@ def top_values_arrays(top_long: DataFrame) -> DataFrame:
     )
 
 
-def _union(frames: list[DataFrame], schema: str) -> DataFrame:
-    if not frames:
-        raise ValueError(f"no columns for a frame of schema {schema}")
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def profile(
     tables: dict[str, DataFrame],
     columns: dict[str, list[str]] | None = None,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,12 +60,3 @@ def path_join(base: str, *parts: str) -> str:
     for part in parts:
         out = out + "/" + part.strip("/")
     return out
-
-
-def local_path(path: str) -> str | None:
-    """Local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
