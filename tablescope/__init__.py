@@ -7,4 +7,6 @@ audits of logged SQL and server logs. Results are raw facts (counts, flags,
 overlaps), never scores or labels, apart from the optional join-candidate scorer.
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]

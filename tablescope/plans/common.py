@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablescope import __version__
 from tablescope.operators.keys import constraints_of
 from tablescope.session import path_join, shared_dir
 from tablescope.sources.tables import SHOP_CATALOG, SHOP_SCHEMA, SHOP_TABLES, read_table, read_tables
@@ -21,6 +22,10 @@ def shop_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_dir(spark: SparkSession, job: str, folder: str) -> str:
-    """Folder in the shared checkpoint area for a job's written results over ``folder``."""
+    """Folder in the shared checkpoint area for a job's written results over ``folder``.
+
+    The library version is part of the path, so a newer version never resumes from
+    progress or sinks that an older one wrote in another layout.
+    """
     digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return path_join(shared_dir(spark), "tablescope", job, digest)
+    return path_join(shared_dir(spark), "tablescope", __version__, job, digest)

@@ -599,3 +599,16 @@ def test_keys_at_ranks_brute_force(spark):
     dsorted = sorted(k / 7.0 for k in keys[:3000])
     got = S.keys_at_ranks(doubles, "x", [1, 1500, 3000], 3000)
     assert {r.row_number: r.x for r in got.collect()} == {1: dsorted[0], 1500: dsorted[1499], 3000: dsorted[2999]}
+
+
+def test_profile_of_nested_and_binary_columns(spark):
+    df = spark.createDataFrame(
+        [({"a": 1, "b": 2}, [1.0, -0.0], (1, "x"), b"\x00\x01"),
+         ({"b": 2, "a": 1}, [1.0, 0.0], (1, "x"), b"\x00\x01"),
+         (None, None, None, None)],
+        "m map<string,int>, arr array<double>, st struct<i:int,s:string>, bin binary",
+    )
+    got = rows_by(profile({"n": df}), "column_name")
+    assert {c: (r.category, r.distinct_count, r.null_count) for c, r in got.items()} == {
+        "m": ("other", 1, 1), "arr": ("other", 1, 1), "st": ("other", 1, 1), "bin": ("other", 1, 1)
+    }
