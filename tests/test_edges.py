@@ -368,9 +368,13 @@ def test_latency_summary_brute_force(spark):
     rnd = random.Random(3)
     data = [("hot", rnd.expovariate(0.01)) for _ in range(2001)] + [("one", 5.0)] + [("two", 1.0), ("two", 4.0)]
     data += [("hot", None)]
+    data += [("ties", float(i % 3)) for i in range(12000)] + [("ties", 5.0)]
     df = spark.createDataFrame(data, "tool_name string, duration_ms double").repartition(4)
-    got = rows_by(L.latency_summary(df, "tool_name", "duration_ms"), "tool_name")
-    for tool in ("hot", "one", "two"):
+    by_sort = rows_by(L.latency_summary(df, "tool_name", "duration_ms"), "tool_name")
+    by_ranks = rows_by(L.latency_summary(df, "tool_name", "duration_ms", rank_select_min_rows=0), "tool_name")
+    assert by_sort == by_ranks
+    got = by_sort
+    for tool in ("hot", "one", "two", "ties"):
         v = sorted(x for t, x in data if t == tool and x is not None)
         n = len(v)
         r = got[tool]
