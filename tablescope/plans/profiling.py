@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,49 +132,62 @@ PROFILE_ALL_COLUMNS = ["table_name", "column_name"] + [
 
 
 def profile_all_tables(
-    spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None, parallel: int = 3
+    spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None, batch: int = 8
 ) -> DataFrame:
     """Profile every column of every table into one written profile table, resumable.
 
-    Each table's profile is written to its own folder under ``output`` and then marked
-    done by its own record under ``output/_progress`` (one folder per table, so tables
-    profiled at the same time never write to one folder). A rerun skips tables marked
-    done, so finished profiles stay as they are and a stopped run completes the rest.
-    A table that cannot be read is marked failed with the reason; the others go on.
-    Up to ``parallel`` tables run as concurrent Spark jobs.
-    Returns the profile table: one row per (table_name, column_name).
+    Tables are profiled in batches of up to ``batch``; a batch is one Spark job, so its
+    tables share one frequency shuffle per value type. Its result is written partitioned
+    by table under ``output/profiles`` with dynamic partition overwrite (only that
+    batch's tables are replaced), and only after that commit is each table marked done
+    by its own record under ``output/_progress``. A rerun skips tables marked done, so
+    finished profiles stay as they are and a stopped run redoes at most the batch in
+    flight. A table that cannot be read is marked failed with the reason; the others go
+    on. Returns the profile table: one row per (table_name, column_name).
     """
     out = output or result_dir(spark, "profile_all_tables", folder)
     progress = path_join(out, "_progress")
+    profiles = path_join(out, "profiles")
     progress_schema = "table_name string, status string, detail string, location string"
     try:
         marks = spark.read.schema(progress_schema).parquet(path_join(progress, "*")).collect()
-    except Exception:
+    except Exception:  # nothing recorded yet
         marks = []
-    done = {r["table_name"]: r["location"] for r in marks if r["status"] == "done"}
+    done = {r["table_name"] for r in marks if r["status"] == "done"}
     todo = [t for t in names if t not in done]
     tables, failed = try_read_tables(spark, folder, todo)
 
-    def mark(table: str, status: str, detail, location) -> None:
-        spark.createDataFrame([(table, status, detail, location)], progress_schema).coalesce(1).write.mode(
+    def mark(table: str, status: str, detail) -> None:
+        spark.createDataFrame([(table, status, detail, profiles)], progress_schema).coalesce(1).write.mode(
             "overwrite"
         ).parquet(path_join(progress, table))
 
-    def run(table: str) -> None:
-        if table in failed:
-            mark(table, "failed", failed[table], None)
-            return
-        location = path_join(out, "profiles", table)
-        P.profile({table: tables[table]}).select(*PROFILE_ALL_COLUMNS).write.mode("overwrite").parquet(location)
-        mark(table, "done", None, location)
-        done[table] = location
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(run, todo))
-    locations = [done[t] for t in names if t in done]
-    if not locations:
+    for t in todo:
+        if t in failed:
+            mark(t, "failed", failed[t])
+    readable = [t for t in todo if t in tables]
+    for start in range(0, len(readable), max(1, batch)):
+        group = readable[start : start + max(1, batch)]
+        (
+            P.profile({t: tables[t] for t in group})
+            .select(*PROFILE_ALL_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("table_name")
+            .parquet(profiles)
+        )
+        for t in group:
+            mark(t, "done", None)
+            done.add(t)
+    if not done:
         return spark.createDataFrame([], _profile_all_schema())
-    return spark.read.schema(_profile_all_schema()).parquet(*locations)
+    finished = [t for t in names if t in done]
+    return (
+        spark.read.schema(_profile_all_schema())
+        .parquet(profiles)
+        .where(F.col("table_name").isin(finished))
+        .select(*PROFILE_ALL_COLUMNS)
+    )
 
 
 def profile_status(spark: SparkSession, output: str) -> DataFrame:

@@ -420,7 +420,17 @@ def test_profile_all_tables_resumes(spark, small):
     status = {(r.table_name, r.status) for r in profiling.profile_status(spark, out).collect()}
     assert ("no_such_table", "failed") in status
     before = sorted(map(tuple, first.select("table_name", "column_name", "distinct_count").collect()))
+
+    def written():
+        found = {}
+        for root, _, files in os.walk(os.path.join(out, "profiles")):
+            for f in files:
+                found[os.path.join(root, f)] = os.stat(os.path.join(root, f)).st_mtime_ns
+        return found
+
+    files_before = written()
     again = profiling.profile_all_tables(spark, small, names, output=out)
+    assert written() == files_before  # finished tables were not written again
     assert sorted(map(tuple, again.select("table_name", "column_name", "distinct_count").collect())) == before
     done_rows = [r for r in profiling.profile_status(spark, out).collect() if r.status == "done"]
     assert len(done_rows) == 2  # finished tables were not profiled again
