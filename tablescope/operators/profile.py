@@ -184,9 +184,18 @@ def typed_stats(table: str, df: DataFrame, refs: list[ColumnRef], blocks=BLOCKS_
     return [_typed_row(ref, i, row) for i, ref in enumerate(refs)]
 
 
+# Columns per typed aggregate: wider tables are split so plans and generated code stay
+# small; each chunk reads only its own columns, so the bytes read do not grow.
+TYPED_CHUNK_COLUMNS = 200
+
+
 def typed_stats_frame(spark, per_table: dict[str, tuple[DataFrame, list[ColumnRef]]], blocks=BLOCKS_ALL) -> DataFrame:
-    """Typed statistics of several tables; the per-table aggregates run as concurrent jobs."""
-    items = [(t, df, refs) for t, (df, refs) in per_table.items() if refs]
+    """Typed statistics of several tables; the per-table (per-chunk) aggregates run as concurrent jobs."""
+    items = [
+        (t, df, refs[i : i + TYPED_CHUNK_COLUMNS])
+        for t, (df, refs) in per_table.items()
+        for i in range(0, len(refs), TYPED_CHUNK_COLUMNS)
+    ]
     workers = max(1, min(4, len(items)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         parts = list(pool.map(lambda x: typed_stats(x[0], x[1], x[2], blocks), items))

@@ -626,3 +626,14 @@ def test_profile_of_nested_and_binary_columns(spark):
     assert {c: (r.category, r.distinct_count, r.null_count) for c, r in got.items()} == {
         "m": ("other", 1, 1), "arr": ("other", 1, 1), "st": ("other", 1, 1), "bin": ("other", 1, 1)
     }
+
+
+def test_profile_of_a_wide_table_in_chunks(spark, monkeypatch):
+    from tablescope.operators import profile as prof
+
+    monkeypatch.setattr(prof, "TYPED_CHUNK_COLUMNS", 3)
+    cols = ", ".join(f"c{i} int" for i in range(8))
+    df = spark.createDataFrame([tuple(range(r, r + 8)) for r in range(5)] + [tuple([None] * 8)], cols)
+    got = rows_by(profile({"w": df}), "column_name")
+    assert [got[f"c{i}"].ordinal_position for i in range(8)] == list(range(1, 9))
+    assert all((got[f"c{i}"].min_value, got[f"c{i}"].distinct_count, got[f"c{i}"].null_count) == (float(i), 5, 1) for i in range(8))
