@@ -66,26 +66,32 @@ def bounded_query_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Large delivered orders (exact status text), first 1000 by order_id, through the capped path."""
     return run(spark, folder, Q_FILTER, 1000)
 
 
 def q_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of the order items, exact copies included, through the capped path."""
     return run(spark, folder, Q_COUNT, 1000)
 
 
 def q_group_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and exact revenue per stored currency text, largest revenue first."""
     return run(spark, folder, Q_GROUP_ORDER, 1000)
 
 
 def q_cte(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and spend per customer over recent orders, written with a common table expression."""
     return run(spark, folder, Q_CTE, 1000)
 
 
 def q_subquery(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ordering customers (null counted as one) through a derived table."""
     return run(spark, folder, Q_SUBQUERY, 1000)
 
 
 def q_join_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 newest orders with their customer's email (inner join)."""
     return run(spark, folder, Q_JOIN_ORDERS, 10)
 
 
