@@ -27,13 +27,26 @@ def _table_for(spark: SparkSession, df: DataFrame, name: str) -> str:
     digest = hashlib.sha1(("|".join(files)).encode("utf-8")).hexdigest()[:12]
     catalog_name = f"tablescope_stats_{re.sub(r'[^A-Za-z0-9_]', '_', name)}_{digest}"
     if not spark.catalog.tableExists(catalog_name):
-        if len(files) != 1:
-            raise ValueError("statistics profiles need a table stored as one file or a catalog table")
-        path = files[0].replace("'", "\\'")
+        if not files:
+            raise ValueError(f"table '{name}' has no files to collect statistics for")
+        # One file is registered as it is; a folder of files by the folder that holds them all.
+        location = files[0] if len(files) == 1 else _common_folder(files)
+        path = location.replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{catalog_name}` USING parquet OPTIONS (path '{path}')")
     return catalog_name
 
 
+def _common_folder(files: list[str]) -> str:
+    """The deepest folder containing every file (URIs keep their scheme)."""
+    parts = [f.rstrip("/").split("/")[:-1] for f in files]
+    common = []
+    for level in zip(*parts):
+        if len(set(level)) != 1:
+            break
+        common.append(level[0])
+    return "/".join(common)
+
+
 def _describe(spark: SparkSession, table: str, column: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE EXTENDED `{table}` `{column}`").collect()
     return {r["info_name"]: r["info_value"] for r in rows}

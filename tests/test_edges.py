@@ -637,3 +637,16 @@ def test_profile_of_a_wide_table_in_chunks(spark, monkeypatch):
     got = rows_by(profile({"w": df}), "column_name")
     assert [got[f"c{i}"].ordinal_position for i in range(8)] == list(range(1, 9))
     assert all((got[f"c{i}"].min_value, got[f"c{i}"].distinct_count, got[f"c{i}"].null_count) == (float(i), 5, 1) for i in range(8))
+
+
+def test_catalog_stats_profile_of_a_folder_of_files(spark):
+    from tablescope.operators.catalog_stats import stats_profile
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    data = [(i, float(i % 7), None if i % 5 == 0 else f"t{i % 11}") for i in range(500)]
+    spark.createDataFrame(data, "k bigint, x double, s string").repartition(4).write.parquet(os.path.join(folder, "t"))
+    df = spark.read.parquet(os.path.join(folder, "t"))
+    got = rows_by(stats_profile(spark, df, "folder_table"), "column_name")
+    assert got["k"].total_rows == 500 and got["k"].min_value == 0.0 and got["k"].max_value == 499.0
+    assert got["s"].null_count == 100 and abs(got["s"].distinct_count - 11) <= 2
+    assert {r.stats_source for r in got.values()} == {"catalog"}
