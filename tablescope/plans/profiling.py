@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,8 +140,8 @@ def profile_all_tables(
     Tables are profiled in batches of up to ``batch``; a batch is one Spark job, so its
     tables share one frequency shuffle per value type. Its result is written partitioned
     by table under ``output/profiles`` with dynamic partition overwrite (only that
-    batch's tables are replaced), and only after that commit is each table marked done
-    by its own record under ``output/_progress``. A rerun skips tables marked done, so
+    batch's tables are replaced), and only after that commit are its tables marked done
+    in a new record under ``output/_progress``. A rerun skips tables marked done, so
     finished profiles stay as they are and a stopped run redoes at most the batch in
     flight. A table that cannot be read is marked failed with the reason; the others go
     on. Returns the profile table: one row per (table_name, column_name).
@@ -157,14 +158,14 @@ def profile_all_tables(
     todo = [t for t in names if t not in done]
     tables, failed = try_read_tables(spark, folder, todo)
 
-    def mark(table: str, status: str, detail) -> None:
-        spark.createDataFrame([(table, status, detail, profiles)], progress_schema).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(path_join(progress, table))
+    def mark(rows) -> None:
+        # One record folder per write, never rewritten: progress only grows.
+        spark.createDataFrame(rows, progress_schema).coalesce(1).write.parquet(
+            path_join(progress, uuid.uuid4().hex)
+        )
 
-    for t in todo:
-        if t in failed:
-            mark(t, "failed", failed[t])
+    if any(t in failed for t in todo):
+        mark([(t, "failed", failed[t], None) for t in todo if t in failed])
     readable = [t for t in todo if t in tables]
     for start in range(0, len(readable), max(1, batch)):
         group = readable[start : start + max(1, batch)]
@@ -176,9 +177,8 @@ def profile_all_tables(
             .partitionBy("table_name")
             .parquet(profiles)
         )
-        for t in group:
-            mark(t, "done", None)
-            done.add(t)
+        mark([(t, "done", None, profiles) for t in group])
+        done.update(group)
     if not done:
         return spark.createDataFrame([], _profile_all_schema())
     finished = [t for t in names if t in done]
@@ -191,7 +191,7 @@ def profile_all_tables(
 
 
 def profile_status(spark: SparkSession, output: str) -> DataFrame:
-    """Progress of a profile table: one row per table (done or failed, with the reason)."""
+    """Progress of a profile table: one row per attempt (done or failed, with the reason)."""
     return spark.read.parquet(path_join(output, "_progress", "*"))
 
 
