@@ -209,10 +209,32 @@ def frequencies(df: DataFrame, ref: ColumnRef) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("f"))
 
 
+def _frequency_value(ref: ColumnRef) -> tuple[str, Column]:
+    """(type key, value) a column is counted by in the frequency tables.
+
+    Types are widened only where the cast keeps every value apart (integers to bigint,
+    float to double, decimals of one scale to precision 38, dates to their midnight), so
+    counts stay exact while fewer frequency tables - fewer shuffles - are needed.
+    """
+    c = F.col(f"`{ref.name}`")
+    dt = ref.dtype
+    if isinstance(dt, T.IntegralType):
+        return "bigint", c.cast("bigint")
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return "double", c.cast("double")
+    if isinstance(dt, T.DecimalType):
+        return f"decimal(38,{dt.scale})", c.cast(T.DecimalType(38, dt.scale))
+    if isinstance(dt, (T.DateType, T.TimestampNTZType)):
+        return "timestamp_ntz", c.cast("timestamp_ntz")
+    if isinstance(dt, (T.StringType, T.CharType, T.VarcharType)):
+        return "string", c.cast("string")
+    if isinstance(dt, T.MapType):
+        return "entries:" + dt.simpleString(), grouping_value(c, dt)
+    return dt.simpleString(), c
+
+
 def _value_type_key(ref: ColumnRef) -> str:
-    if isinstance(ref.dtype, T.MapType):
-        return "entries:" + ref.dtype.simpleString()
-    return ref.dtype.simpleString()
+    return _frequency_value(ref)[0]
 
 
 def frequency_tables(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dict[str, DataFrame]:
@@ -233,10 +255,7 @@ def frequency_tables(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dic
         pieces = []
         for table, items in per_table.items():
             pairs = F.array(
-                *[
-                    F.struct(F.lit(cid).alias("cid"), grouping_value(F.col(f"`{r.name}`"), r.dtype).alias("v"))
-                    for cid, r in items
-                ]
+                *[F.struct(F.lit(cid).alias("cid"), _frequency_value(r)[1].alias("v")) for cid, r in items]
             )
             pieces.append(tables[table].select(F.inline(pairs)))
         values = reduce(lambda a, b: a.unionByName(b), pieces)
