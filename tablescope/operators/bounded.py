@@ -10,6 +10,7 @@ n. The full result is counted only when the cap is reached.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -134,7 +135,12 @@ def _count_frame(spark: SparkSession, pid: int, piece: str, cap: int):
 
 
 def replay_statements(
-    spark: SparkSession, log: DataFrame, cap: int = CAP_DEFAULT, chunk: int = 32, statement: str = "statement"
+    spark: SparkSession,
+    log: DataFrame,
+    cap: int = CAP_DEFAULT,
+    chunk: int = 32,
+    statement: str = "statement",
+    parallel: int = 4,
 ) -> DataFrame:
     """Re-run every distinct allowed logged statement with a row cap; one row per piece.
 
@@ -143,8 +149,9 @@ def replay_statements(
     rows and distinct calls) come to the driver, where Spark parses SQL; each piece runs
     through the bounded path as ``count`` over ``limit(cap)``. Pieces are unioned in
     chunks of ``chunk`` so one Spark job serves many; a chunk that fails at run time is
-    retried piece by piece so one bad statement does not hide the others. Text Spark
-    cannot parse or resolve gets status 'error' with the reason.
+    retried piece by piece so one bad statement does not hide the others. Up to
+    ``parallel`` chunks run as concurrent jobs. Text Spark cannot parse or resolve gets
+    status 'error' with the reason.
     """
     check_cap(cap)
     classes = classify_statement(F.col(statement))
@@ -171,19 +178,25 @@ def replay_statements(
             frames.append((pid, _count_frame(spark, pid, piece, cap)))
         except Exception as exc:  # the text does not parse or resolve in Spark SQL
             outcome[pid] = ("error", None, None, _first_line(exc))
-    for start in range(0, len(frames), chunk):
-        group = frames[start : start + chunk]
+    def run_chunk(group) -> dict[int, tuple]:
+        result: dict[int, tuple] = {}
         try:
             union = reduce(lambda a, b: a.unionByName(b), [f for _, f in group])
             for r in union.collect():
-                outcome[r["pid"]] = ("ok", r["n"], r["n"] == cap, None)
+                result[r["pid"]] = ("ok", r["n"], r["n"] == cap, None)
         except Exception:
             for pid, f in group:
                 try:
                     n = f.first()["n"]
-                    outcome[pid] = ("ok", n, n == cap, None)
+                    result[pid] = ("ok", n, n == cap, None)
                 except Exception as exc:  # fails while running, e.g. a bad cast
-                    outcome[pid] = ("error", None, None, _first_line(exc))
+                    result[pid] = ("error", None, None, _first_line(exc))
+        return result
+
+    groups = [frames[i : i + chunk] for i in range(0, len(frames), max(1, chunk))]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for result in pool.map(run_chunk, groups):
+            outcome.update(result)
     rows = [
         (stmt, idx, piece, log_rows, calls, *outcome[pid])
         for pid, (stmt, idx, piece, log_rows, calls) in enumerate(pieces)
