@@ -650,3 +650,45 @@ def test_catalog_stats_profile_of_a_folder_of_files(spark):
     assert got["k"].total_rows == 500 and got["k"].min_value == 0.0 and got["k"].max_value == 499.0
     assert got["s"].null_count == 100 and abs(got["s"].distinct_count - 11) <= 2
     assert {r.stats_source for r in got.values()} == {"catalog"}
+
+
+# --- argument and existence checks ----------------------------------------------------------
+
+
+def test_missing_tables_are_named(spark, small):
+    from tablescope.plans import catalog as catalog_jobs
+    from tablescope.sources.tables import TableNotFoundError
+
+    with pytest.raises(TableNotFoundError, match="no_such_table"):
+        profiling.profile_table_columns(spark, small, table="no_such_table")
+    with pytest.raises(TableNotFoundError, match="no_such_table"):
+        catalog_jobs.describe_table(spark, small, table="no_such_table")
+
+
+def test_listing_arguments_are_checked(spark, small):
+    from tablescope.operators import inventory as I
+
+    tables = read_tables(spark, small, ["catalog_tables", "key_constraints"])
+    ct, kc = tables["catalog_tables"], tables["key_constraints"]
+    for kwargs in ({"limit": 0}, {"limit": 1001}, {"offset": -1}, {"sort_by": "owner"}, {"sort_order": "up"},
+                   {"object_type": "index"}):
+        with pytest.raises(ValueError):
+            I.list_tables(ct, kc, **kwargs)
+    assert I.list_tables(ct, kc, limit=1000, object_type="both").count() <= 1000
+
+
+def test_sample_and_cap_bounds(spark, small):
+    from tablescope.functions.shaping import check_text_limit
+    from tablescope.operators.bounded import check_cap
+
+    orders = read_tables(spark, small, ["shop_orders"])["shop_orders"]
+    for n in (0, 1001):
+        with pytest.raises(ValueError):
+            S.sample_top(orders, n, ["order_id"])
+    assert S.sample_top(orders, 1000, ["order_id"]).count() == min(1000, orders.count())
+    for cap in (0, 10001):
+        with pytest.raises(ValueError):
+            check_cap(cap)
+    for limit in (99, 10001):
+        with pytest.raises(ValueError):
+            check_text_limit(limit)
