@@ -107,3 +107,82 @@ FROM (SELECT *, CASE WHEN NOT (contains(message, '=') OR contains(message, ':'))
                      WHEN contains(lower(message), 'credential') THEN 'credential' END AS w
       FROM server_log)
 """
+
+
+# The statement audit stated in DuckDB SQL: comments outside quotes removed, quoted text
+# masked, split on ';' into non-blank pieces, each piece classed by its leading word.
+STATEMENT_PIECES_SQL = r"""
+WITH src AS (
+  SELECT query_id, submitted_at, client_name,
+         regexp_replace(
+           regexp_replace(statement, '(''(?:[^'']|'''')*''|"[^"]*"|\[[^\]]*\])|--[^\n]*|(?s:/\*.*?\*/)', '\1', 'g'),
+           '''(?:[^'']|'''')*''|"[^"]*"|\[[^\]]*\]', ' q ', 'g') AS masked
+  FROM query_log WHERE statement IS NOT NULL
+),
+parts AS (
+  SELECT query_id, submitted_at, client_name,
+         list_filter(list_transform(string_split(masked, ';'), lambda p: regexp_replace(p, '^\s+|\s+$', '', 'g')),
+                     lambda p: p <> '') AS ps
+  FROM src
+),
+pieces AS (
+  SELECT query_id, submitted_at, client_name, unnest(range(len(ps2)))::INTEGER AS statement_index, unnest(ps2) AS piece
+  FROM (SELECT *, CASE WHEN len(ps) = 0 THEN [''] ELSE ps END AS ps2 FROM parts)
+),
+w AS (
+  SELECT *, upper(piece) AS u, regexp_extract(upper(piece), '^([A-Z_]+)', 1) AS first,
+         regexp_extract(upper(piece), '\b(INSERT|UPDATE|DELETE|MERGE)\b', 1) AS cte_write,
+         regexp_extract(regexp_replace(upper(piece), '^[A-Z_]+', ''),
+           '\b(INSERT|UPDATE|DELETE|MERGE|CREATE|ALTER|DROP|TRUNCATE|GRANT|REVOKE|DENY|EXEC|EXECUTE|SHUTDOWN|DBCC|KILL|BACKUP|RESTORE|RECONFIGURE|USE|SET|DECLARE|CHECKPOINT)\b', 1) AS inner_word
+  FROM pieces
+),
+c AS (
+  SELECT *,
+    CASE
+      WHEN first = 'SELECT' THEN
+        CASE WHEN regexp_matches(u, '\bINTO\b')
+              AND (NOT regexp_matches(u, '\bFROM\b')
+                   OR length(regexp_extract(u, '(?s)^(.*?)\bINTO\b', 1)) < length(regexp_extract(u, '(?s)^(.*?)\bFROM\b', 1)))
+             THEN 'select_into' END
+      WHEN first = 'WITH' THEN CASE WHEN cte_write <> '' THEN 'cte_wrapped_write' END
+      WHEN first IN ('IF', 'WHILE', 'BEGIN') THEN
+        CASE WHEN inner_word IN ('INSERT', 'UPDATE', 'DELETE', 'MERGE') THEN 'dml'
+             WHEN inner_word IN ('CREATE', 'ALTER', 'DROP', 'TRUNCATE') THEN 'ddl'
+             WHEN inner_word IN ('GRANT', 'REVOKE', 'DENY') THEN 'dcl'
+             WHEN inner_word IN ('EXEC', 'EXECUTE') THEN 'stored_procedure'
+             WHEN inner_word <> '' THEN 'operational' END
+      WHEN first IN ('INSERT', 'UPDATE', 'DELETE', 'MERGE') THEN 'dml'
+      WHEN first IN ('CREATE', 'ALTER', 'DROP', 'TRUNCATE') THEN 'ddl'
+      WHEN first IN ('GRANT', 'REVOKE', 'DENY') THEN 'dcl'
+      WHEN first IN ('EXEC', 'EXECUTE') THEN 'stored_procedure'
+      WHEN first IN ('SHUTDOWN', 'DBCC', 'KILL', 'BACKUP', 'RESTORE', 'RECONFIGURE', 'USE', 'SET', 'DECLARE', 'CHECKPOINT')
+        THEN 'operational'
+      ELSE 'parse_failure'
+    END AS category,
+    CASE
+      WHEN first = 'SELECT' THEN 'select'
+      WHEN first = 'WITH' THEN CASE WHEN cte_write = '' THEN 'select'
+                                    WHEN lower(cte_write) IN ('insert', 'update', 'delete') THEN lower(cte_write)
+                                    ELSE 'other' END
+      WHEN first IN ('INSERT', 'UPDATE', 'DELETE') THEN lower(first)
+      ELSE 'other'
+    END AS query_type
+  FROM w
+)
+"""
+
+STATEMENT_AUDIT_SUMMARY_SQL = STATEMENT_PIECES_SQL + """
+SELECT submitted_at::DATE AS day, client_name, coalesce(category, 'allowed') AS category, count(*) AS pieces,
+       count(DISTINCT query_id) AS calls
+FROM c GROUP BY ALL
+"""
+
+CLASSIFY_STATEMENTS_STREAM_SQL = STATEMENT_PIECES_SQL + """
+SELECT query_id, submitted_at, statement_index, query_type, category FROM c
+"""
+
+CLASSIFY_STATEMENTS_SQL = STATEMENT_PIECES_SQL + """
+SELECT query_id, statement_index, query_type, category,
+       bool_and(category IS NULL) OVER (PARTITION BY query_id) AS batch_allowed
+FROM c
+"""
