@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +30,11 @@ def result_dir(spark: SparkSession, job: str, folder: str) -> str:
     """
     digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return path_join(shared_dir(spark), "tablescope", __version__, job, digest)
+
+
+def fresh_dir(base: str) -> str:
+    """A new, uniquely named folder under ``base`` for one run's written result.
+
+    Results are never written over an existing path, so no earlier output is removed.
+    """
+    return path_join(base, uuid.uuid4().hex)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.types import KEY_TYPES, is_integral
 from tablescope.operators import keys as K
 from tablescope.operators.profile import column_refs, profile
-from tablescope.plans.common import result_dir, shop, shop_constraints
-from tablescope.session import path_join
+from tablescope.plans.common import fresh_dir, result_dir, shop, shop_constraints
 
 CANDIDATE_COLUMNS = [
     "column_name",
@@ -32,11 +31,14 @@ def find_pk_candidates(spark: SparkSession, folder: str, table: str = "products"
 
 
 def pk_candidates_all_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Key candidates of every shop table in one job, written as a table keyed by (table, column)."""
+    """Key candidates of every shop table in one job, written as a table keyed by (table, column).
+
+    Each run writes a new folder under ``output`` (by default in the shared folder).
+    """
     tables = shop(spark, folder)
     cands = K.pk_candidates(spark, tables, shop_constraints(spark, folder)).select("table_name", *CANDIDATE_COLUMNS)
-    location = output or path_join(result_dir(spark, "pk_candidates", folder), "table")
-    cands.repartition(1).write.mode("overwrite").parquet(location)
+    location = fresh_dir(output or result_dir(spark, "pk_candidates", folder))
+    cands.repartition(1).sortWithinPartitions("table_name", "column_name").write.parquet(location)
     return spark.read.schema(cands.schema).parquet(location)
 
 

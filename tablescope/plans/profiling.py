@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tablescope.functions.types import category as type_category
 from tablescope.operators import profile as P
 from tablescope.operators.catalog_stats import stats_profile
-from tablescope.plans.common import result_dir, shop
+from tablescope.plans.common import fresh_dir, result_dir, shop
 from tablescope.session import path_join
 from tablescope.sources.tables import SHOP_TABLES, read_table, read_tables, try_read_tables
 
@@ -138,56 +138,51 @@ def profile_all_tables(
     """Profile every column of every table into one written profile table, resumable.
 
     Tables are profiled in batches of up to ``batch``; a batch is one Spark job, so its
-    tables share one frequency shuffle per value type. Its result is written partitioned
-    by table under ``output/profiles`` with dynamic partition overwrite (only that
-    batch's tables are replaced), and only after that commit are its tables marked done
-    in a new record under ``output/_progress``. A rerun skips tables marked done, so
-    finished profiles stay as they are and a stopped run redoes at most the batch in
-    flight. A table that cannot be read is marked failed with the reason; the others go
+    tables share one frequency shuffle per value type. Its result is written, partitioned
+    by table, to a new folder under ``output/profiles``, and only after that commit are
+    its tables marked done (with that folder) in a new record under ``output/_progress``.
+    Nothing is ever written over: a rerun skips tables marked done, so finished
+    profiles stay as they are, and a stopped run redoes at most the batch in flight
+    into a fresh folder. A table that cannot be read is marked failed with the reason; the others go
     on. Returns the profile table: one row per (table_name, column_name).
     """
     out = output or result_dir(spark, "profile_all_tables", folder)
     progress = path_join(out, "_progress")
-    profiles = path_join(out, "profiles")
     progress_schema = "table_name string, status string, detail string, location string"
     try:
         marks = spark.read.schema(progress_schema).parquet(path_join(progress, "*")).collect()
     except Exception:  # nothing recorded yet
         marks = []
-    done = {r["table_name"] for r in marks if r["status"] == "done"}
+    done = {r["table_name"]: r["location"] for r in marks if r["status"] == "done"}
     todo = [t for t in names if t not in done]
     tables, failed = try_read_tables(spark, folder, todo)
 
     def mark(rows) -> None:
         # One record folder per write, never rewritten: progress only grows.
-        spark.createDataFrame(rows, progress_schema).coalesce(1).write.parquet(
-            path_join(progress, uuid.uuid4().hex)
-        )
+        spark.createDataFrame(rows, progress_schema).coalesce(1).write.parquet(fresh_dir(progress))
 
     if any(t in failed for t in todo):
         mark([(t, "failed", failed[t], None) for t in todo if t in failed])
     readable = [t for t in todo if t in tables]
     for start in range(0, len(readable), max(1, batch)):
         group = readable[start : start + max(1, batch)]
-        (
-            P.profile({t: tables[t] for t in group})
-            .select(*PROFILE_ALL_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(profiles)
+        location = fresh_dir(path_join(out, "profiles"))
+        P.profile({t: tables[t] for t in group}).select(*PROFILE_ALL_COLUMNS).write.partitionBy("table_name").parquet(
+            location
         )
-        mark([(t, "done", None, profiles) for t in group])
-        done.update(group)
-    if not done:
-        return spark.createDataFrame([], _profile_all_schema())
+        mark([(t, "done", None, location) for t in group])
+        done.update({t: location for t in group})
     finished = [t for t in names if t in done]
-    return (
-        spark.read.schema(_profile_all_schema())
-        .parquet(profiles)
-        .where(F.col("table_name").isin(finished))
-        .select(*PROFILE_ALL_COLUMNS)
-    )
+    if not finished:
+        return spark.createDataFrame([], _profile_all_schema())
+    by_location: dict[str, list[str]] = {}
+    for t in finished:
+        by_location.setdefault(done[t], []).append(t)
+    parts = [
+        spark.read.schema(_profile_all_schema()).parquet(loc).where(F.col("table_name").isin(ts)).select(*PROFILE_ALL_COLUMNS)
+        for loc, ts in by_location.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def profile_status(spark: SparkSession, output: str) -> DataFrame:

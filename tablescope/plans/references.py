@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.operators import references as R
 from tablescope.operators.profile import column_refs
-from tablescope.plans.common import result_dir, shop, shop_constraints
+from tablescope.plans.common import fresh_dir, result_dir, shop, shop_constraints
 from tablescope.plans.keys import SHOP_COLUMNS_SQL, SHOP_KEY_CANDIDATES_SQL
 from tablescope.session import path_join
 from tablescope.sources.tables import SHOP_SCHEMA, SHOP_TABLES, read_table
@@ -116,12 +116,13 @@ def overlap_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_relationships(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every integer column whose values meet another table's key candidate, written by relationship_id."""
+    """Every integer column whose values meet another table's key candidate, written by relationship_id.
+
+    Each run writes a new folder under ``output`` (by default in the shared folder).
+    """
     found = R.discover_relationships(spark, shop(spark, folder), shop_constraints(spark, folder))
-    location = output or path_join(result_dir(spark, "relationships", folder), "table")
-    found.repartition(1, "relationship_id").sortWithinPartitions("relationship_id").write.mode("overwrite").parquet(
-        location
-    )
+    location = fresh_dir(output or result_dir(spark, "relationships", folder))
+    found.repartition(1, "relationship_id").sortWithinPartitions("relationship_id").write.parquet(location)
     return spark.read.schema(found.schema).parquet(location)
 
 
