@@ -402,6 +402,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     src = tempfile.mkdtemp(prefix="run-")
     job = tempfile.mkdtemp(prefix="run-")
     schema = "log_id bigint, logged_at timestamp_ntz, ingested_at timestamp_ntz, message string"
+    # Made-up log lines for the test; the credential text is not real.
     first = [(1, None, None, "password=x"), (1, None, None, "password=x"), (2, None, None, "ok")]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "server_log.parquet"))
     out = J.run_to_sink(J.redact_stream(J.read_stream(spark, src, "server_log")), job)
