@@ -9,7 +9,8 @@ whole-stage code generation on batches and streams alike.
 * timestamps: ``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` when the microseconds are not 0;
   dates ``YYYY-MM-DD``; never shifted by a session zone;
 * decimals: the nearest double;
-* lists, maps and structs: shaped element by element, flag is any element's flag.
+* lists, map values and structs: shaped element by element, flag is any element's flag
+  (map keys are kept: cut keys could collide).
 """
 
 from __future__ import annotations
@@ -74,18 +75,11 @@ def shape_value(c: Column, dt: T.DataType, limit: int) -> tuple[Column, Column]:
         flag = F.coalesce(F.exists(c, lambda x: shape_value(x, dt.elementType, limit)[1]), false)
         return shaped, flag
     if isinstance(dt, T.MapType):
-        if not needs_shaping(dt.valueType) and not needs_shaping(dt.keyType):
+        # Keys stay as they are (cut keys could collide); values are shaped.
+        if not needs_shaping(dt.valueType):
             return c, false
         shaped = F.transform_values(c, lambda k, v: shape_value(v, dt.valueType, limit)[0])
-        if needs_shaping(dt.keyType):
-            shaped = F.transform_keys(shaped, lambda k, v: shape_value(k, dt.keyType, limit)[0])
-        flag = F.coalesce(
-            F.exists(
-                F.map_entries(c),
-                lambda e: shape_value(e["key"], dt.keyType, limit)[1] | shape_value(e["value"], dt.valueType, limit)[1],
-            ),
-            false,
-        )
+        flag = F.coalesce(F.exists(F.map_values(c), lambda v: shape_value(v, dt.valueType, limit)[1]), false)
         return shaped, flag
     if isinstance(dt, T.StructType):
         if not any(needs_shaping(f.dataType) for f in dt.fields):
@@ -110,7 +104,7 @@ def needs_shaping(dt: T.DataType) -> bool:
     if isinstance(dt, T.ArrayType):
         return needs_shaping(dt.elementType)
     if isinstance(dt, T.MapType):
-        return needs_shaping(dt.keyType) or needs_shaping(dt.valueType)
+        return needs_shaping(dt.valueType)
     if isinstance(dt, T.StructType):
         return any(needs_shaping(f.dataType) for f in dt.fields)
     return False
@@ -129,7 +123,7 @@ def can_be_cut(dt: T.DataType) -> bool:
     if isinstance(dt, T.ArrayType):
         return can_be_cut(dt.elementType)
     if isinstance(dt, T.MapType):
-        return can_be_cut(dt.keyType) or can_be_cut(dt.valueType)
+        return can_be_cut(dt.valueType)
     if isinstance(dt, T.StructType):
         return any(can_be_cut(f.dataType) for f in dt.fields)
     return False

@@ -693,3 +693,11 @@ def test_sample_and_cap_bounds(spark, small):
     for limit in (99, 10001):
         with pytest.raises(ValueError):
             check_text_limit(limit)
+
+
+def test_shape_map_values_keep_keys(spark):
+    df = spark.createDataFrame([({"aaaa1": "xxxxxx", "aaaa2": "y"},), (None,)], "m map<string,string>")
+    v, flag = shape_value(F.col("m"), df.schema["m"].dataType, 3)
+    rows = df.select(v.alias("m"), flag.alias("cut")).collect()
+    assert rows[0].m == {"aaaa1": "xxx... (6 chars total)", "aaaa2": "y"} and rows[0].cut is True
+    assert rows[1].m is None and rows[1].cut is False
