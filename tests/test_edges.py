@@ -701,3 +701,23 @@ def test_shape_map_values_keep_keys(spark):
     rows = df.select(v.alias("m"), flag.alias("cut")).collect()
     assert rows[0].m == {"aaaa1": "xxx... (6 chars total)", "aaaa2": "y"} and rows[0].cut is True
     assert rows[1].m is None and rows[1].cut is False
+
+
+def test_row_counts_list_unreadable_tables(spark, small):
+    from tablescope.operators import inventory as I
+
+    tables = read_tables(spark, small, ["shop_orders"])
+    got = {r.table_name: r.row_count for r in I.row_counts(spark, tables, ["gone"]).collect()}
+    assert got["gone"] is None and got["shop_orders"] == tables["shop_orders"].count()
+
+
+def test_capped_query_summary(spark):
+    from tablescope.operators.bounded import summary
+
+    spark.createDataFrame([(i,) for i in range(25)], "k int").createOrReplaceTempView("cap_t")
+    under = summary(spark, "SELECT * FROM cap_t", 100).first()
+    assert (under.rows_returned, under.at_cap, under.rows_available, under.limited) == (25, False, None, False)
+    at = summary(spark, "SELECT * FROM cap_t", 10).first()
+    assert (at.rows_returned, at.at_cap, at.rows_available, at.limited) == (10, True, 25, True)
+    exact = summary(spark, "SELECT * FROM cap_t", 25).first()
+    assert (exact.rows_returned, exact.at_cap, exact.rows_available, exact.limited) == (25, True, 25, False)
