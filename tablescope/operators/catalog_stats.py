@@ -1,9 +1,9 @@
 """Profiles from stored column statistics instead of a scan of the values.
 
 The table is registered in the session catalog over its files and
-``ANALYZE TABLE … COMPUTE STATISTICS FOR ALL COLUMNS`` collects, in one distributed
-job, the row count and per column the null count, min, max and an estimated
-distinct count (HyperLogLog++). The statistics are then read back per column with
+``ANALYZE TABLE … COMPUTE STATISTICS FOR COLUMNS`` collects, in distributed scans of a
+chunk of columns each, the row count and per column the null count, min, max and an
+estimated distinct count (HyperLogLog++, relative standard error 2 %). The statistics are then read back per column with
 ``DESCRIBE EXTENDED``. Columns Spark keeps no statistics for (lists, structs, maps)
 are profiled by a scan instead and report the exact distinct count.
 """
@@ -15,6 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.functions.types import category
 from tablescope.operators.profile import profile
@@ -61,10 +62,41 @@ def _number(text: str | None) -> float | None:
         return None
 
 
+# Relative standard error of the distinct-count sketches ANALYZE keeps (Spark's default is
+# 0.05); 0.02 keeps estimates within 10 % by five standard errors.
+NDV_MAX_ERROR = 0.02
+# Columns per ANALYZE: each column's sketch is a few hundred longs in the aggregation buffer.
+ANALYZE_CHUNK_COLUMNS = 20
+
+
+def _has_column_stats(dt: T.DataType) -> bool:
+    return isinstance(
+        dt, (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    )
+
+
+def analyze_columns(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Collect row count and column statistics, a chunk of columns per (narrow) scan."""
+    names = [f.name for f in df.schema.fields if _has_column_stats(f.dataType)]
+    previous = spark.conf.get("spark.sql.statistics.ndv.maxError", None)
+    spark.conf.set("spark.sql.statistics.ndv.maxError", str(NDV_MAX_ERROR))
+    try:
+        if not names:
+            spark.sql(f"ANALYZE TABLE `{table}` COMPUTE STATISTICS")
+        for i in range(0, len(names), ANALYZE_CHUNK_COLUMNS):
+            cols = ", ".join(f"`{n}`" for n in names[i : i + ANALYZE_CHUNK_COLUMNS])
+            spark.sql(f"ANALYZE TABLE `{table}` COMPUTE STATISTICS FOR COLUMNS {cols}")
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.statistics.ndv.maxError")
+        else:
+            spark.conf.set("spark.sql.statistics.ndv.maxError", previous)
+
+
 def stats_profile(spark: SparkSession, df: DataFrame, name: str, catalog_table: str | None = None) -> DataFrame:
     """column_name, total_rows, null_count, distinct_count, min_value, max_value, stats_source."""
     table = catalog_table or _table_for(spark, df, name)
-    spark.sql(f"ANALYZE TABLE `{table}` COMPUTE STATISTICS FOR ALL COLUMNS")
+    analyze_columns(spark, table, df)
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where(F.col("col_name") == "Statistics").collect()
     m = _ROWS.search(detail[0]["data_type"]) if detail else None
     total = int(m.group(1)) if m else None
