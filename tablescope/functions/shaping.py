@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text limit bounds and default (code points), and bytes shown of a binary value.
 TEXT_LIMIT_MIN = 100
 TEXT_LIMIT_MAX = 10000
 TEXT_LIMIT_DEFAULT = 1000

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.sqltext import classify_statement, remove_comments_outside_quotes, trim_space
 
+# Row cap bounds and default.
 CAP_MIN = 1
 CAP_MAX = 10000
 CAP_DEFAULT = 1000

@@ -20,9 +20,12 @@ from tablescope.functions.types import CATALOG_KEY_TYPES, type_text
 from tablescope.operators.keys import FK, PK, UNIQUE
 from tablescope.operators.numbering import with_positions
 
+# System schemas left out of schema summaries (exact names).
 SYSTEM_SCHEMAS = ("sys", "INFORMATION_SCHEMA", "guest")
+# Table type texts of a catalog export.
 BASE_TABLE = "BASE TABLE"
 VIEW = "VIEW"
+# Page size bounds, sort keys and object types a listing accepts.
 LIST_LIMIT_MIN = 1
 LIST_LIMIT_MAX = 1000
 SORT_KEYS = ("name", "row_count", "last_modified")

@@ -25,6 +25,7 @@ from tablescope.functions.shaping import cut_flag
 from tablescope.operators.numbering import with_positions
 from tablescope.operators.profile import ColumnNotFoundError
 
+# Sample size bounds and default.
 SAMPLE_MIN = 1
 SAMPLE_MAX = 1000
 SAMPLE_DEFAULT = 5

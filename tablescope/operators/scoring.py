@@ -34,6 +34,7 @@ TYPE_GROUPS = (
     ("guid", ("uniqueidentifier",)),
     ("date", ("datetime", "datetime2", "date", "time")),
 )
+# Weights of the name, type and structure scores in the confidence.
 NAME_WEIGHT, TYPE_WEIGHT, STRUCTURE_WEIGHT = 0.40, 0.15, 0.45
 
 KEYS = ["catalog_name", "schema_name"]
