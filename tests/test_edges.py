@@ -721,3 +721,17 @@ def test_capped_query_summary(spark):
     assert (at.rows_returned, at.at_cap, at.rows_available, at.limited) == (10, True, 25, True)
     exact = summary(spark, "SELECT * FROM cap_t", 25).first()
     assert (exact.rows_returned, exact.at_cap, exact.rows_available, exact.limited) == (25, True, 25, False)
+
+
+def test_pigeonhole_prune_gives_the_exact_answer(spark, medium):
+    from tablescope.sources.tables import SHOP_TABLES
+
+    tables = read_tables(spark, medium, SHOP_TABLES)
+    cons = read_tables(spark, medium, ["key_constraints"])["key_constraints"]
+    pruned = {(r.table_name, r.column_name) for r in K.structural_key_candidates(spark, tables, cons, prune=True).collect()}
+    exact = {(r.table_name, r.column_name) for r in K.structural_key_candidates(spark, tables, cons, prune=False).collect()}
+    assert pruned == exact
+    # Made-up table: a unique integer column next to one whose range forces a repeat.
+    df = spark.createDataFrame([(i, i % 3) for i in range(10)], "u bigint, r int")
+    got = {r.column_name for r in K.structural_key_candidates(spark, {"t": df}, cons.limit(0)).collect()}
+    assert got == {"u"}
