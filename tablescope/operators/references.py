@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -430,13 +430,18 @@ def fk_candidates(
             F.col("is_nullable").alias("target_is_nullable"),
             F.col("ordinal_position").alias("_within"),
         )
-    # The candidate list is schema-sized (at most the target tables' columns).
-    order = Window.orderBy(F.col("target_table"), F.col("_within"))
-    ranked = cands.withColumn("candidate_order", F.row_number().over(order).cast("int")).withColumn(
-        "total_found", F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint")
+    # The candidate list is bounded by the target tables' column count (schema metadata),
+    # so it is numbered on the driver instead of in a window without a partition.
+    rows = sorted(cands.collect(), key=lambda r: (r["target_table"], r["_within"]))
+    total = len(rows)
+    kept = rows[:limit] if limit and limit > 0 else rows
+    ranked = spark.createDataFrame(
+        [(*[r[c] for c in cands.columns], i + 1, total) for i, r in enumerate(kept)],
+        T.StructType(
+            cands.schema.fields
+            + [T.StructField("candidate_order", T.IntegerType()), T.StructField("total_found", T.LongType())]
+        ),
     )
-    if limit and limit > 0:
-        ranked = ranked.where(F.col("candidate_order") <= limit)
     scope = f"schema: {target_schema}, pk_candidates_only: {'true' if pk_candidates_only else 'false'}"
     out = ranked.select(
         F.lit(source_schema).alias("source_schema"),
