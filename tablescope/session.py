@@ -33,25 +33,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, stream progress and written result tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local session may run
-    without it; then a fresh folder is made and registered so later calls agree.
+    The cluster names it in ``spark.checkpoint.dir``, and that very folder is returned:
+    the subfolder that Spark makes in it for each session would hide earlier progress
+    from a restarted job. Only a local session may run without the setting; then a fresh
+    folder is made and registered so later calls agree.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    conf_value = sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_value:
-        sc.setCheckpointDir(conf_value)
-        return (sc.getCheckpointDir() or conf_value).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
             "(it holds checkpoints, stream progress and written result tables)"
         )
-    folder = tempfile.mkdtemp(prefix="tablescope-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablescope-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def path_join(base: str, *parts: str) -> str:
