@@ -35,7 +35,7 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running_start(df: DataFrame, keys: list[str], size: Column, order: list[str], name: str, buckets: int = 64) -> DataFrame:
+def running_start(df: DataFrame, keys: list[str], size: Column, order: list[str], name: str, buckets: int = 256) -> DataFrame:
     """Add ``name``: the sum of ``size`` over the rows that come earlier within the same keys.
 
     The rows of a key are dealt over ``buckets`` hash buckets and laid end to end, bucket
@@ -52,6 +52,7 @@ def running_start(df: DataFrame, keys: list[str], size: Column, order: list[str]
         F.col("_bucket").alias("_b"),
         F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_first"),
     )
+    starts = written(starts, "starts")
     match = F.col("_bucket") == F.col("_b")
     for k in keys:
         match &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))

@@ -1,0 +1,35 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablescope.llm.common import written
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node that each linked node can reach: (node, component), from links (a, b).
+
+    Large-star and small-star steps alternate: every node hands its neighbours over to the
+    smallest one among them, until all nodes of a component hang on its smallest. The number
+    of links never grows, and steps number about the logarithm of the longest path. Nodes
+    without a link to another node are absent.
+    """
+    ordered = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    links = written(links.where("a <> b").select(*ordered("a", "b")).distinct(), "links")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = written(large, "large-star")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
+        links = written(small.select("l.*").where("a <> b").distinct(), "small-star")
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if seen == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        state = seen
