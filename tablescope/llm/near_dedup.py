@@ -2,9 +2,8 @@
 
 Texts with equal shingle sets are first folded into one. The rest are grown into trees: a
 node holds texts that agree on the minwise shingles chosen along its path. A node that is
-still large branches again, on one or two further minwise values picked by the node itself;
-two branches keep a similar pair together more often than one would. A small node is
-compared exhaustively on the full sets. Each tree starts from its own minwise value, so the
+still large branches again, on one or two further minwise values picked by the node itself.
+A small node is compared exhaustively on the full sets. Each tree starts from its own minwise value, so the
 chance that a similar pair is parted in all trees falls geometrically with their number:
 at a similarity of 0.85 and eight trees it is below one in a million.
 """
@@ -26,7 +25,7 @@ from tablescope.llm.tokens import small_groups
 
 TREES = 8
 SKETCH = 64  # minwise values kept as one byte each, for branching and for a first look at pairs
-MOST_TEXTS = 1000  # of a small node
+MOST_TEXTS = 2000  # of a small node
 MOST_SHINGLES = 2_000_000  # of a small node
 PERCENT = 85
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, TREES + SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,9 +140,15 @@ def _grow(texts: DataFrame, depth: int) -> DataFrame:
 
 
 def _branch(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Divide nodes by two of their texts' minwise values, chosen anew by each node."""
-    choice = F.explode(F.array(F.lit(0), F.lit(1))).alias("branch")
-    rows = members.join(texts.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "n_shingles", "sketch", choice)
+    """Divide nodes by their texts' minwise values, each node choosing anew which values.
+
+    A node branches on one value, and on a second one with the probability that makes
+    1 / 0.85 branches on average: a pair at the threshold then stays together in one branch on
+    average, while the rows of a tree don't multiply from level to level.
+    """
+    second = F.pmod(F.xxhash64("node"), F.lit(PERCENT)) < 100 - PERCENT
+    choice = F.explode(F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("branch")
+    rows = members.select("node", "doc_id", "n_shingles", choice).join(texts.select("doc_id", "sketch"), "doc_id")
     place = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
     value = F.substring("sketch", place + 1, F.lit(1))
     return rows.select(F.xxhash64("node", "branch", value).alias("node"), "doc_id", "n_shingles")

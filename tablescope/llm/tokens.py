@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+# A full stop or comma right after a letter or digit, which always begins a token of its own.
+MARK = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -20,7 +23,7 @@ def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str, remember: int = 300_000) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(path: str, remember: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, each text's as unsigned little-endian 32-bit integers.
 
     It serves tokenizers that drop white space, whose tokens therefore never reach beyond a
@@ -32,7 +35,7 @@ def word_encoder(path: str, remember: int = 300_000) -> Callable[[list[str]], li
     known: dict[str, bytes] = {"": b""}
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        split = [MARK.sub(r" \1", t).replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(known) > remember:
             known.clear()
             known[""] = b""
