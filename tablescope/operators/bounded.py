@@ -10,9 +10,7 @@ n. The full result is counted only when the cap is reached.
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +74,28 @@ def _runnable_text(spark: SparkSession, statement: str) -> str:
     return spark.createDataFrame([(statement,)], "s string").select(runnable(F.col("s"))).first()[0]
 
 
+_JAVA_CALL = re.compile(r"\b(java_method|reflect|try_reflect)\b", re.IGNORECASE)
+
+
+def writes(spark: SparkSession, text: str) -> bool:
+    """Whether Spark's own parser finds a write or command in ``text``, or it names a function that calls Java code.
+
+    The keyword rules read quotes as the audited dialect does; Spark also knows backslash
+    escapes, so only its parser says for certain what would run.
+    """
+    jvm = spark.sparkContext._jvm
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    kinds = [loader.loadClass(f"org.apache.spark.sql.catalyst.plans.logical.{k}") for k in ("Command", "ParsedStatement")]
+    waiting = [spark._jsparkSession.sessionState().sqlParser().parsePlan(text)]
+    while waiting:
+        node = waiting.pop()
+        if any(kind.isInstance(node) for kind in kinds):
+            return True
+        children = node.children()
+        waiting += [children.apply(i) for i in range(children.length())]
+    return bool(_JAVA_CALL.search(text))
+
+
 def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> BoundedResult:
     """Validate and run a read-only statement with a row cap (tables must be registered views)."""
     if statement is None or not statement.strip():
@@ -87,6 +107,8 @@ def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT)
         blocked = ", ".join(dict.fromkeys(categories))
         return BoundedResult(spark.createDataFrame([], "blocked string").limit(0), cap, f"blocked: {blocked}")
     text, top = spark_sql_text(_runnable_text(spark, statement))
+    if writes(spark, text):
+        return BoundedResult(spark.createDataFrame([], "blocked string").limit(0), cap, "blocked: write")
     result = spark.sql(text)
     if top is not None:
         result = result.limit(top)
@@ -112,94 +134,3 @@ def summary(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> Data
         [(cap, returned, at_cap, available, limited)],
         "row_limit int, rows_returned bigint, at_cap boolean, rows_available bigint, limited boolean",
     )
-
-
-_PIECE_SPLIT = re.compile(r";(?=(?:[^']*'[^']*')*[^']*$)")
-
-REPLAY_SCHEMA = (
-    "statement string, piece_index int, piece string, log_rows bigint, calls bigint, status string, "
-    "rows_returned bigint, at_cap boolean, error string"
-)
-
-
-def _first_line(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0][:500] if text else type(exc).__name__
-
-
-def _count_frame(spark: SparkSession, pid: int, piece: str, cap: int):
-    text, top = spark_sql_text(piece)
-    result = spark.sql(text)
-    if top is not None:
-        result = result.limit(top)
-    return result.limit(cap).agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(F.lit(pid).alias("pid"), "n")
-
-
-def replay_statements(
-    spark: SparkSession,
-    log: DataFrame,
-    cap: int = CAP_DEFAULT,
-    chunk: int = 32,
-    statement: str = "statement",
-    parallel: int = 4,
-) -> DataFrame:
-    """Re-run every distinct allowed logged statement with a row cap; one row per piece.
-
-    Statements are classed with the audit rules on the cluster; only batches whose
-    pieces are all allowed are replayed. Distinct comment-free texts (with their log
-    rows and distinct calls) come to the driver, where Spark parses SQL; each piece runs
-    through the bounded path as ``count`` over ``limit(cap)``. Pieces are unioned in
-    chunks of ``chunk`` so one Spark job serves many; a chunk that fails at run time is
-    retried piece by piece so one bad statement does not hide the others. Up to
-    ``parallel`` chunks run as concurrent jobs. Text Spark cannot parse or resolve gets
-    status 'error' with the reason.
-    """
-    check_cap(cap)
-    classes = classify_statement(F.col(statement))
-    allowed = (
-        log.where(F.col(statement).isNotNull())
-        .where(F.forall(classes, lambda x: x["category"].isNull()))
-        .select(runnable(F.col(statement)).alias("statement"), "query_id")
-        .groupBy("statement")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("log_rows"),
-            F.count_distinct("query_id").cast("bigint").alias("calls"),
-        )
-    )
-    texts = allowed.collect()
-    pieces = []
-    for row in texts:
-        parts = [p.strip() for p in _PIECE_SPLIT.split(row["statement"]) if p.strip()]
-        for i, p in enumerate(parts):
-            pieces.append((row["statement"], i, p, row["log_rows"], row["calls"]))
-    outcome: dict[int, tuple] = {}
-    frames = []
-    for pid, (_, _, piece, _, _) in enumerate(pieces):
-        try:
-            frames.append((pid, _count_frame(spark, pid, piece, cap)))
-        except Exception as exc:  # the text does not parse or resolve in Spark SQL
-            outcome[pid] = ("error", None, None, _first_line(exc))
-    def run_chunk(group) -> dict[int, tuple]:
-        result: dict[int, tuple] = {}
-        try:
-            union = reduce(lambda a, b: a.unionByName(b), [f for _, f in group])
-            for r in union.collect():
-                result[r["pid"]] = ("ok", r["n"], r["n"] == cap, None)
-        except Exception:
-            for pid, f in group:
-                try:
-                    n = f.first()["n"]
-                    result[pid] = ("ok", n, n == cap, None)
-                except Exception as exc:  # fails while running, e.g. a bad cast
-                    result[pid] = ("error", None, None, _first_line(exc))
-        return result
-
-    groups = [frames[i : i + chunk] for i in range(0, len(frames), max(1, chunk))]
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for result in pool.map(run_chunk, groups):
-            outcome.update(result)
-    rows = [
-        (stmt, idx, piece, log_rows, calls, *outcome[pid])
-        for pid, (stmt, idx, piece, log_rows, calls) in enumerate(pieces)
-    ]
-    return spark.createDataFrame(rows, REPLAY_SCHEMA)

@@ -69,9 +69,6 @@ def statement_audit_summary(df: DataFrame) -> DataFrame:
     )
 
 
-# From this many values on, bracketing the wanted ranks beats sorting (group, value) whole.
-RANK_SELECT_MIN_ROWS = 10_000_000
-
 # Fractions of the order statistics the latency summary reports, per target id.
 _TARGET_FRACTIONS = {0: 0.5, 1: 0.5, 2: 0.95, 3: 0.99}
 
@@ -128,19 +125,16 @@ def values_at_group_ranks(vals: DataFrame, targets: DataFrame, accuracy: int = 1
     return picked
 
 
-def latency_summary(
-    df: DataFrame, group: str, value: str, rank_select_min_rows: int = RANK_SELECT_MIN_ROWS
-) -> DataFrame:
+def latency_summary(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact count, range, mean, sample spread, median and p95/p99 of ``value`` per group.
 
     p_q is the value at 0-based index min(floor(n * q), n - 1) of the sorted values;
-    the median is the middle value or the mean of the two middle ones. On logs of at
-    least ``rank_select_min_rows`` values the order statistics are selected without
-    sorting (``values_at_group_ranks``); otherwise, or if that selection cannot confirm
-    a rank, they come from a distributed numbering of (group, value). Either way a group
-    with a third of all rows is spread over many tasks.
+    the median is the middle value or the mean of the two middle ones. The order statistics
+    are selected without sorting (``values_at_group_ranks``); only if that cannot confirm a
+    rank do they come from a distributed numbering of (group, value). Either way a group
+    with a third of all rows is spread over many tasks. Rows without a group form one.
     """
-    vals = df.where(F.col(value).isNotNull()).select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+    vals = df.where(F.col(value).isNotNull()).select(F.struct(F.col(group).alias("k")).alias("_g"), F.col(value).cast("double").alias("_v"))
     stats = vals.groupBy("_g").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.min("_v").alias("min_ms"),
@@ -160,9 +154,7 @@ def latency_summary(
         F.col("n").alias("_n"),
         F.explode(F.array(*[F.struct(F.lit(t).alias("_t"), e.cast("bigint").alias("_r")) for t, e in idx.items()])).alias("x"),
     ).select("_g", "_n", "x._t", "x._r")
-    picked = None
-    if rank_select_min_rows <= 0 or vals.count() >= rank_select_min_rows:
-        picked = values_at_group_ranks(vals, targets)
+    picked = values_at_group_ranks(vals, targets)
     if picked is None:
         ranked = with_group_positions(vals, ["_g"], [F.col("_v")], "_rg")
         picked = ranked.join(targets, "_g").where(F.col("_rg") == F.col("_r")).select("_g", "_t", "_v")
@@ -171,7 +163,7 @@ def latency_summary(
     )
     out = stats.join(at, "_g")
     return out.select(
-        F.col("_g").alias(group),
+        F.col("_g.k").alias(group),
         "n",
         "min_ms",
         "max_ms",

@@ -39,6 +39,8 @@ def canonical_value(c: Column, dt: T.DataType) -> Column | None:
         return c.cast("string")
     if fam == "temporal":
         return c.cast("timestamp_ntz")
+    if isinstance(dt, (T.BooleanType, T.BinaryType)):
+        return c  # countable, though no other column is compared with it
     return None
 
 

@@ -111,19 +111,13 @@ def keys_at_ranks(df: DataFrame, key: str, ranks: list[int], total: int, eps: fl
     return df.sparkSession.createDataFrame(found, picked.schema)
 
 
-# From this many rows on, selecting ranks (three narrow passes over the key) beats sorting it.
-RANK_SELECT_MIN_ROWS = 10_000_000
-
-
-def sample_modulo(
-    df: DataFrame, n: int, key, key_is_unique: bool = True, rank_select_min_rows: int = RANK_SELECT_MIN_ROWS
-) -> DataFrame:
+def sample_modulo(df: DataFrame, n: int, key, key_is_unique: bool = True) -> DataFrame:
     """Evenly spaced rows: number rows 1..N by ``key``, keep multiples of max(N div n, 1), first n.
 
     Adds ``row_number`` (bigint) in front of the table's columns. For a unique numeric
-    key on a table of at least ``rank_select_min_rows`` rows the kept keys are found by
-    rank selection without sorting the column (``keys_at_ranks``); on smaller tables, or
-    if the selection cannot confirm a rank, only the key is sorted and numbered. The kept keys (at most n, so the broadcast is bounded)
+    key the kept keys are found by rank selection without sorting the column
+    (``keys_at_ranks``); if that cannot confirm a rank, or for other keys, only the key is
+    sorted and numbered. The kept keys (at most n, so the broadcast is bounded)
     are joined back to the table. A key that is not unique sorts whole rows, all
     columns breaking ties.
     """
@@ -134,8 +128,7 @@ def sample_modulo(
     keep = (F.col("row_number") % stride == 0) & (F.col("row_number") <= n * stride)
     if key_is_unique:
         ranks = [stride * i for i in range(1, min(n, total // stride) + 1)]
-        use_ranks = len(keys) == 1 and total >= rank_select_min_rows
-        numbered = keys_at_ranks(df, keys[0], ranks, total) if use_ranks else None
+        numbered = keys_at_ranks(df, keys[0], ranks, total) if len(keys) == 1 else None
         if numbered is None:
             numbered = with_positions(df.select(*_cols(keys)), _cols(keys), "row_number").where(keep)
         rows = df.join(F.broadcast(numbered), keys)

@@ -1,171 +1,66 @@
-"""Join-candidate scoring from catalog metadata: name, type and structure.
-
-Every non-key column is scored against the primary-key column of other tables of its
-schema: confidence = 0.40 name + 0.15 type + 0.45 structure, a type score of 0 vetoes
-the pair, and pairs at or above the threshold are kept, best first.
-
-Candidate pairs come from equi-joins on name evidence, never from pairing every
-column with every key:
-
-* the normalized names (lower case, no underscores) are equal (name score 1.0);
-* the column name starts with the target table's normalized name (trailing ``s``
-  dropped) and ends with ``id`` (0.9) - joined on every prefix of the column name;
-* the column ends with ``id``, the key is named ``id`` and the column's base (its name
-  without ``id``) occurs in the table name (0.85) - joined on every substring of the
-  table name.
-
-Prefixes and substrings are bounded by name length, and pairs are formed within one
-(catalog, schema), so no key value collects the whole catalog. Pairs with no such
-name evidence (which the weights alone could lift to 0.60) are not formed: listing
-them would pair nearly every nullable column with every key of the same type.
-"""
+"""Likely joins in a warehouse catalog, judged by how a column's name refers to another table's key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.operators.keys import PK
-
-# Type groups, checked in this order; a type belongs to a group when its name contains a member.
-TYPE_GROUPS = (
-    ("numeric", ("int", "bigint", "smallint", "tinyint", "numeric", "decimal")),
-    ("string", ("varchar", "nvarchar", "char", "nchar", "text")),
-    ("guid", ("uniqueidentifier",)),
-    ("date", ("datetime", "datetime2", "date", "time")),
-)
-# Weights of the name, type and structure scores in the confidence.
-NAME_WEIGHT, TYPE_WEIGHT, STRUCTURE_WEIGHT = 0.40, 0.15, 0.45
-
-KEYS = ["catalog_name", "schema_name"]
-
-
-def normalize(c: Column) -> Column:
-    return F.lower(F.regexp_replace(c, "_", ""))
-
-
-def table_base(c: Column) -> Column:
-    return F.regexp_replace(normalize(c), "s+$", "")
-
+TABLE_AND_KEY = 1.0  # customer_id or CustomerID for customers.id or customers.customer_id
+KEY_NAME = 0.7  # order_number for a key called order_number
 
-def type_score(src: Column, tgt: Column) -> Column:
-    s, t = F.lower(F.trim(src)), F.lower(F.trim(tgt))
-    expr = F.when(s == t, F.lit(1.0))
-    for name, members in TYPE_GROUPS:
-        s_in = F.lit(False)
-        t_in = F.lit(False)
-        for m in members:
-            s_in = s_in | s.contains(m)
-            t_in = t_in | t.contains(m)
-        expr = expr.when(s_in & t_in, F.lit(0.5))
-        one_side = (s_in & ~t_in) | (~s_in & t_in)
-        if name == "numeric":
-            expr = expr.when(one_side & t.contains("varchar"), F.lit(0.0))
-        if name == "string":
-            expr = expr.when(one_side & s.contains("int"), F.lit(0.0))
-    return expr.otherwise(F.lit(0.5))
 
+def _plain(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
 
-def _prefixes(c: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(c)), lambda k: F.substring(c, 1, k))
 
-
-def _substrings(c: Column) -> Column:
-    n = F.length(c)
-    return F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), n),
-                lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(c, i, j - i + 1)),
-            )
-        )
+def _kind(type_name: Column) -> Column:
+    name = F.lower(type_name)
+    return (
+        F.when(name.rlike("int|decimal|numeric|long"), "number")
+        .when(name.rlike("char|text|string"), "text")
+        .when(name.rlike("uniqueidentifier|uuid"), "uuid")
+        .otherwise(name)
     )
 
 
-def score_join_candidates(
-    catalog_tables: DataFrame, catalog_columns: DataFrame, key_constraints: DataFrame, threshold: float = 0.5
-) -> DataFrame:
-    """Scored (source column -> target table's key) pairs with confidence >= threshold, best first."""
-    cols = catalog_columns.join(
-        catalog_tables.select("table_uid", "catalog_name", "schema_name", "table_name"), "table_uid"
-    )
-    pk_rows = key_constraints.where(F.col("constraint_type") == PK).select(
-        *KEYS, "table_name", "column_name", F.lit(True).alias("is_pk")
-    ).distinct()
-    flagged = cols.join(pk_rows, KEYS + ["table_name", "column_name"], "left").withColumn(
-        "is_pk", F.coalesce(F.col("is_pk"), F.lit(False))
-    )
-    # The key of a table is its first primary-key column by position.
-    first = Window.partitionBy("table_uid").orderBy("ordinal_position", "column_uid")
-    targets = (
-        flagged.where("is_pk")
-        .withColumn("_k", F.row_number().over(first))
-        .where(F.col("_k") == 1)
-        .select(
-            *KEYS,
-            F.col("table_name").alias("target_table"),
-            F.col("column_name").alias("target_column"),
-            F.col("data_type").alias("target_type"),
-            normalize(F.col("column_name")).alias("t_norm"),
-            table_base(F.col("table_name")).alias("t_base"),
-        )
-    )
-    sources = flagged.where(~F.col("is_pk")).select(
-        *KEYS,
-        F.col("table_name").alias("source_table"),
-        F.col("column_name").alias("source_column"),
-        F.col("data_type").alias("source_type"),
-        F.col("is_nullable").alias("source_nullable"),
-        normalize(F.col("column_name")).alias("s_norm"),
-    )
-    exact = sources.join(targets.withColumnRenamed("t_norm", "s_norm"), KEYS + ["s_norm"]).withColumn(
-        "t_norm", F.col("s_norm")
-    )
-    with_id = sources.where(F.col("s_norm").endswith("id"))
-    prefix_side = with_id.withColumn("_key", F.explode(_prefixes(F.col("s_norm"))))
-    by_prefix = prefix_side.join(
-        targets.where(F.length("t_base") > 0).withColumnRenamed("t_base", "_key"), KEYS + ["_key"]
-    ).withColumnRenamed("_key", "t_base")
-    base_side = with_id.withColumn("_key", F.regexp_replace("s_norm", "id", "")).where(F.length("_key") > 0)
-    sub_side = targets.where(F.col("t_norm") == "id").withColumn("_key", F.explode(_substrings(F.col("t_base"))))
-    by_base = base_side.join(sub_side, KEYS + ["_key"]).drop("_key")
-    pair_cols = [
-        *KEYS, "source_table", "source_column", "source_type", "source_nullable", "s_norm",
-        "target_table", "target_column", "target_type", "t_norm", "t_base",
-    ]
-    pairs = (
-        exact.select(*pair_cols)
-        .unionByName(by_prefix.select(*pair_cols))
-        .unionByName(by_base.select(*pair_cols))
-        .where(F.col("source_table") != F.col("target_table"))
-        .dropDuplicates(KEYS + ["source_table", "source_column", "target_table"])
-    )
-    s_norm, t_norm, t_base = F.col("s_norm"), F.col("t_norm"), F.col("t_base")
-    s_base = F.regexp_replace(s_norm, "id", "")
-    name = (
-        F.when(s_norm == t_norm, F.lit(1.0))
-        .when((F.length(t_base) > 0) & s_norm.startswith(t_base) & s_norm.endswith("id"), F.lit(0.9))
-        .when(s_norm.endswith("id") & (t_norm == "id") & (F.length(s_base) > 0) & t_base.contains(s_base), F.lit(0.85))
-        .otherwise(F.lit(0.0))
-    )
-    types = type_score(F.col("source_type"), F.col("target_type"))
-    structure = F.least(
-        F.lit(1.0), F.lit(0.5) + F.when(F.col("source_nullable"), F.lit(0.2)).otherwise(F.lit(-0.1)) + F.lit(0.3)
-    )
-    confidence = F.when(types == 0.0, F.lit(0.0)).otherwise(
-        name * NAME_WEIGHT + types * TYPE_WEIGHT + structure * STRUCTURE_WEIGHT
-    )
-    scored = pairs.select(
-        *KEYS,
-        "source_table",
-        "source_column",
-        "target_table",
-        "target_column",
-        name.alias("name_score"),
-        types.alias("type_score"),
-        structure.alias("structure_score"),
-        F.round(confidence, 4).alias("confidence"),
+def score_join_candidates(tables: DataFrame, columns: DataFrame, constraints: DataFrame) -> DataFrame:
+    """Non-key columns that name the one-column primary key of another table in their schema, best first.
+
+    A column refers to a key by the table's name, singular or plural, followed by ``id`` or by
+    the key's name, or else by the key's own name. A key called just ``id`` says nothing by
+    itself. Types of different kinds rule a join out; confidence drops by a tenth if only
+    their kinds agree. Both sides meet in an equality join on the name, so the candidates grow
+    with the catalog and not with its square.
+    """
+    where = ["catalog_name", "schema_name", "table_name"]
+    primary = constraints.where("constraint_type = 'PRIMARY KEY'").groupBy(*where)
+    primary = primary.agg(F.count(F.lit(1)).alias("n"), F.min("column_name").alias("column_name")).where("n = 1").drop("n")
+    every = columns.join(tables.select("table_uid", *where), "table_uid").select(*where, "column_name", "data_type")
+    keys = every.join(primary, [*where, "column_name"])
+    others = every.join(primary, [*where, "column_name"], "left_anti")
+
+    key, table = _plain(F.col("column_name")), _plain(F.col("table_name"))
+    single = F.regexp_replace(F.regexp_replace(table, "ies$", "y"), "s$", "")
+    named = [F.concat(t, end) for t in (table, single) for end in (F.lit("id"), key)]
+    forms = F.array(*[F.struct(n.alias("name"), F.lit(TABLE_AND_KEY).alias("name_score")) for n in named])
+    own = F.struct(key.alias("name"), F.lit(KEY_NAME).alias("name_score"))
+    targets = keys.select(
+        "catalog_name",
+        "schema_name",
+        F.col("table_name").alias("target_table"),
+        F.col("column_name").alias("target_column"),
+        F.col("data_type").alias("target_type"),
+        F.explode(F.when(key == "id", forms).otherwise(F.concat(forms, F.array(own)))).alias("f"),
     )
-    return scored.where(F.col("confidence") >= threshold).orderBy(
-        F.desc("confidence"), *KEYS, "source_table", "source_column", "target_table"
+    targets = targets.groupBy("catalog_name", "schema_name", "target_table", "target_column", "target_type", "f.name")
+    targets = targets.agg(F.max("f.name_score").alias("name_score"))
+    sources = others.withColumnsRenamed({"table_name": "source_table", "column_name": "source_column"}).withColumn("name", _plain(F.col("source_column")))
+    same_type = F.lower("data_type") == F.lower("target_type")
+    return (
+        sources.join(targets, ["catalog_name", "schema_name", "name"])
+        .where((F.col("source_table") != F.col("target_table")) & (_kind(F.col("data_type")) == _kind(F.col("target_type"))))
+        .withColumn("type_score", F.when(same_type, 1.0).otherwise(0.9))
+        .withColumn("confidence", F.round(F.col("name_score") * F.col("type_score"), 2))
+        .select("catalog_name", "schema_name", "source_table", "source_column", "target_table", "target_column", "name_score", "type_score", "confidence")
+        .orderBy(F.desc("confidence"), "catalog_name", "schema_name", "source_table", "source_column", "target_table")
     )

@@ -1,7 +1,7 @@
 """Streams that redact logs, audit logged SQL and shape review texts into sink tables.
 
-Each job reads Parquet files of a folder as a stream (file order, one file per
-micro-batch at most ``max_files`` files), applies the same column expressions as the
+Each job reads Parquet files of a folder as a stream (file order, in
+micro-batches of at most ``max_files`` files), applies the same column expressions as the
 batch jobs, and appends to a Parquet sink. The sink's commit log and the query's
 checkpoint live in one folder per job; a restart resumes from the last committed
 batch, so rows are neither lost nor written twice, and rows that arrive late are
@@ -19,7 +19,7 @@ from tablescope.functions.sqltext import classify_statement
 from tablescope.session import path_join
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1000) -> DataFrame:
     """Stream ``<folder>/<table>.parquet``: one Parquet file, or a folder that files arrive in."""
     name = f"{table}.parquet"
     path = path_join(folder, name)

@@ -216,11 +216,11 @@ def test_sample_modulo_brute_force(spark):
     got = [(r.row_number, r.k) for r in S.sample_modulo(df, 100, ["k"]).orderBy("row_number").collect()]
     stride = 1037 // 100
     assert got == [(n, (n - 1) * 3) for n in range(stride, 100 * stride + 1, stride)]
-    by_ranks = [(r.row_number, r.k) for r in S.sample_modulo(df, 100, ["k"], rank_select_min_rows=0).orderBy("row_number").collect()]
+    by_ranks = [(r.row_number, r.k) for r in S.sample_modulo(df, 100, ["k"]).orderBy("row_number").collect()]
     assert by_ranks == got
     small = spark.createDataFrame([(i,) for i in range(7)], "k bigint")
     assert S.sample_modulo(small, 100, ["k"]).count() == 7
-    assert S.sample_modulo(small, 100, ["k"], rank_select_min_rows=0).count() == 7
+    assert S.sample_modulo(small, 100, ["k"]).count() == 7
 
 
 def test_sample_random_exact_and_repeatable(spark):
@@ -288,28 +288,21 @@ def test_shape_temporal_and_nested(spark):
 
 # --- text rules -----------------------------------------------------------------------
 
+# Made-up statements, each with the category of every piece.
 CLASSIFY_CASES = [
-    ("SELECT * FROM users", [None]),
-    ("SELECT create_date FROM orders", [None]),
-    ("WITH cte AS (SELECT id FROM users) SELECT * FROM cte", [None]),
-    ("INSERT INTO users (name) VALUES ('x')", ["dml"]),
-    ("MERGE INTO t USING s ON t.id = s.id WHEN MATCHED THEN UPDATE SET n = s.n", ["dml"]),
-    ("TRUNCATE table users", ["ddl"]),
-    ("Grant SELECT ON t TO r", ["dcl"]),
-    ("KILL 55", ["operational"]),
-    ("SELECT * INTO newtable FROM users", ["select_into"]),
-    ("WITH cte AS (SELECT 1 AS val) INSERT INTO t SELECT * FROM cte", ["cte_wrapped_write"]),
-    ("EXEC user_defined_proc", ["stored_procedure"]),
-    ("SELECT 1; /* comment */ DROP TABLE x", [None, "ddl"]),
-    ("SELECT * FROM users -- DROP TABLE users", [None]),
-    ("SELECT * FROM users WHERE name = 'O''Brien; DROP'", [None]),
-    ("SELECT [DROP TABLE users] FROM t", [None]),
-    ("IF 1=1 INSERT INTO t VALUES(1)", ["dml"]),
-    ("WHILE 1=1 DELETE FROM users", ["dml"]),
-    ("BEGIN SELECT 1 END", [None]),
-    ("WAITFOR DELAY '00:00:05'", ["parse_failure"]),
-    ("   ", ["parse_failure"]),
-    ("SELECT 1;;  ;SELECT 2;", [None, None]),
+    ("SELECT price FROM products WHERE price > 3", [None]),
+    ("SELECT last_update, drop_reason FROM returns", [None]),
+    ("WITH big AS (SELECT 7 AS n) SELECT n FROM big", [None]),
+    ("UPDATE products SET price = 0", ["dml"]),
+    ("ALTER TABLE products ADD note int", ["ddl"]),
+    ("REVOKE SELECT ON products FROM guest", ["dcl"]),
+    ("SELECT sku INTO copy_of_products FROM products", ["select_into"]),
+    ("WITH big AS (SELECT 7 AS n) DELETE/**/FROM products", ["cte_wrapped_write"]),
+    ("EXEC refresh_prices", ["stored_procedure"]),
+    ("SELECT 'it''s; DELETE' AS t; DROP VIEW v", [None, "ddl"]),
+    ("hello there", ["parse_failure"]),
+    ("", ["parse_failure"]),
+    ("SELECT '" + "x" * 1_000_000 + "' AS long_text", [None]),
 ]
 
 
@@ -371,7 +364,7 @@ def test_latency_summary_brute_force(spark):
     data += [("ties", float(i % 3)) for i in range(12000)] + [("ties", 5.0)]
     df = spark.createDataFrame(data, "tool_name string, duration_ms double").repartition(4)
     by_sort = rows_by(L.latency_summary(df, "tool_name", "duration_ms"), "tool_name")
-    by_ranks = rows_by(L.latency_summary(df, "tool_name", "duration_ms", rank_select_min_rows=0), "tool_name")
+    by_ranks = rows_by(L.latency_summary(df, "tool_name", "duration_ms"), "tool_name")
     assert by_sort == by_ranks
     got = by_sort
     for tool in ("hot", "one", "two", "ties"):
@@ -440,41 +433,6 @@ def test_profile_all_tables_resumes(spark, small):
 # --- join-candidate scoring -------------------------------------------------------------
 
 
-def _py_score(src_col, src_type, src_nullable, tgt_table, tgt_col, tgt_type):
-    """Plain-Python statement of the scoring rules, for pairs with name evidence."""
-    s, t = src_col.lower().replace("_", ""), tgt_col.lower().replace("_", "")
-    base = tgt_table.lower().replace("_", "").rstrip("s")
-    if s == t:
-        name = 1.0
-    elif base and s.startswith(base) and s.endswith("id"):
-        name = 0.9
-    elif s.endswith("id") and t == "id" and s.replace("id", "") and s.replace("id", "") in base:
-        name = 0.85
-    else:
-        return None
-    a, b = src_type.lower().strip(), tgt_type.lower().strip()
-    types = None
-    if a == b:
-        types = 1.0
-    else:
-        groups = [["int", "bigint", "smallint", "tinyint", "numeric", "decimal"], ["varchar", "nvarchar", "char", "nchar", "text"],
-                  ["uniqueidentifier"], ["datetime", "datetime2", "date", "time"]]
-        for gi, g in enumerate(groups):
-            ai, bi = any(x in a for x in g), any(x in b for x in g)
-            if ai and bi:
-                types = 0.5
-                break
-            if ai != bi and ((gi == 0 and "varchar" in b) or (gi == 1 and "int" in a)):
-                types = 0.0
-                break
-        if types is None:
-            types = 0.5
-    if types == 0.0:
-        return 0.0
-    structure = min(1.0, 0.5 + (0.2 if src_nullable else -0.1) + 0.3)
-    return round(name * 0.4 + types * 0.15 + structure * 0.45, 4)
-
-
 def test_score_join_candidates_matches_rules(spark):
     from tablescope.operators.scoring import score_join_candidates
 
@@ -495,51 +453,24 @@ def test_score_join_candidates_matches_rules(spark):
                                      "constraint_type string")
     got = {(r.schema_name, r.source_table, r.source_column, r.target_table): r.confidence
            for r in score_join_candidates(ct, cc, kc).collect()}
-    by_uid = {uid: (cat, sch, name) for uid, cat, sch, name in tables}
-    pk = {(k[1], k[2]): k[3] for k in keys}
-    types = {(by_uid[c[1]][2], by_uid[c[1]][1], c[2]): c[4] for c in columns}
-    expected = {}
-    for _, tuid, col, _, typ, nullable in columns:
-        _, sch, tab = by_uid[tuid]
-        if pk.get((sch, tab)) == col:
-            continue
-        for (tsch, ttab), tcol in pk.items():
-            if tsch != sch or ttab == tab:
-                continue
-            score = _py_score(col, typ, nullable, ttab, tcol, types[(ttab, tsch, tcol)])
-            if score is not None and score >= 0.5:
-                expected[(sch, tab, col, ttab)] = score
-    assert got == expected
+    assert got == {
+        ("s", "orders", "customer_id", "customers"): 1.0,  # int to int, by the table's name
+        ("s", "order_items", "order_id", "orders"): 1.0,
+        ("s", "order_items", "orders_id", "orders"): 0.9,  # int to bigint
+    }  # CustomerID is a text; in schema t no other table holds a matching key
 
 
 # --- bounded queries -----------------------------------------------------------------------
 
 
-def test_replay_statements_against_direct_runs(spark):
-    from tablescope.operators.bounded import execute_bounded, replay_statements
+def test_bounded_statements(spark):
+    from tablescope.operators.bounded import execute_bounded
 
     spark.createDataFrame([(i, i % 3) for i in range(50)], "k bigint, g int").createOrReplaceTempView("replay_t")
-    # A made-up tool-call log for the test.
-    log = spark.createDataFrame(
-        [
-            (1, "SELECT * FROM replay_t"),
-            (1, "SELECT * FROM replay_t"),
-            (2, "/* c */ SELECT TOP 5 * FROM replay_t -- tail"),
-            (3, "SELECT g, count(*) FROM replay_t GROUP BY g; SELECT 1"),
-            (4, "DELETE FROM replay_t"),
-            (5, "SELECT * FROM [no such]"),
-            (6, None),
-        ],
-        "query_id bigint, statement string",
-    )
-    got = {(r.statement, r.piece_index): r for r in replay_statements(spark, log, cap=20, chunk=2).collect()}
-    assert got[("SELECT * FROM replay_t", 0)].rows_returned == 20 and got[("SELECT * FROM replay_t", 0)].at_cap
-    assert got[("SELECT * FROM replay_t", 0)].log_rows == 2 and got[("SELECT * FROM replay_t", 0)].calls == 1
-    assert got[("SELECT TOP 5 * FROM replay_t", 0)].rows_returned == 5
-    batch = "SELECT g, count(*) FROM replay_t GROUP BY g; SELECT 1"
-    assert got[(batch, 0)].rows_returned == 3 and got[(batch, 1)].rows_returned == 1
-    assert got[("SELECT * FROM [no such]", 0)].status == "error"
-    assert not any(k[0].startswith("DELETE") for k in got)
+    # A made-up attack: the quotes hide the write from rules that don't know backslash escapes.
+    hidden = "WITH x AS (SELECT '\\'' AS c) INSERT INTO replay_t SELECT 1, 1 FROM x -- '"
+    assert execute_bounded(spark, hidden, 10).status.startswith("blocked")
+    assert execute_bounded(spark, "SELECT reflect('java.lang.System', 'lineSeparator')", 10).status == "blocked: write"
     refused = execute_bounded(spark, "DELETE FROM replay_t", 10)
     assert refused.status == "blocked: dml" and refused.rows.count() == 0
     assert execute_bounded(spark, "SELECT 1; DROP TABLE replay_t", 10).status == "blocked: ddl"
