@@ -35,6 +35,14 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def is_drawn(key: str, share: float) -> Column:
+    """Whether a row belongs to a repeatable sample of the given share, by a hash of ``key``.
+
+    The hash is fine enough for a few thousand rows out of many billions.
+    """
+    return F.pmod(F.xxhash64(key), F.lit(1 << 48)) < int(share * (1 << 48))
+
+
 def running_start(df: DataFrame, keys: list[str], size: Column, order: list[str], name: str, buckets: int = 256) -> DataFrame:
     """Add ``name``: the sum of ``size`` over the rows that come earlier within the same keys.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import read
+from tablescope.llm.common import is_drawn, read
 from tablescope.llm.tokens import small_groups
 
 UNKNOWN = "und"
@@ -87,7 +87,7 @@ def train(labelled: DataFrame, most_rows: int = 20_000, most_words: int = 100_00
     """Learn from (text, lang): about ``most_rows`` rows, drawn by a hash, and their most frequent words."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     share = min(1.0, most_rows / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = labelled.where(is_drawn("text", share))
     words = F.explode(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}]+", " ")), " "))
     counts = drawn.select("lang", words.alias("word")).where("word <> ''").groupBy("lang", "word").count()
     return Model([tuple(r) for r in counts.orderBy(F.desc("count"), "lang", "word").limit(most_words).collect()])

@@ -24,6 +24,7 @@ SHARE = 1.5  # words of the mix for each word of the corpus
 MOST_REPEATS = 2
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 1 << 16
+MOST_SHARDS = 10_000  # larger corpora get larger shards, as the draws of all shards pass through the driver
 
 
 def source_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
@@ -75,12 +76,14 @@ def _slots(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks that each shard takes of each source, from its first slot there and its count."""
     for part in parts:
         for row in part.itertuples(index=False):
-            slot = np.arange(row.first_slot, row.first_slot + row.drawn)
-            turn, index = slot // row.blocks, slot % row.blocks
-            block = np.empty_like(index)
-            for t in np.unique(turn):
-                block[turn == t] = permuted(index[turn == t], row.blocks, int(row.source_id) * 64 + int(t))
-            yield pd.DataFrame({"shard": row.shard, "source_id": row.source_id, "turn": turn, "block": block})
+            end = row.first_slot + row.drawn
+            for start in range(row.first_slot, end, SHARD_BLOCKS):
+                slot = np.arange(start, min(start + SHARD_BLOCKS, end))
+                turn, index = slot // row.blocks, slot % row.blocks
+                block = np.empty_like(index)
+                for t in np.unique(turn):
+                    block[turn == t] = permuted(index[turn == t], row.blocks, int(row.source_id) * 64 + int(t))
+                yield pd.DataFrame({"shard": row.shard, "source_id": row.source_id, "turn": turn, "block": block})
 
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -110,6 +113,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
     known = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
     known = written(running_start(known, ["source_id"], F.col("size"), ["doc_id"], "first"), "places")
 
+    shard_blocks = max(shard_blocks, -(-int(slots.sum()) // MOST_SHARDS))
     first, draws = np.zeros(len(names), np.int64), []
     for shard, drawn in enumerate(draw_counts(slots, shard_blocks, seed)):
         draws += [(shard, k, int(first[k]), int(n), int(blocks[k])) for k, n in enumerate(drawn) if n]

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import read, written
+from tablescope.llm.common import is_drawn, read, written
 
 FOLDS = 3
 
@@ -92,7 +92,7 @@ def train_chain(labelled: DataFrame, categories: list[str], folds: int = FOLDS)
 def bounded_labels(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
     """Texts with their labels, about ``most_rows`` of them, drawn by a hash of the doc_id."""
     share = min(1.0, most_rows / max(1, labels.count()))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = labels.where(is_drawn("doc_id", share))
     low = (1 - F.col("quality")).alias("low_quality")
     return docs.select("doc_id", "text").join(drawn.select("doc_id", low, "toxic"), "doc_id")
 
