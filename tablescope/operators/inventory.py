@@ -159,6 +159,22 @@ def list_tables(
     )
 
 
+def list_schemas_tables(catalog_tables: DataFrame, key_constraints: DataFrame, schemas=()) -> DataFrame:
+    """Every table and view of the named schemas (of all without names), numbered by row count, largest first."""
+    rows = filter_tables(catalog_tables, object_type="both")
+    if schemas:
+        rows = rows.where(F.col("schema_name").isin(sorted(set(schemas))))
+    numbered = with_positions(rows, [*listing_order("row_count", "desc"), F.asc("table_uid")])
+    return with_pk_flag(numbered, key_constraints).select(
+        "table_uid",
+        F.col("position").cast("int").alias("position"),
+        *TABLE_KEYS,
+        short_type(F.col("table_type")).alias("table_type"),
+        "row_count",
+        "has_primary_key",
+    )
+
+
 def list_tables_page(
     catalog_tables: DataFrame,
     schema: str | None = None,

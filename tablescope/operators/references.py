@@ -7,7 +7,8 @@ the value. Values meet only within one comparison family and are first put in on
 canonical type per family, so columns of different widths compare by value:
 
 * integer: bigint;
-* fractional: double, with -0.0 read as 0.0 (Spark also treats every NaN as one value);
+* fractional: double, with -0.0 read as 0.0 (Spark also treats every NaN as one value), and the
+  exact digits of decimals that no double holds;
 * string: the text as stored (case and blanks matter);
 * temporal: timestamp without zone (a date is its midnight).
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablescope.functions.like import like
 from tablescope.functions.types import family, type_text
 from tablescope.operators.keys import FK, PK, UNIQUE, pk_candidates, schema_inventory
 from tablescope.operators.profile import ColumnNotFoundError, ColumnRef, column_refs
@@ -34,7 +36,13 @@ def canonical_value(c: Column, dt: T.DataType) -> Column | None:
         return c.cast("bigint")
     if fam == "fractional":
         d = c.cast("double")
-        return F.when(d == 0.0, F.lit(0.0)).otherwise(d)
+        digits = F.lit("")
+        if isinstance(dt, T.DecimalType) and dt.precision > 15:
+            text = c.cast("string")
+            text = F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+            digits = F.when(d.try_cast(dt) == c, digits).otherwise(text)
+        value = F.struct(F.when(d == 0.0, F.lit(0.0)).otherwise(d).alias("near"), digits.alias("digits"))
+        return F.when(c.isNotNull(), value)
     if fam == "string":
         return c.cast("string")
     if fam == "temporal":
@@ -350,22 +358,26 @@ def orphan_rows(
     ``references`` holds (source_table, source_column, row_id_column, target_table,
     target_column). Each source is anti-joined with the target's distinct values;
     AQE broadcasts the distinct side when its measured size is small and splits a
-    skewed source value across tasks otherwise. Exact duplicate rows repeat.
+    skewed source value across tasks otherwise. Exact duplicate rows repeat. ``value`` is
+    the reference as bigint, or as text if any of the checked columns is no integer.
     """
+    kinds = {family(tables[r[0]].schema[r[1]].dataType) for r in references}
+    value_type = "bigint" if kinds == {"integer"} else "string"
     branches = []
     for s_table, s_col, id_col, t_table, t_col in references:
         sdf, tdf = tables[s_table], tables[t_table]
         sref = column_refs(s_table, sdf, [s_col])[0]
         tref = column_refs(t_table, tdf, [t_col])[0]
         v = canonical_value(F.col(f"`{s_col}`"), sref.dtype)
-        rows = sdf.select(F.col(f"`{id_col}`").alias("row_id"), v.alias("v")).where(F.col("v").isNotNull())
+        value = F.col(f"`{s_col}`").cast(value_type).alias("value")
+        rows = sdf.select(F.col(f"`{id_col}`").alias("row_id"), value, v.alias("v")).where(F.col("v").isNotNull())
         missing = rows.join(distinct_values(tdf, tref), "v", "left_anti")
         branches.append(
             missing.select(
                 F.lit(s_table).alias("source_table"),
                 F.lit(s_col).alias("source_column"),
                 F.col("row_id").cast("bigint").alias("row_id"),
-                F.col("v").cast("bigint").alias("value"),
+                "value",
             )
         )
     return reduce(lambda a, b: a.unionByName(b), branches)
@@ -383,10 +395,12 @@ def fk_candidates(
     include_overlap: bool = False,
     source_schema: str = "",
     target_schema: str = "",
+    name_pattern: str | None = None,
 ) -> DataFrame:
     """Candidate target columns of one source column, with structural facts and overlap.
 
-    Targets are the given tables (never the source table itself). With
+    Targets are the given tables (never the source table itself), or those of them whose
+    names match the LIKE pattern ``name_pattern``. With
     ``pk_candidates_only`` the candidates are each table's key candidates, ordered by
     table name, declared PK, UNIQUE, structural, column position; otherwise every
     column, ordered by table name and position. The first ``limit`` are kept (0 keeps
@@ -397,7 +411,7 @@ def fk_candidates(
     if source_column not in src_df.columns:
         raise ColumnNotFoundError(source_table, [source_column])
     sref = column_refs(source_table, src_df, [source_column])[0]
-    targets = {t: tables[t] for t in sorted(target_tables) if t != source_table and t in tables}
+    targets = {t: tables[t] for t in sorted(target_tables) if t != source_table and t in tables and like(t, name_pattern or "%")}
     if not targets:
         raise ValueError("no target tables to search")
     if pk_candidates_only:
@@ -444,7 +458,8 @@ def fk_candidates(
             + [T.StructField("candidate_order", T.IntegerType()), T.StructField("total_found", T.LongType())]
         ),
     )
-    scope = f"schema: {target_schema}, pk_candidates_only: {'true' if pk_candidates_only else 'false'}"
+    named = f"pattern: {name_pattern}, " if name_pattern else ""
+    scope = f"schema: {target_schema}, {named}pk_candidates_only: {'true' if pk_candidates_only else 'false'}"
     out = ranked.select(
         F.lit(source_schema).alias("source_schema"),
         F.lit(source_table).alias("source_table"),

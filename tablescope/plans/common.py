@@ -22,13 +22,13 @@ def shop_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return constraints_of(read_table(spark, folder, "key_constraints"), SHOP_CATALOG, SHOP_SCHEMA)
 
 
-def result_dir(spark: SparkSession, job: str, folder: str) -> str:
+def result_dir(spark: SparkSession, job: str, folder: str | None) -> str:
     """Folder in the shared checkpoint area for a job's written results over ``folder``.
 
     The library version is part of the path, so a newer version never resumes from
     progress or sinks that an older one wrote in another layout.
     """
-    digest = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1((folder or "").rstrip("/").encode("utf-8")).hexdigest()[:12]
     return path_join(shared_dir(spark), "tablescope", __version__, job, digest)
 
 

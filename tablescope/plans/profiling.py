@@ -5,6 +5,8 @@ from __future__ import annotations
 from functools import reduce
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,26 +135,27 @@ PROFILE_ALL_COLUMNS = ["table_name", "column_name"] + [
 
 
 def profile_all_tables(
-    spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None, batch: int = 8
+    spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None, batch: int = 1
 ) -> DataFrame:
     """Profile every column of every table into one written profile table, resumable.
 
-    Tables are profiled in batches of up to ``batch``; a batch is one Spark job, so its
-    tables share one frequency shuffle per value type. Its result is written, partitioned
-    by table, to a new folder under ``output/profiles``, and only after that commit are
-    its tables marked done (with that folder) in a new record under ``output/_progress``.
-    Nothing is ever written over: a rerun skips tables marked done, so finished
-    profiles stay as they are, and a stopped run redoes at most the batch in flight
-    into a fresh folder. A table that cannot be read is marked failed with the reason; the others go
-    on. Returns the profile table: one row per (table_name, column_name).
+    Tables are profiled in batches of up to ``batch``. A batch shares one frequency shuffle
+    per value type, but is committed as a whole, so by default each table is its own. The
+    result is written, partitioned by table, to a new folder under ``output/profiles``, and
+    only after that are its tables marked done (with that folder) in a new record under
+    ``output/_progress``. Nothing is ever written over: a rerun skips tables marked done and
+    redoes at most the batch in flight. A table that cannot be opened, or whose data prove
+    damaged, is marked failed with the reason; the others go on. Returns the profile table: one row per (table_name, column_name).
     """
     out = output or result_dir(spark, "profile_all_tables", folder)
     progress = path_join(out, "_progress")
     progress_schema = "table_name string, status string, detail string, location string"
     try:
         marks = spark.read.schema(progress_schema).parquet(path_join(progress, "*")).collect()
-    except Exception:  # nothing recorded yet
-        marks = []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        marks = []  # nothing recorded yet
     done = {r["table_name"]: r["location"] for r in marks if r["status"] == "done"}
     todo = [t for t in names if t not in done]
     tables, failed = try_read_tables(spark, folder, todo)
@@ -164,12 +167,19 @@ def profile_all_tables(
     if any(t in failed for t in todo):
         mark([(t, "failed", failed[t], None) for t in todo if t in failed])
     readable = [t for t in todo if t in tables]
-    for start in range(0, len(readable), max(1, batch)):
-        group = readable[start : start + max(1, batch)]
+    groups = [readable[start : start + max(1, batch)] for start in range(0, len(readable), max(1, batch))]
+    while groups:
+        group = groups.pop(0)
         location = fresh_dir(path_join(out, "profiles"))
-        P.profile({t: tables[t] for t in group}).select(*PROFILE_ALL_COLUMNS).write.partitionBy("table_name").parquet(
-            location
-        )
+        try:
+            found = P.profile({t: tables[t] for t in group}).select(*PROFILE_ALL_COLUMNS)
+            found.write.partitionBy("table_name").parquet(location)
+        except (PySparkException, Py4JJavaError) as error:
+            if len(group) > 1:  # one by one, to find the damaged table
+                groups = [[t] for t in group] + groups
+            else:
+                mark([(group[0], "failed", str(error), None)])
+            continue
         mark([(t, "done", None, location) for t in group])
         done.update({t: location for t in group})
     finished = [t for t in names if t in done]

@@ -67,6 +67,32 @@ def find_fk_candidates_overlap(
     )
 
 
+def find_fk_candidates_by_pattern(spark: SparkSession, folder: str | None, pattern: str = "product%") -> DataFrame:
+    """Keys that order_items.product_id may reference, in the tables whose names match a pattern."""
+    found = R.fk_candidates(
+        spark,
+        shop(spark, folder),
+        shop_constraints(spark, folder),
+        "order_items",
+        "product_id",
+        SHOP_TABLES,
+        limit=0,
+        include_overlap=True,
+        target_schema=SHOP_SCHEMA,
+        name_pattern=pattern,
+    )
+    return found.select(
+        "target_table",
+        "target_column",
+        "target_is_primary_key",
+        "target_is_unique",
+        "source_distinct",
+        "overlap_count",
+        "overlap_percentage",
+        "search_scope",
+    )
+
+
 def fk_candidates_limited(
     spark: SparkSession, folder: str, source_table: str = "order_items", source_column: str = "product_id", limit: int = 5
 ) -> DataFrame:

@@ -34,15 +34,18 @@ def table_path(folder: str, name: str) -> str:
     return path_join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<folder>/<name>.parquet``; raise TableNotFoundError naming the table if absent."""
+def read_table(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
+    """Open ``<folder>/<name>.parquet``, or without a folder the session catalog's table of that name.
+
+    Raises TableNotFoundError naming the table if it is absent.
+    """
     try:
-        return spark.read.parquet(table_path(folder, name))
+        return spark.read.parquet(table_path(folder, name)) if folder else spark.table(name)
     except AnalysisException as exc:
         raise TableNotFoundError(name, str(exc).splitlines()[0]) from exc
 
 
-def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, folder: str | None, names) -> dict[str, DataFrame]:
     """Open several tables; every name must exist."""
     return {name: read_table(spark, folder, name) for name in names}
 
