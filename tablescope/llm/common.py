@@ -1,13 +1,12 @@
-"""Helpers shared by the corpus operators: words, written intermediate tables, running totals."""
+"""Helpers shared by the corpus operators: words, samples, running totals."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.session import path_join, shared_dir
+from tablescope.session import path_join
+from tablescope.sources.written import written
 
 # White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -18,18 +17,6 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(path_join(folder, f"{table}.parquet"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage, so a lost executor costs a re-read instead of a recomputation,
-    later steps read only the columns they need, and Spark knows the table's true size
-    when it chooses between a broadcast and a shuffle.
-    """
-    path = path_join(shared_dir(df.sparkSession), "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
