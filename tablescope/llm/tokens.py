@@ -3,48 +3,73 @@
 from __future__ import annotations
 
 import os
-import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-# A full stop or comma right after a letter or digit, which always begins a token of its own.
-MARK = re.compile(r"(?<=[^\W_])([.,])(?=\s)")
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# Byte-level vocabularies write each byte as one visible character: the visible ones of Latin-1
+# stand for themselves, and the others get the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: 256 + k for k, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
+
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names, the same on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class WordIds(dict):
+    """Ids of single words, as unsigned little-endian 32-bit integers, encoded when first asked for.
+
+    Punctuation after a letter or digit begins a token of its own, so a word and the marks at
+    its end are looked up apart. Lower-cased Latin letters are already what the tokenizer's own
+    preparation would make of them and go straight to its merges, in a quarter of the time.
+    """
+
+    def __init__(self, path: str):
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        stem, lower = word.rstrip(punctuation), word.lower()
+        if stem != word and stem[-1:].lower().isalnum():
+            found = self[stem] + self[word[len(stem) :]]
+        else:
+            if lower.isalpha() and max(lower) < "\u0250":
+                ids = [t.id for t in self.merges.tokenize(lower.encode().decode("latin-1").translate(BYTE_NAMES))]
+            else:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str, remember: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, each text's as unsigned little-endian 32-bit integers.
 
-    It serves tokenizers that drop white space, whose tokens therefore never reach beyond a
-    word: a text's ids are those of its words in order. Words repeat far more often than they
-    are new, so each is encoded once and remembered; the memory is emptied when it is full.
+    It serves byte-level tokenizers that lower-case and drop white space, whose tokens never
+    reach beyond a word: a text's ids are those of its words in order. Words repeat far more
+    often than they are new, so each is encoded once and remembered; the memory is emptied
+    when it is full.
     """
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {"": b""}
+    known = WordIds(path)
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [MARK.sub(r" \1", t).replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         if len(known) > remember:
             known.clear()
             known[""] = b""
-        new = list(set().union(*split).difference(known)) if split else []
-        for first in range(0, len(new), 50_000):
-            part = new[first : first + 50_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [b"".join(map(known.__getitem__, t.replace("\n", " ").replace("\t", " ").split(" "))) for t in texts]
 
     return encode
 
