@@ -126,26 +126,30 @@ def integer_columns(tables: dict[str, DataFrame]) -> list[ColumnRef]:
     return [r for t, df in tables.items() for r in column_refs(t, df) if family(r.dtype) == "integer"]
 
 
-def tagged_distinct(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> DataFrame:
-    """(cid, tid, v): distinct non-null values of every column, one shuffle.
+def value_columns(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> DataFrame:
+    """(cids, n): how many distinct non-null values occur in exactly the columns ``cids``.
 
-    ``cid`` is the column's index in ``refs`` and ``tid`` its table's index. The columns
-    of each table are unpivoted into (column id, canonical value) pairs and the tables'
-    pieces unioned, so one distinct serves all columns (they must share a family, hence
-    one canonical type). Integer ids keep the shuffled rows narrow.
+    ``cids`` are indexes in ``refs``, whose columns share a family and so one canonical type.
+    Each table is read once and each value is grouped once, with its columns as bits of a
+    few integers, so a hot value is folded before the shuffle and no value is joined.
     """
-    table_ids = {t: i for i, t in enumerate(dict.fromkeys(r.table for r in refs))}
+    words = range(-(-len(refs) // 63))
     pieces = []
-    for table, tid in table_ids.items():
-        items = [(cid, r) for cid, r in enumerate(refs) if r.table == table]
-        pairs = F.array(
-            *[
-                F.struct(F.lit(cid).alias("cid"), canonical_value(F.col(f"`{r.name}`"), r.dtype).alias("v"))
-                for cid, r in items
-            ]
-        )
-        pieces.append(tables[table].select(F.lit(tid).alias("tid"), F.inline(pairs)))
-    return reduce(lambda a, b: a.unionByName(b), pieces).where(F.col("v").isNotNull()).distinct()
+    for table in dict.fromkeys(r.table for r in refs):
+        pairs = [
+            F.struct(
+                canonical_value(F.col(f"`{r.name}`"), r.dtype).alias("v"),
+                *[F.lit(1 << cid % 63 if cid // 63 == w else 0).cast("long").alias(f"bits{w}") for w in words],
+            )
+            for cid, r in enumerate(refs)
+            if r.table == table
+        ]
+        pieces.append(tables[table].select(F.inline(F.array(*pairs))))
+    bits = [f"bits{w}" for w in words]
+    values = reduce(DataFrame.unionByName, pieces).where("v IS NOT NULL").groupBy("v").agg(*[F.bit_or(b).alias(b) for b in bits])
+    is_in = lambda cid: F.col(f"bits{cid // 63}").bitwiseAND(F.lit(1 << cid % 63).cast("long")) != 0
+    cids = F.array_compact(F.array(*[F.when(is_in(cid), F.lit(cid)) for cid in range(len(refs))]))
+    return values.groupBy(*bits).agg(F.count(F.lit(1)).alias("n")).select(cids.alias("cids"), "n")
 
 
 def column_ids(spark: SparkSession, refs: list[ColumnRef]) -> DataFrame:
@@ -155,31 +159,30 @@ def column_ids(spark: SparkSession, refs: list[ColumnRef]) -> DataFrame:
     )
 
 
-def pairwise_overlap(spark: SparkSession, refs: list[ColumnRef], sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Overlap of every (source column, target column) pair of different tables, one join.
+def pairwise_overlap(
+    spark: SparkSession, tables: dict[str, DataFrame], refs: list[ColumnRef], target_ids: list[int] | None = None
+) -> DataFrame:
+    """Overlap of every pair of columns of different tables; targets may be limited to some of ``refs``.
 
-    Both inputs are (cid, tid, v) with v distinct per column, so each value joins with
-    at most one row per target column: the fan-out is bounded by the number of columns,
-    never by row counts. Pairs sharing no value are absent. Names are attached last.
+    Pairs are formed from the counts by set of columns, which are few, and not from the values.
+    Pairs sharing no value are absent.
     """
-    src_distinct = sources.groupBy("cid").agg(F.count(F.lit(1)).cast("bigint").alias("source_distinct"))
-    s = sources.select(F.col("cid").alias("s_cid"), F.col("tid").alias("s_tid"), "v")
-    t = targets.select(F.col("cid").alias("t_cid"), F.col("tid").alias("t_tid"), "v")
-    pairs = (
-        s.join(t, "v")
-        .where(F.col("s_tid") != F.col("t_tid"))
-        .groupBy("s_cid", "t_cid")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("overlap_count"))
-    )
+    sources = value_columns(tables, refs).select("cids", "n", F.explode("cids").alias("s_cid"))
+    src_distinct = sources.groupBy("s_cid").agg(F.sum("n").alias("source_distinct"))
+    pairs = sources.select("s_cid", "n", F.explode("cids").alias("t_cid"))
+    if target_ids is not None:
+        pairs = pairs.where(F.col("t_cid").isin(target_ids))
+    pairs = pairs.groupBy("s_cid", "t_cid").agg(F.sum("n").alias("overlap_count"))
     ids = F.broadcast(column_ids(spark, refs))
     src_names = ids.select(F.col("cid").alias("s_cid"), F.col("table_name").alias("source_table"),
                            F.col("column_name").alias("source_column"))
     tgt_names = ids.select(F.col("cid").alias("t_cid"), F.col("table_name").alias("target_table"),
                            F.col("column_name").alias("target_column"))
     return (
-        pairs.join(src_distinct.withColumnRenamed("cid", "s_cid"), "s_cid")
+        pairs.join(src_distinct, "s_cid")
         .join(src_names, "s_cid")
         .join(tgt_names, "t_cid")
+        .where("source_table <> target_table")
         .select(
             "source_table",
             "source_column",
@@ -195,9 +198,7 @@ def pairwise_overlap(spark: SparkSession, refs: list[ColumnRef], sources: DataFr
 def overlap_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     """Shared distinct values of every ordered pair of integer columns in different tables."""
     refs = integer_columns(tables)
-    values = tagged_distinct(tables, refs)
-    spark = next(iter(tables.values())).sparkSession
-    pairs = pairwise_overlap(spark, refs, values, values)
+    pairs = pairwise_overlap(next(iter(tables.values())).sparkSession, tables, refs)
     return pairs.select(
         F.concat_ws(".", "source_table", "source_column").alias("source_column_id"),
         F.concat_ws(".", "target_table", "target_column").alias("target_column_id"),
@@ -231,19 +232,15 @@ def discover_relationships(spark: SparkSession, tables: dict[str, DataFrame], co
         .collect()
     )
     cand_set = {(r["table_name"], r["column_name"]) for r in cands}
-    target_refs = [r for r in refs if (r.table, r.name) in cand_set]
-    sources = tagged_distinct(tables, refs)
-    if not target_refs:
+    target_ids = [cid for cid, r in enumerate(refs) if (r.table, r.name) in cand_set]
+    if not target_ids:
         return spark.createDataFrame(
             [],
             "source_table string, source_column string, target_table string, target_column string, "
             "source_distinct bigint, overlap_count bigint, overlap_percentage double, is_declared boolean, "
             "relationship_id string",
         )
-    # Targets are a subset of the sources: filter the same distinct values (one shuffle).
-    target_ids = [cid for cid, r in enumerate(refs) if (r.table, r.name) in cand_set]
-    targets = sources.where(F.col("cid").isin(target_ids))
-    pairs = pairwise_overlap(spark, refs, sources, targets)
+    pairs = pairwise_overlap(spark, tables, refs, target_ids)
     fks = (
         constraints.where(F.col("constraint_type") == FK)
         .select(

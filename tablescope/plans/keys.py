@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.types import KEY_TYPES, is_integral
 from tablescope.operators import keys as K
+from tablescope.operators.composite import composite_keys
 from tablescope.operators.profile import column_refs, profile
 from tablescope.plans.common import fresh_dir, result_dir, shop, shop_constraints
+from tablescope.sources.tables import CATALOG_TABLES, SHOP_TABLES
 
 CANDIDATE_COLUMNS = [
     "column_name",
@@ -42,6 +44,11 @@ def pk_candidates_all_tables(spark: SparkSession, folder: str, output: str | Non
     return spark.read.schema(cands.schema).parquet(location)
 
 
+def find_composite_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimal keys of two or more columns in the shop and catalog tables."""
+    return composite_keys(spark, shop(spark, folder, (*SHOP_TABLES, *CATALOG_TABLES)))
+
+
 def uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the non-null values of every integer shop column are all distinct."""
     tables = shop(spark, folder)

@@ -63,6 +63,12 @@ def test_no_cross_products(spark, small, job):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_overlap_reads_each_table_once_and_joins_no_values(spark, small):
+    plan = executed(references.overlap_matrix(spark, small)).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 6
+    assert "SortMergeJoin" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     plan = executed(queries.q_filter(spark, small))
     assert "PushedFilters: [IsNotNull(status), IsNotNull(total_amount), EqualTo(status,delivered)" in plan
