@@ -68,7 +68,7 @@ def is_token_header(text: str) -> bool:
     """Whether ``text`` is the base64url form of a JSON object that names a signing algorithm."""
     try:
         header = json.loads(base64.urlsafe_b64decode(text + "=" * (-len(text) % 4)))
-    except ValueError:
+    except (ValueError, RecursionError):  # not JSON, or nested beyond any real header
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

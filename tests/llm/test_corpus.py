@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.llm import chat, exact_dedup, language_id, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
-from tablescope.llm.tokens import token_pieces, tokenizer_file
+from tablescope.llm.tokens import token_pieces, tokenizer_file, word_encoder
 from tablescope.session import path_join, shared_dir
 from tests.oracle import assert_same, duckdb_for
 
@@ -108,6 +108,19 @@ def test_packing_is_gapless_and_tight(docs, empty):
     assert packing.pack(token_pieces(empty, tokenizer_file())).count() == 0
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokenizer_file())
+    whole.encode_special_tokens = True
+    rnd = random.Random(5)
+    # Made-up texts of characters whose case, composition or class is special.
+    parts = [*"abzAZ09 .,;'!?-_()$#\n\t\r\x0b\x1c\x85\xa0éÉßİıΣςñǺ²½ªŉǰȺж中한각\u0301\u0331\u0307", "'s", "'re ", "</s>", "<|endoftext|>", "...", "’"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randrange(30))) for _ in range(5000)]
+    for text, ids in zip(texts, word_encoder(tokenizer_file())(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_place_runs_is_best_fit():
     assert packing.place_runs({6: 1, 5: 1, 4: 1, 3: 1}, 10) == [(6, 0, 1, 0, 1, 0), (5, 0, 1, 1, 1, 0), (4, 0, 1, 0, 1, 6), (3, 0, 1, 1, 1, 5)]
 
@@ -146,6 +159,8 @@ def test_secrets_confirmed_by_structure():
     token = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=") + ".abcdef.ghijkl"
     text = f"é Token: abcdefghijkl AKIA{'A' * 14} {'0a' * 8} {key} {token} password=short {'A' * 60}"
     found = [(text[a:b], kind) for a, b, kind in secrets.find_spans(text)]
+    deep = base64.urlsafe_b64encode(b'{"alg":' + b"[" * 90_000).decode().rstrip("=")
+    assert not secrets.is_token_header(deep)
     assert found == [("Token: abcdefghijkl", "assign"), (f"AKIA{'A' * 14}", "access"), ("0a" * 8, "hex"), (key, "key"), (token, "token")]
 
 
