@@ -4,14 +4,16 @@ Texts with equal shingle sets are first folded into one. The rest are grown into
 node holds texts that agree on the minwise shingles chosen along its path. A node that is
 still large branches again, on one or two further minwise values picked by the node itself.
 A small node is compared exhaustively on the full sets. Each tree starts from its own minwise value, so the
-chance that a similar pair is parted in all trees falls geometrically with their number:
-at a similarity of 0.85 and eight trees it is below one in a million.
+chance that a similar pair is parted in all trees falls geometrically with their number.
+The number of trees, their branching and the first look at sketches follow from the
+similarity that is asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -23,47 +25,57 @@ from tablescope.operators.components import components
 from tablescope.llm.shingles import mix, shingle_sets
 from tablescope.llm.tokens import small_groups
 
-TREES = 8
 SKETCH = 64  # minwise values kept as one byte each, for branching and for a first look at pairs
 MOST_TEXTS = 2000  # of a small node
 MOST_SHINGLES = 2_000_000  # of a small node
 PERCENT = 85
-_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, TREES + SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+STAGE_PERCENT = 80  # for training data, where a near copy left in costs more than a text left out
+MISS = 1e-6  # chance to lose a pair at the threshold, for the roots of all trees and for the sketches
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tree_count(percent: int) -> int:
+    """Trees whose roots all part a pair at the threshold with a chance of at most ``MISS``."""
+    return ceil(log(MISS) / log(1 - percent / 100))
+
+
+def least_equal(percent: int) -> int:
+    """Sketch bytes in which a pair at the threshold agrees, but for a chance of at most ``MISS``."""
+    share, below, k = percent / 100, 0.0, 0
+    while (below := below + comb(SKETCH, k) * share**k * (1 - share) ** (SKETCH - k)) <= MISS:
+        k += 1
+    return k
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
+    factors = np.random.default_rng(7).integers(0, 1 << 63, trees + SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in small_groups(batches, "text", 4 << 20):
         shingles, counts = shingle_sets(batch.column("text").to_pylist())
         full = counts > 0
         starts = (np.cumsum(counts) - counts)[full]
-        minwise = np.zeros((len(counts), TREES + SKETCH), np.uint64)
+        minwise = np.zeros((len(counts), trees + SKETCH), np.uint64)
         digest = np.zeros((len(counts), 2), np.uint64)
         if len(shingles):
-            for k, factor in enumerate(_FACTORS):
+            for k, factor in enumerate(factors):
                 minwise[full, k] = np.minimum.reduceat(shingles * factor, starts)
             for k in range(2):
-                digest[full, k] = np.add.reduceat(mix(shingles ^ _FACTORS[k]), starts)
-        roots = mix(minwise[:, :TREES]).view(np.int64)
-        bytes_ = (mix(minwise[:, TREES:]) & np.uint64(255)).astype(np.uint8)
+                digest[full, k] = np.add.reduceat(mix(shingles ^ factors[k]), starts)
+        roots = mix(minwise[:, :trees]).view(np.int64)
+        bytes_ = (mix(minwise[:, trees:]) & np.uint64(255)).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(counts),
                 pa.array(digest[:, 0].view(np.int64)),
                 pa.array(digest[:, 1].view(np.int64)),
-                pa.ListArray.from_arrays(np.arange(0, roots.size + 1, TREES, dtype=np.int32), roots.ravel()),
+                pa.ListArray.from_arrays(np.arange(0, roots.size + 1, trees, dtype=np.int32), roots.ravel()),
                 pa.array([row.tobytes() for row in bytes_], pa.binary()),
             ],
             names=["doc_id", "n_shingles", "digest_a", "digest_b", "roots", "sketch"],
         )
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each node into cells of texts that its sketches link; texts without a partner go.
-
-    A pair of similarity 0.85 agrees on 54 or more of 64 sketch bytes on average; 40 are asked
-    for, which it misses about once in a million times.
-    """
+def _cells(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Split each node into cells of texts that ``least`` equal sketch bytes link; texts without a partner go."""
     for batch in batches:
         out = []
         for ids, joined in zip(batch.column("ids").to_pylist(), batch.column("sketches").to_pylist(), strict=True):
@@ -75,7 +87,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting[seed], cell, front = False, [seed], [seed]
                 while front and waiting.any():
                     rest = np.flatnonzero(waiting)
-                    near = rest[(sketch[rest] == sketch[front.pop()]).sum(axis=1) >= 40].tolist()
+                    near = rest[(sketch[rest] == sketch[front.pop()]).sum(axis=1) >= least].tolist()
                     waiting[near] = False
                     cell += near
                     front += near
@@ -84,7 +96,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64()))], names=["cell"])
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare all texts of a cell on their full shingle sets; link each to the smallest id it reaches."""
     for batch in batches:
         a, b = [], []
@@ -101,7 +113,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = np.zeros(len(shingles), np.int32)
                 own[numbers[starts[k] : starts[k] + counts[k]]] = 1
                 shared = np.add.reduceat(own[numbers[starts[k + 1] :]], starts[k + 1 :] - starts[k + 1])
-                similar = k + 1 + np.flatnonzero(100 * shared >= PERCENT * (counts[k] + counts[k + 1 :] - shared))
+                similar = k + 1 + np.flatnonzero(100 * shared >= percent * (counts[k] + counts[k + 1 :] - shared))
                 if len(similar):
                     met = np.unique(label[np.append(similar, k)])
                     label[np.isin(label, met)] = met[0]
@@ -115,7 +127,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _grow(texts: DataFrame, depth: int) -> DataFrame:
+def _grow(texts: DataFrame, depth: int, percent: int) -> DataFrame:
     """Small nodes of all trees as (node, doc_id), from (doc_id, n_shingles, roots, sketch)."""
     members = texts.select("doc_id", "n_shingles", F.posexplode("roots").alias("tree", "value"))
     members = members.select(F.xxhash64("tree", "value").alias("node"), "doc_id", "n_shingles")
@@ -133,20 +145,20 @@ def _grow(texts: DataFrame, depth: int) -> DataFrame:
             break
         members = members.join(large, "node")
         if level < depth:
-            members = _branch(members, texts)
+            members = _branch(members, texts, percent)
         else:
             leaves.append(_blocks(members))
     return reduce(DataFrame.unionByName, leaves)
 
 
-def _branch(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _branch(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Divide nodes by their texts' minwise values, each node choosing anew which values.
 
     A node branches on one value, and on a second one with the probability that makes
-    1 / 0.85 branches on average: a pair at the threshold then stays together in one branch on
+    1 / similarity branches on average: a pair at the threshold then stays together in one branch on
     average, while the rows of a tree don't multiply from level to level.
     """
-    second = F.pmod(F.xxhash64("node"), F.lit(PERCENT)) < 100 - PERCENT
+    second = F.pmod(F.xxhash64("node"), F.lit(percent)) < 100 - percent
     choice = F.explode(F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("branch")
     rows = members.select("node", "doc_id", "n_shingles", choice).join(texts.select("doc_id", "sketch"), "doc_id")
     place = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
@@ -162,32 +174,33 @@ def _blocks(members: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id")
 
 
-def near_groups(docs: DataFrame, depth: int = 6) -> DataFrame:
+def near_groups(docs: DataFrame, depth: int = 6, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
-    Documents are linked when their sets of five-word shingles have a similarity of 0.85 or
-    more; component_id is the smallest doc_id that links reach, and that document is kept.
+    Documents are linked when their sets of five-word shingles have a similarity of
+    ``percent`` or more; component_id is the smallest doc_id that links reach, and that document is kept.
     A document without words has no shingles and no links. Null doc_ids are linked with
     nothing and kept. Rows that repeat a doc_id are one document; an empty table gives no rows.
     """
     schema = "doc_id long, n_shingles long, digest_a long, digest_b long, roots array<long>, sketch binary"
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text")
-    sketches = written(texts.mapInArrow(_sketch, schema), "sketches")
+    trees, least = tree_count(percent), least_equal(percent)
+    sketches = written(texts.mapInArrow(lambda batches: _sketch(batches, trees), schema), "sketches")
     same = ["digest_a", "digest_b"]
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = written(usable.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "sets")
     distinct = usable.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     distinct = written(distinct.select("doc_id", "n_shingles", "roots", "sketch"), "distinct")
 
-    leaves = _grow(distinct, depth).join(distinct.select("doc_id", "sketch"), "doc_id")
+    leaves = _grow(distinct, depth, percent).join(distinct.select("doc_id", "sketch"), "doc_id")
     # Comparing takes far more time than its few bytes suggest, so both steps are dealt to all tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = leaves.repartition(tasks, "node").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("m"))
     nodes = nodes.select(F.col("m.doc_id").alias("ids"), F.col("m.sketch").alias("sketches"))
-    cells = written(nodes.mapInArrow(_cells, "cell array<long>").distinct(), "cells")
+    cells = written(nodes.mapInArrow(lambda batches: _cells(batches, least), "cell array<long>").distinct(), "cells")
     inside = cells.select(F.xxhash64("cell").alias("cell"), F.explode("cell").alias("doc_id"))
     whole = inside.join(texts, "doc_id").repartition(tasks, "cell").groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-    reached = components(whole.select("docs").mapInArrow(_links, "a long, b long"))
+    reached = components(whole.select("docs").mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
 
     joined = first.join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
     joined = joined.select(*same, F.coalesce("component", "first_id").alias("component_id"))
@@ -201,8 +214,8 @@ def near_groups(docs: DataFrame, depth: int = 6) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    dropped = written(near_groups(docs).where(~F.col("kept")).select("doc_id"), "near-copies")
+    """``docs`` with one document of each group of near duplicates, linked from a similarity of 0.8."""
+    dropped = written(near_groups(docs, percent=STAGE_PERCENT).where(~F.col("kept")).select("doc_id"), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -71,7 +71,7 @@ def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark, empty):
     assert quality.judge(empty).count() == 0
 
 
-def components_by_brute_force(rows):
+def components_by_brute_force(rows, percent=85):
     sets = {}
     for i, text, *_ in rows:
         words = (text or "").encode().lower().split()
@@ -80,7 +80,7 @@ def components_by_brute_force(rows):
     for a in sets:
         for b in sets:
             shared = len(sets[a] & sets[b])
-            if a < b and shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if a < b and shared and 100 * shared >= percent * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = {k: new if v == old else v for k, v in label.items()}
     return {(i, len(sets[i]), label[i]) for i in sets}
@@ -94,6 +94,17 @@ def test_near_duplicates_match_brute_force(docs, empty, monkeypatch, most_texts)
     assert near_dedup.near_groups(empty).count() == 0
 
 
+def test_near_copies_from_four_fifths_leave_the_training_set(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles; a changed word in the middle takes five of them
+    changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
+    rows = [(1, changed()), (2, changed(20, 60)), (3, changed(5, 25, 45, 65, 85))]  # 90 / 110 = 0.82 and less than 0.8
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()} == {1, 3}
+    for percent in (80, 85):
+        got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_groups(docs, percent=percent).collect()}
+        assert got == components_by_brute_force(rows, percent)
+
+
 def test_packing_is_gapless_and_tight(docs, empty):
     packed = packing.pack(token_pieces(docs, tokenizer_file(), 256), 256).toPandas().sort_values(["sequence_id", "offset"])
     assert (packed.groupby("sequence_id").length.cumsum() - packed.length == packed.offset).all()
