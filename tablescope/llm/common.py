@@ -22,6 +22,15 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A 64-bit hash of all columns of a row, for joins where ids are missing or given twice.
+
+    Only equal rows share a key, but for one chance in 2**64 for each two rows. Hashes pass
+    over nulls, so the places of nulls count as well.
+    """
+    return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+
+
 def is_drawn(key: str, share: float) -> Column:
     """Whether a row belongs to a repeatable sample of the given share, by a hash of ``key``.
 

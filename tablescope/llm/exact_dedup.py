@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import SPACES, read, written
+from tablescope.llm.common import SPACES, read, row_key, written
 
 DUPLICATES_SQL = """
 WITH d AS (
@@ -38,7 +38,13 @@ def duplicate_groups(docs: DataFrame, support: float = 0.001) -> DataFrame:
     Rows that repeat a doc_id with the same text are one document and share its verdict.
     An empty table gives no rows; further columns of ``docs`` are ignored.
     """
-    rows = written(docs.select("doc_id", F.unhex(text_digest(F.col("text"))).alias("digest")), "digests")
+    return _groups(docs.select("doc_id", "text"), support)
+
+
+def _groups(docs: DataFrame, support: float) -> DataFrame:
+    """``duplicate_groups``, with all columns of ``docs`` but the text."""
+    own = [c for c in docs.columns if c != "text"]
+    rows = written(docs.select(*own, F.unhex(text_digest(F.col("text"))).alias("digest")), "digests")
     frequent = (
         rows.select(F.hex("digest").alias("digest"))
         .freqItems(["digest"], support)
@@ -52,7 +58,7 @@ def duplicate_groups(docs: DataFrame, support: float = 0.001) -> DataFrame:
     rest = rows.join(F.broadcast(winners), "digest", "left_anti")
     shuffled = rest.join(rest.groupBy("digest").agg(*smallest), "digest")
     return settled.unionByName(shuffled).select(
-        "doc_id",
+        *own,
         "keep_id",
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -61,9 +67,20 @@ def duplicate_groups(docs: DataFrame, support: float = 0.001) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
-    """``docs`` without the rows whose text another document with a smaller id has."""
-    dropped = written(duplicate_groups(docs, support).where(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row for each text: of the smallest doc_id that has it, or of none if all lack one.
+
+    Rows that repeat both id and text are reduced to one as well.
+    """
+    keyed = docs.withColumn("_key", row_key(docs))
+    groups = written(_groups(keyed.select("_key", "doc_id", "text"), support).where("group_size > 1"), "groups")
+    stay = groups.where("kept").groupBy("text_sha256", "_key").agg(F.count(F.lit(1)).alias("n"))
+    stay = written(stay.groupBy("text_sha256").agg(F.min(F.struct("_key", "n")).alias("s")).select("s.*"), "first-copies")
+    dropped = groups.select("_key").distinct().join(stay.where("n = 1"), "_key", "left_anti")
+    rest = keyed.join(written(dropped, "copies"), "_key", "left_anti")
+    repeated = stay.where("n > 1").select("_key")
+    if not repeated.isEmpty():  # rows that are equal throughout
+        rest = rest.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return rest.select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

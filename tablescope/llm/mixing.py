@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import SPACES, WORD, let, read, running_start, written
+from tablescope.llm.common import SPACES, WORD, let, read, row_key, running_start, written
 from tablescope.llm.shingles import mix as scramble
 
 WEIGHTS = (5, 2, 1)
@@ -133,18 +133,20 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: a row for each pass over a document, with the words taken in it.
 
     A text that a pass takes whole stays as it is; of others, the words taken are joined by
-    blanks. Documents without words, or that the mix leaves out, are absent.
+    blanks. Documents without words, or that the mix leaves out, are absent. Every row is a
+    document of its own, whatever its doc_id; rows that are equal throughout should be one.
     """
-    known, parts = mix_sources(docs)
+    keyed = docs.withColumn("_key", row_key(docs))
+    known, parts = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "text", "source"))
     ordered = F.sort_array(F.collect_list(F.struct("word", "length")))
     passes = parts.groupBy("source_id", "first", "turn").agg(ordered.alias("_parts"), F.sum("length").alias("_taken"))
     passes = passes.join(known.where("size > 0"), ["source_id", "first"])
-    passes = written(passes.select(F.col("doc_id").alias("_id"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole")), "passes")
+    passes = written(passes.select(F.col("doc_id").alias("_key"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole")), "passes")
     cut = let(
         F.array_remove(F.split("text", SPACES), ""),
         lambda w: F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(w, (p["word"] + 1).cast("int"), p["length"].cast("int")))), " "),
     )
-    rows = docs.join(passes, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut))
+    rows = keyed.join(passes, "_key").withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)

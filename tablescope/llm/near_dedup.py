@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import read, written
+from tablescope.llm.common import read, row_key, written
 from tablescope.operators.components import components
 from tablescope.llm.shingles import mix, shingle_sets
 from tablescope.llm.tokens import small_groups
@@ -214,9 +214,19 @@ def near_groups(docs: DataFrame, depth: int = 6, percent: int = PERCENT) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, linked from a similarity of 0.8."""
-    dropped = written(near_groups(docs, percent=STAGE_PERCENT).where(~F.col("kept")).select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near duplicates, linked from a similarity of 0.8.
+
+    The smallest doc_id of a group stays; rows without one are compared like all others, and
+    stay only if their whole group has none.
+    """
+    keyed = docs.withColumn("_key", row_key(docs))
+    groups = near_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), percent=STAGE_PERCENT)
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id"), "_key")
+    members = written(members, "members")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    first = members.groupBy("component_id").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    dropped = members.join(first, "component_id").where(F.col("_key") != F.col("first._key")).select("_key")
+    return keyed.join(written(dropped, "near-copies"), "_key", "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import SPACES, WORD, let, read, written
+from tablescope.llm.common import SPACES, WORD, let, read, row_key, written
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -214,8 +214,10 @@ def judge(docs: DataFrame, cutoff: float = CHI2_CUTOFF, min_group: int = 50) ->
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the quality rules reject."""
-    rejected = written(judge(docs).where(~F.col("kept")).select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", row_key(docs))
+    verdicts = judge(keyed.select(F.col("_key").alias("doc_id"), "text", "lang", "source"))
+    rejected = written(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("_key")), "rejected")
+    return keyed.join(rejected, "_key", "left_anti").select(docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,26 @@ def test_near_duplicates_match_brute_force(docs, empty, monkeypatch, most_texts)
     assert near_dedup.near_groups(empty).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids_are_documents_of_their_own(spark):
+    rnd = random.Random(4)
+    text = lambda n: " ".join("".join(rnd.choice("aeioustrn") for _ in range(6)) for _ in range(n))
+    long, other, twice = text(300), text(200), text(250)
+    schema = "doc_id long, text string, lang string, source string"
+    good = [(None, long, "en", "s"), (None, other, "en", "s"), (7, twice, "en", "s"), (7, text(220), "en", "s")]
+    kept = lambda frame: sorted(r.text for r in frame.collect())
+    texts = sorted(r[1] for r in good)
+
+    bad = [(None, "few words", "en", "s"), (7, "", "en", "s")]
+    assert kept(quality.keep_good(spark.createDataFrame(good + bad, schema))) == texts
+    copies = [(None, long, "en", "s"), (None, long, "en", "t"), (7, twice, "en", "s"), (None, twice, "en", "s"), (8, twice, "en", "s")]
+    assert kept(exact_dedup.drop_duplicates(spark.createDataFrame(good + copies, schema))) == texts
+    near = [(None, f"{twice} end", "en", "s"), (9, f"{twice} tail", "en", "s")]
+    assert kept(near_dedup.drop_near_duplicates(spark.createDataFrame(good + near, schema))) == texts
+    mixed = kept(mixing.mixed_documents(spark.createDataFrame([*good, (None, "", "en", "s")], schema)))
+    words = sum(len(t.split()) for t in texts)
+    assert abs(sum(len(t.split()) for t in mixed) - 1.5 * words) <= 128 and max(len(t.split()) for t in mixed) > 220
+
+
 def test_near_copies_from_four_fifths_leave_the_training_set(spark):
     words = [f"w{k}" for k in range(104)]  # 100 shingles; a changed word in the middle takes five of them
     changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
