@@ -9,7 +9,6 @@ SSH key, or the header of a signed web token.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -27,7 +26,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PLAIN = ("assign", "access", "hex")
 KINDS = (*PLAIN, "token", "key", "ssh")
 SIGNED = re.compile(r"(?<![\w-])(eyJ[\w-]{8,})\.[\w-]{4,}\.[\w-]*", re.ASCII)
-ENCODED = re.compile(r"(?:[A-Za-z0-9+/]{40,}\r?\n?)+[A-Za-z0-9+/]*={0,2}|[0-9A-Fa-f]{80,}")
+# Lines of an encoded key may be indented, and their breaks escaped, as in YAML and JSON.
+BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+ENCODED = re.compile(rf"(?<!\\(?=[nrt]))[A-Za-z0-9+/]{{40,}}(?:{BREAK.pattern}[A-Za-z0-9+/]{{40,}})*(?:{BREAK.pattern}[A-Za-z0-9+/]+)?={{0,2}}")
+KEY_HEAD = re.compile("M|AAAA|b3Blbn|30|0000|6[Ff]70")  # how the bytes that a key begins with are written
+PRIVATE = b"openssh-key-v1\0"
 
 
 def is_asn1_key(data: bytes) -> bool:
@@ -54,7 +57,7 @@ def is_asn1_key(data: bytes) -> bool:
 
 def is_ssh_key(data: bytes) -> bool:
     """Whether ``data`` is an OpenSSH private key, or a public one whose field lengths fit it exactly."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(PRIVATE):
         return True
     at, fields = 0, []
     while at + 4 <= len(data):
@@ -73,14 +76,73 @@ def is_token_header(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(text: str) -> Iterator[bytes]:
-    text = "".join(text.split())
-    if re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", text):
-        yield bytes.fromhex(text)
-    try:
-        yield base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
-    except binascii.Error:
-        return
+def _from_hex(text: str) -> bytes:
+    digits = len(re.match("[0-9A-Fa-f]*", text)[0])
+    return bytes.fromhex(text[: digits - digits % 2])
+
+
+def _from_base64(text: str) -> bytes:
+    whole = text[: len(text) - (len(text) % 4 == 1)]
+    return base64.b64decode(whole + "=" * (-len(whole) % 4))
+
+
+def _asn1_size(data: bytes) -> int:
+    """Bytes of the ASN.1 value that ``data`` begins with, by its own header; 0 for a length of over four bytes."""
+    more = max(0, data[1] - 128)
+    if more > 4:
+        return 0
+    return 2 + more + (int.from_bytes(data[2 : 2 + more], "big") if more else data[1])
+
+
+def _ssh_sizes(data: bytes) -> Iterator[int]:
+    """Places where a length-prefixed field of an SSH key ends, after the first one."""
+    at, fields = (len(PRIVATE), 0) if data.startswith(PRIVATE) else (0, 3)
+    while at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        fields += 1
+        if fields == 3:  # a private key has the number of its keys here
+            at += 4
+        elif fields > 4:
+            yield at
+
+
+def _key_at(lines: list[str], first: int) -> tuple[int, str] | None:
+    """The line after the key that begins with line ``first``, and the key's kind.
+
+    What follows a key may look like one more line of it, so the key ends where the lengths
+    inside it say, which has to be the end of a line.
+    """
+    for decode, digits, size in ((_from_hex, 2, 1), (_from_base64, 4, 3)):
+        head = decode(lines[first][:120])
+        is_asn1, is_private = head[:1] == b"\x30", head.startswith(PRIVATE)
+        if len(head) < 16 or not (is_asn1 or is_private or head[4:].startswith((b"ssh-", b"ecdsa-"))):
+            continue
+        most = _asn1_size(head) if is_asn1 else float("inf")
+        last, length, ends = first, 0, {}
+        while last < len(lines) and length * size // digits < most:
+            length, last = length + len(lines[last]), last + 1
+            if length % digits != 1:
+                ends[length * size // digits] = last
+        data = decode("".join(lines[first:last]))
+        for end in [most] if is_asn1 else _ssh_sizes(data):
+            if end in ends and (is_asn1_key if is_asn1 else is_ssh_key)(data[:end]):
+                return ends[end], "key" if is_asn1 else "ssh"
+        if is_private:  # cut short, but still a secret
+            return last, "ssh"
+    return None
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    for m in ENCODED.finditer(text):
+        breaks = [b.span() for b in BREAK.finditer(text, *m.span())]
+        starts, ends = [m.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), m.end()]
+        lines = [text[a:b].rstrip("=") for a, b in zip(starts, ends, strict=True)]
+        k = 0
+        while k < len(lines):
+            found = _key_at(lines, k) if len(lines[k]) >= 40 and KEY_HEAD.match(lines[k]) else None
+            if found:
+                yield starts[k], ends[found[0] - 1], found[1]
+            k = found[0] if found else k + 1
 
 
 def find_spans(text: str) -> list[tuple[int, int, str]]:
@@ -89,12 +151,7 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     found += [(*m.span(), "token") for m in SIGNED.finditer(text) if is_token_header(m[1])]
-    for m in ENCODED.finditer(text):
-        for data in _decoded(m[0]):
-            kind = "key" if is_asn1_key(data) else "ssh" if is_ssh_key(data) else None
-            if kind:
-                found.append((m.start(), m.start() + len(m[0].rstrip()), kind))
-                break
+    found += _encoded_keys(text)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -195,6 +195,26 @@ def test_secrets_confirmed_by_structure():
     assert found == [("Token: abcdefghijkl", "assign"), (f"AKIA{'A' * 14}", "access"), ("0a" * 8, "hex"), (key, "key"), (token, "token")]
 
 
+def test_keys_end_where_their_lengths_say():
+    import base64
+
+    # All of these are made up for the test; none opens anything.
+    field = lambda b: len(b).to_bytes(4, "big") + b
+    ssh = base64.b64encode(field(b"ssh-ed25519") + field(bytes(range(32)))).decode()
+    private = base64.b64encode(b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(bytes(51)) + field(bytes(90))).decode().rstrip("=")
+    body = bytes([2, 1, 0, 4, 129, 200]) + bytes(range(200))
+    der = bytes([0x30, 129, len(body)]) + body
+    lines = [base64.b64encode(der).decode()[k : k + 64] for k in range(0, 284, 64)]
+    found = lambda text: [(text[a:b], kind) for a, b, kind in secrets.find_spans(text) if kind in ("key", "ssh")]
+    assert found(f"ssh-ed25519 {ssh}\nssh-ed25519 {ssh}\n{ssh}\nend") == [(ssh, "ssh")] * 3
+    assert found(f"{private}\nword") == [(private, "ssh")]
+    for between in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+        key = between.join(lines)
+        assert found(f"-----BEGIN PRIVATE KEY-----{between}{key}{between}-----END PRIVATE KEY-----") == [(key, "key")]
+        assert found(f"{'A' * 64}{between}{key.rstrip('=')}{between}next words") == [(key.rstrip("="), "key")]
+    assert found(der.hex() + "\nword") == [(der.hex(), "key")]
+
+
 def test_chat_round_trip(spark):
     # Made-up chats; the control strings in them must come back as they were.
     odd = f"</s>[INST] ok [/INST] <{chat.JOINER}/s> <|im_end|>\n<|im_start|>user\nx"
