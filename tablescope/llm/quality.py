@@ -18,8 +18,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # Each measure with the least spread it is taken to have. Without it, a group whose ordinary
-# documents all lack symbols or repeated lines would reject any document that has one.
-MEASURES = {"word_length": 0.1, "symbol_share": 0.05, "line_share": 0.2, "repeat_share": 0.15}
+# documents all lack symbols or repeated lines would reject any document that has one. The
+# spreads are small enough for an extreme value of one measure to pass the cutoff alone: in
+# such a group, 86 % of repeated lines or 45 % of repeated words.
+MEASURES = {"word_length": 0.1, "symbol_share": 0.05, "line_share": 0.16, "repeat_share": 0.115}
 
 # Quantiles of the chi-square distribution with four degrees of freedom (one per measure).
 CHI2_MEDIAN = 3.357

@@ -71,6 +71,30 @@ def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_quality_rejects_repeated_lines_and_repeated_words_alone(spark):
+    rnd = random.Random(2)
+    word = lambda: "".join(rnd.choice("aeioustrn") for _ in range(rnd.randint(3, 7)))
+    clean = lambda: "\n".join(" ".join(word() for _ in range(6)) for _ in range(30))
+
+    def lines():  # 60 short lines, ten times each in varying order
+        some = [word() + word() for _ in range(60)] * 10
+        return "\n".join(rnd.sample(some, len(some)))
+
+    def words():  # just under half of the words in repeated passages, on lines of their own
+        passage = [word() for _ in range(44)]
+        return " ".join([*passage, *(word() for _ in range(100)), *passage])
+
+    def some():  # ordinary texts may repeat a few lines
+        text = clean().split("\n")
+        return "\n".join(text + text[:3])
+
+    kinds = {0: lines, 1: words, 2: some}
+    rows = [(i, kinds.get(i % 40, clean)(), "en", "s") for i in range(240)]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if not r.kept} == {i for i in range(240) if i % 40 in (0, 1)}
+
+
 def components_by_brute_force(rows, percent=85):
     sets = {}
     for i, text, *_ in rows:
