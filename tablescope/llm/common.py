@@ -31,12 +31,12 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
 
 
-def is_drawn(key: str, share: float) -> Column:
+def is_drawn(key: str, share: float | Column) -> Column:
     """Whether a row belongs to a repeatable sample of the given share, by a hash of ``key``.
 
     The hash is fine enough for a few thousand rows out of many billions.
     """
-    return F.pmod(F.xxhash64(key), F.lit(1 << 48)) < int(share * (1 << 48))
+    return F.pmod(F.xxhash64(key), F.lit(1 << 48)) < share * float(1 << 48)
 
 
 def running_start(df: DataFrame, keys: list[str], size: Column, order: list[str], name: str, buckets: int = 256) -> DataFrame:

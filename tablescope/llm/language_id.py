@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm.common import is_drawn, read
@@ -83,14 +83,32 @@ class Model:
         return languages, chances
 
 
-def train(labelled: DataFrame, most_rows: int = 20_000, most_words: int = 100_000) -> Model:
-    """Learn from (text, lang): about ``most_rows`` rows, drawn by a hash, and their most frequent words."""
+def even_quota(sizes: list[int], most: int) -> float:
+    """The limit for each size at which all of them together come to ``most``, or to their sum if that is less."""
+    left = float(most)
+    for k, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - k) >= left:
+            return left / (len(sizes) - k)
+        left -= size
+    return float(max(sizes, default=0))
+
+
+def train(labelled: DataFrame, most_rows: int = 20_000, most_words: int = 100_000, least_rows: int = 50) -> Model:
+    """Learn from (text, lang): about ``most_rows`` rows, drawn by a hash, and their most frequent words.
+
+    Rows and words are shared out evenly, so a rare language is learned from all it has,
+    however large the others are. Every language gets about ``least_rows`` rows if it has them.
+    """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, most_rows / max(1, labelled.count()))
-    drawn = labelled.where(is_drawn("text", share))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row for each language
+    quota = max(least_rows, even_quota(list(sizes.values()), most_rows))
+    shares = labelled.sparkSession.createDataFrame([(k, min(1.0, quota / n)) for k, n in sizes.items()], "lang string, share double")
+    drawn = labelled.join(F.broadcast(shares), "lang").where(is_drawn("text", F.col("share")))
     words = F.explode(F.split(F.lower(F.regexp_replace("text", r"[^\p{L}]+", " ")), " "))
     counts = drawn.select("lang", words.alias("word")).where("word <> ''").groupBy("lang", "word").count()
-    return Model([tuple(r) for r in counts.orderBy(F.desc("count"), "lang", "word").limit(most_words).collect()])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= most_words).orderBy("rank", "lang").limit(most_words)
+    return Model([tuple(r) for r in best.select("lang", "word", "count").collect()])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

@@ -206,6 +206,15 @@ def test_language_of_held_out_documents(spark, medium, docs, empty):
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
 
 
+def test_rare_languages_are_learned_beside_large_ones(spark):
+    rnd = random.Random(6)
+    text = lambda letters: " ".join("".join(rnd.choice(letters) for _ in range(5)) for _ in range(20))
+    rows = [(text("abcdefgh"), "large") for _ in range(3000)] + [(text("stuvwxyz"), "rare") for _ in range(4)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), most_rows=60, most_words=150, least_rows=5)
+    assert model.predict([text("stuvwxyz"), text("abcdefgh")])[0] == ["rare", "large"]
+    assert language_id.even_quota([3000, 4], 60) == 56 and language_id.even_quota([3, 4], 60) == 4
+
+
 def test_secrets_confirmed_by_structure():
     import base64
 
