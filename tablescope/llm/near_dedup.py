@@ -2,7 +2,7 @@
 
 Texts with equal shingle sets are first folded into one. The rest are grown into trees: a
 node holds texts that agree on the minwise shingles chosen along its path. A node that is
-still large branches again, on one or two further minwise values picked by the node itself.
+still large branches again, on two further minwise values picked by the node itself.
 A small node is compared exhaustively on the full sets. Each tree starts from its own minwise value, so the
 chance that a similar pair is parted in all trees falls geometrically with their number.
 The number of trees, their branching and the first look at sketches follow from the
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil, comb, log
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +30,33 @@ MOST_TEXTS = 2000  # of a small node
 MOST_SHINGLES = 2_000_000  # of a small node
 PERCENT = 85
 STAGE_PERCENT = 80  # for training data, where a near copy left in costs more than a text left out
-MISS = 1e-6  # chance to lose a pair at the threshold, for the roots of all trees and for the sketches
+MISS = 1e-5  # chance to lose a pair at the threshold in all trees, if its nodes branch to the full depth
 
 
-def tree_count(percent: int) -> int:
-    """Trees whose roots all part a pair at the threshold with a chance of at most ``MISS``."""
-    return ceil(log(MISS) / log(1 - percent / 100))
+def miss_rate(percent: int, trees: int, depth: int) -> float:
+    """Chance that ``trees`` trees, branching ``depth`` times, all part a pair at the threshold.
+
+    All trees branch on the same minwise values, so the chance is taken for each number of
+    them that the pair may share.
+    """
+    share, missed = percent / 100, 0.0
+    for k in range(SKETCH + 1):
+        together = 1.0
+        for _ in range(depth):
+            together = 1 - (1 - k / SKETCH * together) ** 2
+        missed += comb(SKETCH, k) * share**k * (1 - share) ** (SKETCH - k) * (1 - share * together) ** trees
+    return missed
+
+
+def tree_count(percent: int, depth: int) -> int:
+    """The fewest trees that miss a pair at the threshold with a chance of at most ``MISS``."""
+    return next(trees for trees in range(1, 1000) if miss_rate(percent, trees, depth) <= MISS)
 
 
 def least_equal(percent: int) -> int:
-    """Sketch bytes in which a pair at the threshold agrees, but for a chance of at most ``MISS``."""
+    """Sketch bytes in which a pair at the threshold agrees, but for a chance of at most a tenth of ``MISS``."""
     share, below, k = percent / 100, 0.0, 0
-    while (below := below + comb(SKETCH, k) * share**k * (1 - share) ** (SKETCH - k)) <= MISS:
+    while (below := below + comb(SKETCH, k) * share**k * (1 - share) ** (SKETCH - k)) <= MISS / 10:
         k += 1
     return k
 
@@ -127,7 +142,7 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _grow(texts: DataFrame, depth: int, percent: int) -> DataFrame:
+def _grow(texts: DataFrame, depth: int) -> DataFrame:
     """Small nodes of all trees as (node, doc_id), from (doc_id, n_shingles, roots, sketch)."""
     members = texts.select("doc_id", "n_shingles", F.posexplode("roots").alias("tree", "value"))
     members = members.select(F.xxhash64("tree", "value").alias("node"), "doc_id", "n_shingles")
@@ -145,21 +160,15 @@ def _grow(texts: DataFrame, depth: int, percent: int) -> DataFrame:
             break
         members = members.join(large, "node")
         if level < depth:
-            members = _branch(members, texts, percent)
+            members = _branch(members, texts)
         else:
             leaves.append(_blocks(members))
     return reduce(DataFrame.unionByName, leaves)
 
 
-def _branch(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Divide nodes by their texts' minwise values, each node choosing anew which values.
-
-    A node branches on one value, and on a second one with the probability that makes
-    1 / similarity branches on average: a pair at the threshold then stays together in one branch on
-    average, while the rows of a tree don't multiply from level to level.
-    """
-    second = F.pmod(F.xxhash64("node"), F.lit(percent)) < 100 - percent
-    choice = F.explode(F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("branch")
+def _branch(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Divide nodes by two of their texts' minwise values, chosen anew by each node."""
+    choice = F.explode(F.array(F.lit(0), F.lit(1))).alias("branch")
     rows = members.select("node", "doc_id", "n_shingles", choice).join(texts.select("doc_id", "sketch"), "doc_id")
     place = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
     value = F.substring("sketch", place + 1, F.lit(1))
@@ -184,7 +193,7 @@ def near_groups(docs: DataFrame, depth: int = 6, percent: int = PERCENT) -> Data
     """
     schema = "doc_id long, n_shingles long, digest_a long, digest_b long, roots array<long>, sketch binary"
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text")
-    trees, least = tree_count(percent), least_equal(percent)
+    trees, least = tree_count(percent, depth), least_equal(percent)
     sketches = written(texts.mapInArrow(lambda batches: _sketch(batches, trees), schema), "sketches")
     same = ["digest_a", "digest_b"]
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -192,7 +201,7 @@ def near_groups(docs: DataFrame, depth: int = 6, percent: int = PERCENT) -> Data
     distinct = usable.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     distinct = written(distinct.select("doc_id", "n_shingles", "roots", "sketch"), "distinct")
 
-    leaves = _grow(distinct, depth, percent).join(distinct.select("doc_id", "sketch"), "doc_id")
+    leaves = _grow(distinct, depth).join(distinct.select("doc_id", "sketch"), "doc_id")
     # Comparing takes far more time than its few bytes suggest, so both steps are dealt to all tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = leaves.repartition(tasks, "node").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("m"))

@@ -138,6 +138,14 @@ def test_rows_without_or_with_repeated_ids_are_documents_of_their_own(spark):
     assert abs(sum(len(t.split()) for t in mixed) - 1.5 * words) <= 128 and max(len(t.split()) for t in mixed) > 220
 
 
+def test_similar_pairs_survive_branching(spark):
+    members = spark.range(200).selectExpr("id AS node", "id AS doc_id", "1L AS n_shingles")
+    texts = spark.range(200).selectExpr("id AS doc_id", f"cast(repeat('a', {near_dedup.SKETCH}) AS binary) AS sketch")
+    assert near_dedup._branch(members, texts).groupBy("doc_id").count().where("count <> 2").isEmpty()
+    for percent in (80, 85):
+        assert near_dedup.miss_rate(percent, near_dedup.tree_count(percent, 6), 6) <= 1e-5
+
+
 def test_near_copies_from_four_fifths_leave_the_training_set(spark):
     words = [f"w{k}" for k in range(104)]  # 100 shingles; a changed word in the middle takes five of them
     changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
