@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,34 @@ class BlockedStatementError(PermissionError):
 
 @dataclass
 class BoundedResult:
-    """Rows of a capped statement (empty when refused) and its status: 'ok' or 'blocked: <categories>'."""
+    """Rows of a capped statement (empty when refused) and its status: 'ok' or 'blocked: <categories>'.
+
+    The counts are taken when first asked for; the full result is counted only when the rows
+    reach the cap.
+    """
 
     rows: DataFrame
     row_limit: int
     status: str = "ok"
+    full: DataFrame | None = None
+
+    @cached_property
+    def rows_returned(self) -> int:
+        return self.rows.count()
+
+    @property
+    def at_cap(self) -> bool:
+        return self.rows_returned == self.row_limit
+
+    @cached_property
+    def rows_available(self) -> int | None:
+        """Rows without the cap; None when the cap was not reached."""
+        return self.full.count() if self.at_cap and self.full is not None else None
+
+    @property
+    def limited(self) -> bool:
+        """Whether the cap left rows out."""
+        return (self.rows_available or 0) > self.rows_returned
 
 
 def check_cap(cap: int) -> int:
@@ -74,11 +98,25 @@ def _runnable_text(spark: SparkSession, statement: str) -> str:
     return spark.createDataFrame([(statement,)], "s string").select(runnable(F.col("s"))).first()[0]
 
 
-_JAVA_CALL = re.compile(r"\b(java_method|reflect|try_reflect)\b", re.IGNORECASE)
+_JAVA_WORD = re.compile(r"java_method|reflect|identifier", re.IGNORECASE)
+
+
+def calls_java(rows: DataFrame) -> bool:
+    """Whether the analysed plan of ``rows`` holds a function that calls Java code by name."""
+    seq = lambda found: [found.apply(i) for i in range(found.length())]
+    waiting = [(rows._jdf.queryExecution().analyzed(), True)]
+    while waiting:
+        node, is_plan = waiting.pop()
+        if "Reflect" in node.getClass().getSimpleName():
+            return True
+        waiting += [(c, is_plan) for c in seq(node.children())]
+        if is_plan:
+            waiting += [(c, True) for c in seq(node.subqueries())] + [(e, False) for e in seq(node.expressions())]
+    return False
 
 
 def writes(spark: SparkSession, text: str) -> bool:
-    """Whether Spark's own parser finds a write or command in ``text``, or it names a function that calls Java code.
+    """Whether Spark's own parser finds a write or command in ``text``.
 
     The keyword rules read quotes as the audited dialect does; Spark also knows backslash
     escapes, so only its parser says for certain what would run.
@@ -93,7 +131,7 @@ def writes(spark: SparkSession, text: str) -> bool:
             return True
         children = node.children()
         waiting += [children.apply(i) for i in range(children.length())]
-    return bool(_JAVA_CALL.search(text))
+    return False
 
 
 def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> BoundedResult:
@@ -107,12 +145,12 @@ def execute_bounded(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT)
         blocked = ", ".join(dict.fromkeys(categories))
         return BoundedResult(spark.createDataFrame([], "blocked string").limit(0), cap, f"blocked: {blocked}")
     text, top = spark_sql_text(_runnable_text(spark, statement))
-    if writes(spark, text):
+    result = None if writes(spark, text) else spark.sql(text)
+    if result is None or (_JAVA_WORD.search(text) and calls_java(result)):
         return BoundedResult(spark.createDataFrame([], "blocked string").limit(0), cap, "blocked: write")
-    result = spark.sql(text)
     if top is not None:
         result = result.limit(top)
-    return BoundedResult(result.limit(cap), cap)
+    return BoundedResult(result.limit(cap), cap, full=result)
 
 
 def summary(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> DataFrame:
@@ -120,17 +158,7 @@ def summary(spark: SparkSession, statement: str, cap: int = CAP_DEFAULT) -> Data
     res = execute_bounded(spark, statement, cap)
     if res.status != "ok":
         raise BlockedStatementError([res.status[len("blocked: "):]])
-    returned = res.rows.count()
-    at_cap = returned == cap
-    available = None
-    if at_cap:
-        text, top = spark_sql_text(_runnable_text(spark, statement))
-        full = spark.sql(text)
-        if top is not None:
-            full = full.limit(top)
-        available = full.count()
-    limited = available is not None and available > returned
     return spark.createDataFrame(
-        [(cap, returned, at_cap, available, limited)],
+        [(cap, res.rows_returned, res.at_cap, res.rows_available, res.limited)],
         "row_limit int, rows_returned bigint, at_cap boolean, rows_available bigint, limited boolean",
     )

@@ -29,7 +29,7 @@ from tablescope.functions.types import (
     matches_key_types,
     type_text,
 )
-from tablescope.operators.profile import ColumnRef, column_refs, distinct_counts, sketch_value
+from tablescope.operators.profile import ColumnRef, column_refs, distinct_counts, distinct_values, frequency_tables, sketch_value
 
 PK = "PRIMARY KEY"
 UNIQUE = "UNIQUE"
@@ -160,6 +160,21 @@ def exact_uniqueness(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> Dat
     return distinct_counts(tables, refs)
 
 
+SLICES = 64
+
+
+def without_early_repeats(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> list[ColumnRef]:
+    """The columns in which no value repeats among those of one hash slice.
+
+    Most columns that are no keys repeat many values, so a sixty-fourth of the values gives them
+    away; only the others need a count of all values.
+    """
+    slices = frequency_tables(tables, refs, slices=SLICES)
+    repeats = distinct_counts(tables, refs, slices).where("max_frequency > 1").select("table_name", "column_name")
+    found = {tuple(r) for r in repeats.collect()}  # at most a row for each column
+    return [r for r in refs if (r.table, r.name) not in found]
+
+
 def structural_key_candidates(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -204,6 +219,8 @@ def structural_key_candidates(
         if prune == "hll" and f["estimate"] is not None and f["estimate"] < 0.7 * f["non_null"]:
             continue
         survivors.append(r)
+    if survivors:
+        survivors = without_early_repeats(tables, survivors)
     if not survivors:
         return spark.createDataFrame([], schema)
     meta = spark.createDataFrame(
@@ -213,8 +230,8 @@ def structural_key_candidates(
         ],
         schema,
     )
-    checked = exact_uniqueness(tables, survivors).where(F.col("max_frequency") == 1)
-    return meta.join(checked.select("table_name", "column_name"), ["table_name", "column_name"], "left_semi")
+    checked = distinct_values(tables, survivors).withColumnRenamed("distinct_count", "non_null_rows")  # no value twice
+    return meta.join(checked, ["table_name", "column_name", "non_null_rows"], "left_semi")
 
 
 CANDIDATE_SCHEMA = T.StructType(

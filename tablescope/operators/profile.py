@@ -12,7 +12,14 @@ A profile of any number of columns runs as two kinds of work:
   and, for text columns, the k most frequent values. The partial aggregate before
   the shuffle folds a hot value to one row per task, never one task for all its rows.
   Values compare in their own type (NaN is one value, 0.0 equals -0.0, decimals by
-  value) and become text only after aggregation.
+  value) and become text only after aggregation;
+* bit words for the distinct values of integers, dates and timestamps: 64 neighbouring values
+  share one group, whose bits say which of them occur. Ids and dates lie close together, so a
+  column of ten million ids shuffles some hundred thousand words; scattered values cost no more
+  than a frequency table.
+
+Columns of long texts are counted by a short key (the text's beginning and its SHA-256), and
+only the most frequent ones are looked up again in full.
 
 Several ``count(distinct)`` in one aggregate would plan an ``Expand`` that copies
 every row once per column; grouping by (column, value) per type avoids it.
@@ -30,6 +37,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.like import like
 from tablescope.functions.types import category, type_text
+from tablescope.sources.written import written
 
 BLOCKS_ALL = frozenset({"numeric", "datetime", "string", "top"})
 
@@ -189,7 +197,10 @@ def typed_stats(table: str, df: DataFrame, refs: list[ColumnRef], blocks=BLOCKS_
 TYPED_CHUNK_COLUMNS = 200
 
 
-def typed_stats_frame(spark, per_table: dict[str, tuple[DataFrame, list[ColumnRef]]], blocks=BLOCKS_ALL) -> DataFrame:
+TYPED_SCHEMA = T.StructType([T.StructField(n, dt) for n, dt in PROFILE_STRUCT_FIELDS])
+
+
+def typed_stats_rows(per_table: dict[str, tuple[DataFrame, list[ColumnRef]]], blocks=BLOCKS_ALL) -> list[tuple]:
     """Typed statistics of several tables; the per-table (per-chunk) aggregates run as concurrent jobs."""
     items = [
         (t, df, refs[i : i + TYPED_CHUNK_COLUMNS])
@@ -199,8 +210,7 @@ def typed_stats_frame(spark, per_table: dict[str, tuple[DataFrame, list[ColumnRe
     workers = max(1, min(4, len(items)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         parts = list(pool.map(lambda x: typed_stats(x[0], x[1], x[2], blocks), items))
-    rows = [r for part in parts for r in part]
-    return spark.createDataFrame(rows, T.StructType([T.StructField(n, dt) for n, dt in PROFILE_STRUCT_FIELDS]))
+    return [r for part in parts for r in part]
 
 
 def frequencies(df: DataFrame, ref: ColumnRef) -> DataFrame:
@@ -213,7 +223,7 @@ def _frequency_value(ref: ColumnRef) -> tuple[str, Column]:
     """(type key, value) a column is counted by in the frequency tables.
 
     Types are widened only where the cast keeps every value apart (integers to bigint,
-    float to double, decimals of one scale to precision 38, dates to their midnight), so
+    float to double, decimals of one scale to precision 18 or 38, dates to their midnight), so
     counts stay exact while fewer frequency tables - fewer shuffles - are needed.
     """
     c = F.col(f"`{ref.name}`")
@@ -223,7 +233,8 @@ def _frequency_value(ref: ColumnRef) -> tuple[str, Column]:
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         return "double", c.cast("double")
     if isinstance(dt, T.DecimalType):
-        return f"decimal(38,{dt.scale})", c.cast(T.DecimalType(38, dt.scale))
+        widest = T.DecimalType(18 if dt.precision <= 18 else 38, dt.scale)  # up to 18 digits fit a long
+        return widest.simpleString(), c.cast(widest)
     if isinstance(dt, (T.DateType, T.TimestampNTZType)):
         return "timestamp_ntz", c.cast("timestamp_ntz")
     if isinstance(dt, (T.StringType, T.CharType, T.VarcharType)):
@@ -237,7 +248,69 @@ def _value_type_key(ref: ColumnRef) -> str:
     return _frequency_value(ref)[0]
 
 
-def frequency_tables(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dict[str, DataFrame]:
+LONG_TEXT = 96  # characters from which on a text of a column of long texts is counted by its key
+KEY_START = 32  # characters of the text that its key begins with
+
+
+def text_key(c: Column) -> Column:
+    """A key for texts of any length: short ones stand for themselves, others for their beginning and SHA-256.
+
+    The keys of long texts have exactly ``LONG_TEXT`` characters, and no short text is that long.
+    """
+    return F.when(F.char_length(c) < LONG_TEXT, c).otherwise(F.concat(F.substring(c, 1, KEY_START), F.sha2(c.cast("binary"), 256)))
+
+
+def word_code(ref: ColumnRef, spark) -> Column | None:
+    """A bigint that tells a column's values apart and keeps neighbours together; None for other types.
+
+    A timestamp is its seconds in the lower 44 bits and its microseconds above them, so that
+    whole seconds are neighbours. Local timestamps have a code only in a session without
+    clock changes, where they convert one to one.
+    """
+    c = F.col(f"`{ref.name}`")
+    if isinstance(ref.dtype, (T.IntegralType, T.BooleanType)):
+        return c.cast("bigint")
+    if isinstance(ref.dtype, T.DateType):
+        return F.unix_date(c).cast("bigint")
+    plain = isinstance(ref.dtype, T.TimestampNTZType) and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT", "Z")
+    if plain or isinstance(ref.dtype, T.TimestampType):
+        ts = c.cast("timestamp")
+        rest = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+        return F.shiftleft(rest, 44).bitwiseOR(F.unix_seconds(ts).bitwiseAND(F.lit((1 << 44) - 1)))
+    return None
+
+
+def distinct_words(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> DataFrame:
+    """(table_name, column_name, distinct_count) of columns that have a ``word_code``."""
+    spark = next(iter(tables.values())).sparkSession
+    per_table: dict[str, list[Column]] = {}
+    for cid, ref in enumerate(refs):
+        per_table.setdefault(ref.table, []).append(F.struct(F.lit(cid).alias("cid"), word_code(ref, spark).alias("v")))
+    codes = reduce(DataFrame.unionByName, [tables[t].select(F.inline(F.array(*pairs))) for t, pairs in per_table.items()])
+    bit = F.expr("shiftleft(1L, cast(v & 63 AS int))")
+    words = codes.where("v IS NOT NULL").groupBy("cid", F.shiftright("v", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    counts = words.groupBy("cid").agg(F.sum(F.bit_count("bits")).cast("bigint").alias("n"))
+    found = _ids(refs, spark).join(counts, "cid", "left")
+    return found.select("table_name", "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("distinct_count"))
+
+
+def distinct_values(tables: dict[str, DataFrame], refs: list[ColumnRef], freqs=None, counted: list[ColumnRef] | None = None) -> DataFrame:
+    """(table_name, column_name, distinct_count) of all columns, by bit words where their type allows.
+
+    ``counted`` are the columns that the frequency tables ``freqs`` cover already.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    in_words = [r for r in refs if word_code(r, spark) is not None]
+    rest = counted if counted is not None else [r for r in refs if r not in in_words]
+    parts = [distinct_words(tables, in_words)] if in_words else []
+    if rest:
+        parts.append(distinct_counts(tables, rest, freqs).select("table_name", "column_name", "distinct_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def frequency_tables(
+    tables: dict[str, DataFrame], refs: list[ColumnRef], long_texts: list[ColumnRef] = (), slices: int = 1
+) -> dict[str, DataFrame]:
     """Frequency tables (cid, v, f) of many columns, one per value type.
 
     Columns sharing a type are unpivoted together (``inline`` of (cid, value) pairs,
@@ -245,17 +318,26 @@ def frequency_tables(tables: dict[str, DataFrame], refs: list[ColumnRef]) -> dic
     ``groupBy(cid, v)`` - one shuffle - serves every column of that type. ``cid`` is the
     column's index in ``refs``. Each value appears once per row and column, as in a
     per-column branch; the partial aggregate before the shuffle folds a hot value to one
-    row per task.
+    row per task. Columns among ``long_texts`` are counted by ``text_key``, in a table of
+    their own. With ``slices``, only values of one of so many hash slices are counted.
     """
+
+    def value(ref: ColumnRef) -> Column:
+        v = _frequency_value(ref)[1]
+        if ref in long_texts:
+            v = text_key(v)
+        return v if slices == 1 else F.when(F.pmod(F.xxhash64(v), F.lit(slices)) == 0, v)
+
     by_type: dict[str, dict[str, list[tuple[int, ColumnRef]]]] = {}
     for cid, ref in enumerate(refs):
-        by_type.setdefault(_value_type_key(ref), {}).setdefault(ref.table, []).append((cid, ref))
+        key = "long" if ref in long_texts else _value_type_key(ref)
+        by_type.setdefault(key, {}).setdefault(ref.table, []).append((cid, ref))
     out = {}
     for key, per_table in by_type.items():
         pieces = []
         for table, items in per_table.items():
             pairs = F.array(
-                *[F.struct(F.lit(cid).alias("cid"), _frequency_value(r)[1].alias("v")) for cid, r in items]
+                *[F.struct(F.lit(cid).alias("cid"), value(r).alias("v")) for cid, r in items]
             )
             pieces.append(tables[table].select(F.inline(pairs)))
         values = reduce(lambda a, b: a.unionByName(b), pieces)
@@ -317,10 +399,12 @@ def top_values_long(tables: dict[str, DataFrame], refs: list[ColumnRef], k: int
         for key, f in freqs.items()
         if key in text_types
     ]
-    if not branches:
+    if not branches and "long" not in freqs:
         return spark.createDataFrame(
             [], "table_name string, column_name string, rank int, value string, frequency bigint"
         )
+    if "long" in freqs:
+        branches.append(long_frequent_texts(tables, refs, freqs["long"], k))
     longform = reduce(lambda a, b: a.unionByName(b), branches)
     w = Window.partitionBy("cid").orderBy(F.desc("frequency"), F.asc("value"))
     ranked = longform.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -329,6 +413,25 @@ def top_values_long(tables: dict[str, DataFrame], refs: list[ColumnRef], k: int
     )
 
 
+def long_frequent_texts(tables: dict[str, DataFrame], refs: list[ColumnRef], keys: DataFrame, k: int) -> DataFrame:
+    """(cid, value, frequency) of texts that may be among the k most frequent, from frequencies by ``text_key``.
+
+    Texts rank by frequency and their first characters; those equal in both at the k-th place
+    all stay. The few keys left are written, and only their texts are read again.
+    """
+    w = Window.partitionBy("cid").orderBy(F.desc("f"), F.substring("v", 1, KEY_START))
+    found = written(keys.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k).select("cid", "v", "f"), "frequent-texts")
+    texts = []
+    for table, df in tables.items():
+        columns = [(cid, F.col(f"`{r.name}`").cast("string")) for cid, r in enumerate(refs) if r.table == table and r.category == "string"]
+        if columns:
+            pairs = F.array(*[F.struct(F.lit(cid).alias("cid"), F.when(F.char_length(c) >= LONG_TEXT, c).alias("text")) for cid, c in columns])
+            texts.append(df.select(F.inline(pairs)).where("text IS NOT NULL"))
+    texts = reduce(DataFrame.unionByName, texts).withColumn("v", text_key(F.col("text")))
+    whole = texts.join(found.where(F.char_length("v") == LONG_TEXT).select("cid", "v"), ["cid", "v"]).groupBy("cid", "v", "text").agg(F.lit(1))
+    return found.join(whole, ["cid", "v"], "left").select("cid", F.coalesce("text", "v").alias("value"), F.col("f").alias("frequency"))
+
+
 def top_values_arrays(top_long: DataFrame) -> DataFrame:
     """Fold top-k rows (at most k per column) into one ordered array per column."""
     return top_long.groupBy("table_name", "column_name").agg(
@@ -362,20 +465,23 @@ def profile(
     if not all_refs:
         raise ValueError("no columns to profile")
     spark = next(iter(tables.values())).sparkSession
-    out = typed_stats_frame(spark, {t: (tables[t], refs) for t, refs in refs_by_table.items()}, blocks)
+    rows = typed_stats_rows({t: (tables[t], refs) for t, refs in refs_by_table.items()}, blocks)
+    out = spark.createDataFrame(rows, TYPED_SCHEMA)
+    mean_length = dict(zip(all_refs, (r[-1] or 0 for r in rows), strict=True))
+    long_texts = [r for r in all_refs if mean_length[r] >= LONG_TEXT]
     keys = ["table_name", "column_name"]
-    freqs = frequency_tables(tables, all_refs) if distinct else None
+    text_refs = [r for r in all_refs if r.category == "string"]
+    wants_top = "top" in blocks and text_refs and top_k > 0
+    counted = [r for r in all_refs if word_code(r, spark) is None] if distinct else text_refs
+    freqs = frequency_tables(tables, counted, long_texts) if counted and (distinct or wants_top) else None
+    if freqs and "long" in freqs and wants_top:  # read three times below
+        freqs["long"] = written(freqs["long"], "text-frequencies")
     if distinct:
-        out = out.join(
-            distinct_counts(tables, all_refs, freqs).drop("max_frequency", "repeated_values"), keys, "left"
-        )
+        out = out.join(distinct_values(tables, all_refs, freqs, counted), keys, "left")
     else:
         out = out.withColumn("distinct_count", _null(T.LongType()))
-    text_refs = [r for r in all_refs if r.category == "string"]
-    if "top" in blocks and text_refs and top_k > 0:
-        if freqs is None:
-            freqs = frequency_tables(tables, all_refs)
-        out = out.join(top_values_arrays(top_values_long(tables, all_refs, top_k, freqs)), keys, "left")
+    if wants_top:
+        out = out.join(top_values_arrays(top_values_long(tables, counted, top_k, freqs)), keys, "left")
         # A text column with no non-null value has an empty list of frequent values.
         out = out.withColumn(
             "top_values",
