@@ -22,13 +22,27 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def row_key(docs: DataFrame) -> Column:
-    """A 64-bit hash of all columns of a row, for joins where ids are missing or given twice.
+def with_keys(docs: DataFrame) -> DataFrame:
+    """(key, row) for each row of ``docs``: a 128-bit hash of all its columns, and the row as a struct.
 
-    Only equal rows share a key, but for one chance in 2**64 for each two rows. Hashes pass
-    over nulls, so the places of nulls count as well.
+    Keys serve joins where ids are missing or given twice. Only equal rows share one. Hashes
+    pass over nulls, so the places of nulls count as well.
     """
-    return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    values = [*[F.col(f"`{c}`") for c in docs.columns], *[F.col(f"`{c}`").isNull() for c in docs.columns]]
+    key = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    return docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+MOST_LISTED = 2_000_000  # rows of a few numbers each, some 100 MB in an executor's memory
+
+
+def short_list(rows: DataFrame) -> DataFrame:
+    """A written table of keys, marked for a broadcast if it is short enough.
+
+    Joined with whole texts, a short list then leaves the texts where they are. A longer one
+    gives the same result through a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= MOST_LISTED else rows
 
 
 def is_drawn(key: str, share: float | Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import SPACES, read, row_key, written
+from tablescope.llm.common import SPACES, read, short_list, with_keys, written
 
 DUPLICATES_SQL = """
 WITH d AS (
@@ -71,16 +71,16 @@ def drop_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
 
     Rows that repeat both id and text are reduced to one as well.
     """
-    keyed = docs.withColumn("_key", row_key(docs))
-    groups = written(_groups(keyed.select("_key", "doc_id", "text"), support).where("group_size > 1"), "groups")
-    stay = groups.where("kept").groupBy("text_sha256", "_key").agg(F.count(F.lit(1)).alias("n"))
-    stay = written(stay.groupBy("text_sha256").agg(F.min(F.struct("_key", "n")).alias("s")).select("s.*"), "first-copies")
-    dropped = groups.select("_key").distinct().join(stay.where("n = 1"), "_key", "left_anti")
-    rest = keyed.join(written(dropped, "copies"), "_key", "left_anti")
-    repeated = stay.where("n > 1").select("_key")
+    keyed = with_keys(docs)
+    groups = written(_groups(keyed.select("key", "row.doc_id", "row.text"), support).where("group_size > 1"), "groups")
+    stay = groups.where("kept").groupBy("text_sha256", "key").agg(F.count(F.lit(1)).alias("n"))
+    stay = written(stay.groupBy("text_sha256").agg(F.min(F.struct("key", "n")).alias("s")).select("s.*"), "first-copies")
+    dropped = groups.select("key").distinct().join(stay.where("n = 1"), "key", "left_anti")
+    rest = keyed.join(short_list(written(dropped, "copies")), "key", "left_anti")
+    repeated = stay.where("n > 1").select("key")
     if not repeated.isEmpty():  # rows that are equal throughout
-        rest = rest.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return rest.select(docs.columns)
+        rest = rest.unionByName(keyed.join(short_list(repeated), "key", "left_semi").dropDuplicates(["key"]))
+    return rest.select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

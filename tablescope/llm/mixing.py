@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import SPACES, WORD, let, read, row_key, running_start, written
+from tablescope.llm.common import SPACES, WORD, let, read, running_start, with_keys, written
 from tablescope.llm.shingles import mix as scramble
 
 WEIGHTS = (5, 2, 1)
@@ -66,13 +66,13 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     while todo.any():  # places beyond the size are permuted again until they fall inside
         a, b = out[todo] >> half, out[todo] & low
         for turn in range(4):
-            a, b = b, a ^ (scramble(b + np.uint64((seed * 4 + turn) * 0x9E3779B9 + 1)) & low)
+            a, b = b, a ^ (scramble(b + np.uint64(((seed * 4 + turn) * 0x9E3779B9 + 1) % (1 << 64))) & low)
         out[todo] = (a << half) | b
         todo[todo] = out[todo] >= size
     return out.astype(np.int64)
 
 
-def _slots(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slots(parts: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """Blocks that each shard takes of each source, from its first slot there and its count."""
     for part in parts:
         for row in part.itertuples(index=False):
@@ -82,7 +82,7 @@ def _slots(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 turn, index = slot // row.blocks, slot % row.blocks
                 block = np.empty_like(index)
                 for t in np.unique(turn):
-                    block[turn == t] = permuted(index[turn == t], row.blocks, int(row.source_id) * 64 + int(t))
+                    block[turn == t] = permuted(index[turn == t], row.blocks, (seed << 26) + int(row.source_id) * 64 + int(t))
                 yield pd.DataFrame({"shard": row.shard, "source_id": row.source_id, "turn": turn, "block": block})
 
 
@@ -119,7 +119,9 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
         draws += [(shard, k, int(first[k]), int(n), int(blocks[k])) for k, n in enumerate(drawn) if n]
         first = first + drawn
     draws = spark.createDataFrame(draws, "shard long, source_id long, first_slot long, drawn long, blocks long")
-    taken = draws.repartition("shard", "source_id").mapInPandas(_slots, "shard long, source_id long, turn long, block long")
+    draws = draws.repartition("shard", "source_id")
+    # Written, so that Spark knows how many blocks there are before it joins them.
+    taken = written(draws.mapInPandas(lambda parts: _slots(parts, seed), "shard long, source_id long, turn long, block long"), "drawn")
 
     begin, last = F.floor(F.col("first") / block_words), F.floor((F.col("first") + F.col("size") - 1) / block_words)
     inside = known.where("size > 0").select("source_id", "first", "size", F.explode(F.sequence(begin, last)).alias("block"))
@@ -136,20 +138,22 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     blanks. Documents without words, or that the mix leaves out, are absent. Every row is a
     document of its own, whatever its doc_id; rows that are equal throughout should be one.
     """
-    keyed = docs.withColumn("_key", row_key(docs))
-    known, parts = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "text", "source"))
+    keyed = with_keys(docs)
+    known, parts = mix_sources(keyed.select(F.col("key").alias("doc_id"), "row.text", "row.source"))
     ordered = F.sort_array(F.collect_list(F.struct("word", "length")))
-    passes = parts.groupBy("source_id", "first", "turn").agg(ordered.alias("_parts"), F.sum("length").alias("_taken"))
+    passes = parts.groupBy("source_id", "first", "turn").agg(ordered.alias("parts"), F.sum("length").alias("taken"))
     passes = passes.join(known.where("size > 0"), ["source_id", "first"])
-    passes = written(passes.select(F.col("doc_id").alias("_key"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole")), "passes")
+    passes = written(passes.select(F.col("doc_id").alias("key"), "parts", (F.col("taken") == F.col("size")).alias("whole")), "passes")
     cut = let(
-        F.array_remove(F.split("text", SPACES), ""),
-        lambda w: F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(w, (p["word"] + 1).cast("int"), p["length"].cast("int")))), " "),
+        F.array_remove(F.split("row.text", SPACES), ""),
+        lambda w: F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(w, (p["word"] + 1).cast("int"), p["length"].cast("int")))), " "),
     )
-    rows = keyed.join(passes, "_key").withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut))
+    text = F.when(F.col("whole"), F.col("row.text")).otherwise(cut)
+    rows = keyed.join(passes, "key").select("row", text.alias("new_text"))
+    changed = {"text": F.col("new_text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        changed["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    return rows.select([changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

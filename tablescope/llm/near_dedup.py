@@ -2,7 +2,9 @@
 
 Texts with equal shingle sets are first folded into one. The rest are grown into trees: a
 node holds texts that agree on the minwise shingles chosen along its path. A node that is
-still large branches again, on two further minwise values picked by the node itself.
+still large is first compared with a few of its own texts, which settles large families of near
+copies at once: only texts outside the family still have to meet its members. With many of
+those left, it branches again, on two further minwise values picked by the node itself.
 A small node is compared exhaustively on the full sets. Each tree starts from its own minwise value, so the
 chance that a similar pair is parted in all trees falls geometrically with their number.
 The number of trees, their branching and the first look at sketches follow from the
@@ -17,17 +19,18 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import read, row_key, written
-from tablescope.operators.components import components
+from tablescope.llm.common import read, short_list, with_keys, written
 from tablescope.llm.shingles import mix, shingle_sets
 from tablescope.llm.tokens import small_groups
+from tablescope.operators.components import components
 
 SKETCH = 64  # minwise values kept as one byte each, for branching and for a first look at pairs
 MOST_TEXTS = 2000  # of a small node
 MOST_SHINGLES = 2_000_000  # of a small node
+PIVOTS = 8  # texts of a large node that all others are compared with first
 PERCENT = 85
 STAGE_PERCENT = 80  # for training data, where a near copy left in costs more than a text left out
 MISS = 1e-5  # chance to lose a pair at the threshold in all trees, if its nodes branch to the full depth
@@ -142,28 +145,85 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _grow(texts: DataFrame, depth: int) -> DataFrame:
-    """Small nodes of all trees as (node, doc_id), from (doc_id, n_shingles, roots, sketch)."""
+def _links_between(leaves: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among the texts of each small node of ``leaves`` (node, doc_id)."""
+    # Comparing takes far more time than its few bytes suggest, so both steps are dealt to all tasks.
+    tasks, least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), least_equal(percent)
+    leaves = leaves.join(sketches.select("doc_id", "sketch"), "doc_id")
+    nodes = leaves.repartition(tasks, "node").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("m"))
+    nodes = nodes.select(F.col("m.doc_id").alias("ids"), F.col("m.sketch").alias("sketches"))
+    cells = nodes.mapInArrow(lambda batches: _cells(batches, least), "cell array<long>").distinct()
+    inside = short_list(written(cells.select(F.xxhash64("cell").alias("cell"), F.explode("cell").alias("doc_id")), "cells"))
+    whole = texts.join(inside, "doc_id").repartition(tasks, "cell").groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
+    return written(whole.select("docs").mapInArrow(lambda batches: _links(batches, percent), "a long, b long"), "links")
+
+
+def _parts(n, weight):
+    """Blocks that a node of ``n`` texts and ``weight`` shingles is cut into, each half as large as a small node."""
+    return F.ceil(2 * F.greatest(n / MOST_TEXTS, weight / MOST_SHINGLES)).cast("int")
+
+
+def _block(parts):
+    return F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+
+
+def _grow(texts: DataFrame, depth: int, links_between) -> DataFrame:
+    """All links of all trees, from (doc_id, n_shingles, roots, sketch)."""
     members = texts.select("doc_id", "n_shingles", F.posexplode("roots").alias("tree", "value"))
     members = members.select(F.xxhash64("tree", "value").alias("node"), "doc_id", "n_shingles")
-    leaves = []
+    leaves, links, family = [], [], None
     for level in range(depth + 1):
         members = written(members, "members")
         size = (F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-        nodes = written(members.groupBy("node").agg(*size).where("n > 1"), "nodes")
-        is_small = (F.col("n") <= MOST_TEXTS) & (F.col("weight") <= MOST_SHINGLES) | (F.col("n") == 2)
+        nodes = members.groupBy("node").agg(*size).where("n > 1")
         # Trees often end in nodes with the same texts; one of them is enough.
-        small = nodes.where(is_small).groupBy("n", "who").agg(F.min("node").alias("node")).select("node")
-        leaves.append(members.join(small, "node").select("node", "doc_id"))
+        nodes = written(nodes.groupBy("n", "weight", "who").agg(F.min("node").alias("node")), "nodes")
+        is_small = (F.col("n") <= MOST_TEXTS) & (F.col("weight") <= MOST_SHINGLES) | (F.col("n") == 2)
+        leaves.append(members.join(nodes.where(is_small).select("node"), "node").select("node", "doc_id"))
         large = nodes.where(~is_small).select("node", "n", "weight")
         if large.isEmpty():
             break
-        members = members.join(large, "node")
+        members = written(members.join(large, "node"), "large")
+        if family is None:
+            links.append(links_between(_with_pivots(members)))
+            family = components(links[0]).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+            family = written(family, "families")
+        members, settled = _outside_families(members, family)
+        leaves.append(settled)
         if level < depth:
             members = _branch(members, texts)
         else:
             leaves.append(_blocks(members))
-    return reduce(DataFrame.unionByName, leaves)
+    return reduce(DataFrame.unionByName, [links_between(reduce(DataFrame.unionByName, leaves)), *links])
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Large nodes cut into blocks that all hold the same few texts of their node."""
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("node", "doc_id"), "doc_id"))
+    rows = members.withColumn("parts", _parts(F.col("n"), F.col("weight")))
+    pivots = rows.withColumn("rank", rank).where(F.col("rank") <= PIVOTS)
+    pivots = pivots.select("node", "doc_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("block"))
+    rows = rows.select("node", "doc_id", _block(F.col("parts")).alias("block")).unionByName(pivots).distinct()
+    return rows.select(F.xxhash64("node", "block").alias("node"), "doc_id")
+
+
+def _outside_families(members: DataFrame, family: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Large nodes that still have to branch, and small nodes in which the others' last pairs meet.
+
+    Members of a node's largest family are linked already. With few texts outside it, these join
+    every block of the family; with none, nothing is left to compare.
+    """
+    rows = members.join(family, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+    groups = rows.groupBy("node", "family").agg(F.count(F.lit(1)).alias("k"), F.sum("n_shingles").alias("w"))
+    core = groups.groupBy("node").agg(F.max(F.struct("k", "w", "family")).alias("core"))
+    rows = rows.join(written(core, "cores"), "node")
+    others, weight = F.col("n") - F.col("core.k"), F.col("weight") - F.col("core.w")
+    few = (others <= MOST_TEXTS // 2) & (weight <= MOST_SHINGLES // 2)
+    parts = _parts(F.col("core.k"), F.col("core.w"))
+    blocks = F.when(F.col("family") == F.col("core.family"), F.array(_block(parts))).otherwise(F.sequence(F.lit(0), parts - 1))
+    settled = rows.where(few & (others > 0)).select("node", "doc_id", F.explode(blocks).alias("block"))
+    settled = settled.select(F.xxhash64("node", F.lit("family"), "block").alias("node"), "doc_id")
+    return rows.where(~few).select(members.columns), settled
 
 
 def _branch(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -177,8 +237,7 @@ def _branch(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _blocks(members: DataFrame) -> DataFrame:
     """Cut nodes that stayed large into blocks and pair the blocks, so that every two texts still meet."""
-    parts = F.ceil(2 * F.greatest(F.col("n") / MOST_TEXTS, F.col("weight") / MOST_SHINGLES)).cast("int")
-    rows = members.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    rows = members.withColumn("parts", _parts(F.col("n"), F.col("weight"))).withColumn("own", _block(F.col("parts")))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return rows.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc_id")
 
@@ -193,7 +252,7 @@ def near_groups(docs: DataFrame, depth: int = 6, percent: int = PERCENT) -> Data
     """
     schema = "doc_id long, n_shingles long, digest_a long, digest_b long, roots array<long>, sketch binary"
     texts = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text")
-    trees, least = tree_count(percent, depth), least_equal(percent)
+    trees = tree_count(percent, depth)
     sketches = written(texts.mapInArrow(lambda batches: _sketch(batches, trees), schema), "sketches")
     same = ["digest_a", "digest_b"]
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -201,15 +260,7 @@ def near_groups(docs: DataFrame, depth: int = 6, percent: int = PERCENT) -> Data
     distinct = usable.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     distinct = written(distinct.select("doc_id", "n_shingles", "roots", "sketch"), "distinct")
 
-    leaves = _grow(distinct, depth).join(distinct.select("doc_id", "sketch"), "doc_id")
-    # Comparing takes far more time than its few bytes suggest, so both steps are dealt to all tasks.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = leaves.repartition(tasks, "node").groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("m"))
-    nodes = nodes.select(F.col("m.doc_id").alias("ids"), F.col("m.sketch").alias("sketches"))
-    cells = written(nodes.mapInArrow(lambda batches: _cells(batches, least), "cell array<long>").distinct(), "cells")
-    inside = cells.select(F.xxhash64("cell").alias("cell"), F.explode("cell").alias("doc_id"))
-    whole = inside.join(texts, "doc_id").repartition(tasks, "cell").groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
-    reached = components(whole.select("docs").mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
+    reached = components(_grow(distinct, depth, lambda leaves: _links_between(leaves, distinct, texts, percent)))
 
     joined = first.join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
     joined = joined.select(*same, F.coalesce("component", "first_id").alias("component_id"))
@@ -228,14 +279,14 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     The smallest doc_id of a group stays; rows without one are compared like all others, and
     stay only if their whole group has none.
     """
-    keyed = docs.withColumn("_key", row_key(docs))
-    groups = near_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), percent=STAGE_PERCENT)
-    members = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(keyed.select("_key", "doc_id"), "_key")
+    keyed = with_keys(docs).select(F.col("key.a").alias("key"), "row")
+    groups = near_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), percent=STAGE_PERCENT)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(keyed.select("key", "row.doc_id"), "key")
     members = written(members, "members")
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
     first = members.groupBy("component_id").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    dropped = members.join(first, "component_id").where(F.col("_key") != F.col("first._key")).select("_key")
-    return keyed.join(written(dropped, "near-copies"), "_key", "left_anti").select(docs.columns)
+    dropped = members.join(first, "component_id").where(F.col("key") != F.col("first.key")).select("key")
+    return keyed.join(short_list(written(dropped, "near-copies")), "key", "left_anti").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def pack_whole(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """``pack`` for pieces that carry their token ids: only lengths are sorted, and the ids join their places once."""
+    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "whole-pieces")
+    places = pack(pieces.select("doc_id", "piece", "length", "row"), capacity).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").drop("row")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Assemble packed pieces: sequence_id, length, doc_ids and ids, in the order of their offsets.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import SPACES, WORD, let, read, row_key, written
+from tablescope.llm.common import SPACES, WORD, let, read, written
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -204,8 +204,7 @@ def judge(docs: DataFrame, cutoff: float = CHI2_CUTOFF, min_group: int = 50) ->
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = written(text_statistics(docs).withColumn("base_failed", failed), "statistics").withColumns(_measures())
     pooled = _pooled(rows.where(~F.col("base_failed")), min_group)
-    pooled = written(pooled, "pooled")
-    judged = _distance(pooled, robust_fit(pooled))
+    judged = _distance(pooled, robust_fit(written(pooled.select("pool", *MEASURES), "pooled")))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     distance = F.sqrt(F.col("d2") / F.col("scale"))
     ordinary = (F.col("pool_size") < min_group) | (F.col("d2") <= cutoff * F.col("scale"))
@@ -216,10 +215,8 @@ def judge(docs: DataFrame, cutoff: float = CHI2_CUTOFF, min_group: int = 50) ->
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the quality rules reject."""
-    keyed = docs.withColumn("_key", row_key(docs))
-    verdicts = judge(keyed.select(F.col("_key").alias("doc_id"), "text", "lang", "source"))
-    rejected = written(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("_key")), "rejected")
-    return keyed.join(rejected, "_key", "left_anti").select(docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])  # rows travel with their counts, so no text is joined
+    return judge(docs.select(whole.alias("doc_id"), "text", "lang", "source")).where("kept").select("doc_id.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 ENCODED = re.compile(rf"(?<!\\(?=[nrt]))[A-Za-z0-9+/]{{40,}}(?:{BREAK.pattern}[A-Za-z0-9+/]{{40,}})*(?:{BREAK.pattern}[A-Za-z0-9+/]+)?={{0,2}}")
 KEY_HEAD = re.compile("M|AAAA|b3Blbn|30|0000|6[Ff]70")  # how the bytes that a key begins with are written
 PRIVATE = b"openssh-key-v1\0"
+LARGEST = 1 << 16  # bytes of a key; the longest in use have a fifth of that
 
 
 def is_asn1_key(data: bytes) -> bool:
@@ -117,16 +118,19 @@ def _key_at(lines: list[str], first: int) -> tuple[int, str] | None:
         is_asn1, is_private = head[:1] == b"\x30", head.startswith(PRIVATE)
         if len(head) < 16 or not (is_asn1 or is_private or head[4:].startswith((b"ssh-", b"ecdsa-"))):
             continue
-        most = _asn1_size(head) if is_asn1 else float("inf")
-        last, length, ends = first, 0, {}
-        while last < len(lines) and length * size // digits < most:
-            length, last = length + len(lines[last]), last + 1
-            if length % digits != 1:
-                ends[length * size // digits] = last
-        data = decode("".join(lines[first:last]))
-        for end in [most] if is_asn1 else _ssh_sizes(data):
-            if end in ends and (is_asn1_key if is_asn1 else is_ssh_key)(data[:end]):
-                return ends[end], "key" if is_asn1 else "ssh"
+        sizes = [_asn1_size(head)] if is_asn1 else [LARGEST >> 6, LARGEST >> 3, LARGEST]  # read on only where a key needs it
+        for most in sizes if sizes[0] <= LARGEST else []:
+            last, length, ends = first, 0, {}
+            while last < len(lines) and length * size // digits < most:
+                length, last = length + len(lines[last]), last + 1
+                if length % digits != 1:
+                    ends[length * size // digits] = last
+            data = decode("".join(lines[first:last]))
+            for end in [most] if is_asn1 else _ssh_sizes(data):
+                if end in ends and (is_asn1_key if is_asn1 else is_ssh_key)(data[:end]):
+                    return ends[end], "key" if is_asn1 else "ssh"
+            if last == len(lines):
+                break
         if is_private:  # cut short, but still a secret
             return last, "ssh"
     return None

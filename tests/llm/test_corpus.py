@@ -1,9 +1,11 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
+import base64
 import hashlib
 import json
 import os
 import random
+import re
 import uuid
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.llm import chat, exact_dedup, language_id, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
+from tablescope.llm.common import read
 from tablescope.llm.tokens import token_pieces, tokenizer_file, word_encoder
 from tablescope.session import path_join, shared_dir
 from tests.oracle import assert_same, duckdb_for
@@ -146,6 +149,23 @@ def test_similar_pairs_survive_branching(spark):
         assert near_dedup.miss_rate(percent, near_dedup.tree_count(percent, 6), 6) <= 1e-5
 
 
+def test_large_families_match_brute_force(spark, monkeypatch):
+    """Two families of near copies and texts at their edges, in nodes of at most 12 texts."""
+    monkeypatch.setattr(near_dedup, "MOST_TEXTS", 12)
+    rnd = random.Random(4)
+    word = lambda: "".join(rnd.choice("abcdeostn") for _ in range(6))
+    rows = []
+    for start in ([word() for _ in range(90)], [word() for _ in range(60)]):
+        for k in range(25):
+            words, edge = list(start), k % 5 == 0
+            first = rnd.randrange(len(words) - 12)
+            words[first : first + (6 if edge else 1)] = [word() for _ in range(6 if edge else 1)]
+            rows.append((len(rows), " ".join(words)))
+    rows += [(len(rows) + k, " ".join([rows[k][1], word(), word(), word()])) for k in range(0, 50, 7)]
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), depth=2).collect()}
+    assert got == components_by_brute_force(rows)
+
+
 def test_near_copies_from_four_fifths_leave_the_training_set(spark):
     words = [f"w{k}" for k in range(104)]  # 100 shingles; a changed word in the middle takes five of them
     changed = lambda *places: " ".join("new" if k in places else w for k, w in enumerate(words))
@@ -300,3 +320,24 @@ def test_toxicity_chain_on_held_out_texts(spark):
     chain = toxicity.train_chain(data.where("doc_id % 5 <> 0"), ["insult", "threat"])
     got = toxicity.score_toxicity(data.where("doc_id % 5 = 0"), chain).collect()
     assert np.mean([r.toxic == (r.doc_id % 6 == 0) for r in got]) > 0.97
+
+
+def test_long_lists_of_keys_take_linear_time():
+    """Made-up public keys, one after the other and with nothing between their lines."""
+    rnd = random.Random(12)
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    key = lambda: base64.b64encode(field(b"ssh-ed25519") + field(rnd.randbytes(32))).decode()
+    keys = [key() for _ in range(100_000)]
+    found = secrets.find_spans("\n".join(keys))
+    assert len(found) == len(keys) and {k for *_, k in found} == {"ssh"}
+
+
+def test_plain_secrets_match_plain_patterns(spark, small):
+    """Counts and digests of the registered result against a literal reading of the three patterns."""
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    kinds = {"assign": (assign, lambda m: len(m[2]) >= 12), "access": (re.compile("AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 18), "hex": (re.compile("[0-9a-f]+"), lambda m: len(m[0]) >= 16)}
+    texts = {r.doc_id: r.text or "" for r in read(spark, small, "documents").collect()}
+    for r in secrets.document_secrets(spark, small).collect():
+        spans = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, (p, holds)) in enumerate(kinds.items()) for m in p.finditer(texts[r.doc_id]) if holds(m)]
+        assert r.base_sha256 == hashlib.sha256(",".join(s[2] for s in sorted(spans)).encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[1] == n for s in spans) for n in range(3)]
