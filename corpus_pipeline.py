@@ -35,7 +35,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the texts and place them in sequences: one row per piece, with its ids and its place."""
-    return packing.pack(token_pieces(docs, tokenizer_file(), packing.CAPACITY))
+    return packing.pack_whole(token_pieces(docs, tokenizer_file(), packing.CAPACITY))
 
 
 STAGES = [
