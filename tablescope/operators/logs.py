@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.redaction import redact
 from tablescope.functions.sqltext import classify_statement, strip_comments
-from tablescope.operators.numbering import with_group_positions
+from tablescope.operators.ranks import values_at_ranks
 
 
 def redact_messages(df: DataFrame, message: str = "message", keep=None) -> DataFrame:
@@ -69,70 +69,13 @@ def statement_audit_summary(df: DataFrame) -> DataFrame:
     )
 
 
-# Fractions of the order statistics the latency summary reports, per target id.
-_TARGET_FRACTIONS = {0: 0.5, 1: 0.5, 2: 0.95, 3: 0.99}
-
-
-def values_at_group_ranks(vals: DataFrame, targets: DataFrame, accuracy: int = 10_000) -> DataFrame | None:
-    """(_g, _t, _v): the value at 0-based rank ``_r`` of each target ``_t`` of each group ``_g``.
-
-    ``vals`` is (_g, _v) without nulls; ``targets`` is (_g, _n, _t, _r) where target ``_t``
-    sits near fraction ``_TARGET_FRACTIONS[_t]`` of its group of ``_n`` values. No sort
-    of all values: one ``percentile_approx`` pass (rank error at most n / accuracy)
-    brackets each target in groups of at least ``accuracy`` values (smaller groups are
-    bounded and are not bracketed); one aggregate counts the values below each bracket;
-    inside a bracket, values are counted per distinct value and the target is found
-    from running counts, so a value repeated a million times is one row. Every target
-    must be found once, else None is returned and the caller sorts instead.
-    """
-    eps = 1.0 / accuracy
-    fractions = sorted({min(1.0, max(0.0, q + d)) for q in _TARGET_FRACTIONS.values() for d in (-4 * eps, 4 * eps)})
-    position = {f: i + 1 for i, f in enumerate(fractions)}  # 1-based, for element_at
-    lo_at = F.lit(None).cast("int")
-    hi_at = F.lit(None).cast("int")
-    for t, q in _TARGET_FRACTIONS.items():
-        lo_at = F.when(F.col("_t") == t, F.lit(position[min(1.0, max(0.0, q - 4 * eps))])).otherwise(lo_at)
-        hi_at = F.when(F.col("_t") == t, F.lit(position[min(1.0, max(0.0, q + 4 * eps))])).otherwise(hi_at)
-    sketches = vals.groupBy("_g").agg(F.percentile_approx("_v", fractions, accuracy).alias("_pa"))
-    big = F.col("_n") >= accuracy
-    brackets = targets.join(sketches, "_g").select(
-        "_g",
-        "_t",
-        "_r",
-        F.when(big, F.element_at("_pa", lo_at)).alias("_lo"),
-        F.when(big, F.element_at("_pa", hi_at)).alias("_hi"),
-    )
-    paired = vals.join(brackets, "_g")  # a few brackets per group
-    below = paired.groupBy("_g", "_t").agg(
-        F.count_if(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))).alias("_below")
-    )
-    inside = paired.where(
-        (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    )
-    counts = inside.groupBy("_g", "_t", "_r", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = F.sum("_c").over(
-        Window.partitionBy("_g", "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    picked = (
-        counts.withColumn("_cum", running)
-        .join(below, ["_g", "_t"])
-        .where((F.col("_below") + F.col("_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_below") + F.col("_cum")))
-        .select("_g", "_t", "_v")
-    )
-    picked = picked.checkpoint(eager=True)  # small: one row per target; fixed before the check
-    if picked.count() != targets.count():
-        return None
-    return picked
-
-
 def latency_summary(df: DataFrame, group: str, value: str) -> DataFrame:
     """Exact count, range, mean, sample spread, median and p95/p99 of ``value`` per group.
 
     p_q is the value at 0-based index min(floor(n * q), n - 1) of the sorted values;
     the median is the middle value or the mean of the two middle ones. The order statistics
-    are selected without sorting (``values_at_group_ranks``); only if that cannot confirm a
-    rank do they come from a distributed numbering of (group, value). Either way a group
-    with a third of all rows is spread over many tasks. Rows without a group form one.
+    are selected without sorting (``ranks``), so a group with a third of all rows is spread
+    over many tasks. Rows without a group form one.
     """
     vals = df.where(F.col(value).isNotNull()).select(F.struct(F.col(group).alias("k")).alias("_g"), F.col(value).cast("double").alias("_v"))
     stats = vals.groupBy("_g").agg(
@@ -150,14 +93,11 @@ def latency_summary(df: DataFrame, group: str, value: str) -> DataFrame:
         3: F.least(F.floor(n * 0.99), n - 1),
     }
     targets = stats.select(
-        "_g",
-        F.col("n").alias("_n"),
-        F.explode(F.array(*[F.struct(F.lit(t).alias("_t"), e.cast("bigint").alias("_r")) for t, e in idx.items()])).alias("x"),
-    ).select("_g", "_n", "x._t", "x._r")
-    picked = values_at_group_ranks(vals, targets)
-    if picked is None:
-        ranked = with_group_positions(vals, ["_g"], [F.col("_v")], "_rg")
-        picked = ranked.join(targets, "_g").where(F.col("_rg") == F.col("_r")).select("_g", "_t", "_v")
+        F.col("_g").alias("g"),
+        F.explode(F.array(*[F.struct(F.lit(t).alias("t"), e.cast("bigint").alias("r")) for t, e in idx.items()])).alias("x"),
+    ).select("g", "x.t", "x.r")
+    found = values_at_ranks(vals.toDF("g", "v"), targets.select("g", "r"))
+    picked = found.join(targets, ["g", "r"]).toDF("_g", "_r", "_v", "_t")
     at = picked.groupBy("_g").agg(
         *[F.max(F.when(F.col("_t") == t, F.col("_v"))).alias(name) for t, name in ((0, "_vlo"), (1, "_vhi"), (2, "p95_ms"), (3, "p99_ms"))]
     )

@@ -14,16 +14,14 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.shaping import cut_flag
 from tablescope.operators.numbering import with_positions
 from tablescope.operators.profile import ColumnNotFoundError
+from tablescope.operators.ranks import values_at_ranks
 
 # Sample size bounds and default.
 SAMPLE_MIN = 1
@@ -64,60 +62,12 @@ def sample_random(df: DataFrame, n: int, seed: int, key=None) -> DataFrame:
     return df.orderBy(score, *_cols(keys)).limit(n)
 
 
-def keys_at_ranks(df: DataFrame, key: str, ranks: list[int], total: int, eps: float = 1e-5) -> DataFrame | None:
-    """(row_number, key): the values of a unique numeric key at the given 1-based ranks.
-
-    No sort of the whole column: ``approxQuantile`` (error ``eps``) brackets every target
-    rank r between two keys lo <= key_r <= hi, one aggregate counts the keys below each
-    lo, and only the rows inside the brackets (about 6 * eps * N rows each) are numbered.
-    Every rank is checked exactly; None is returned if a bracket missed its rank, so the
-    caller can fall back to a full sort.
-    """
-    if not ranks or total == 0:
-        return None
-    dt = df.schema[key].dataType
-    if not isinstance(dt, T.NumericType):
-        return None
-    integral = isinstance(dt, T.IntegralType)
-    k = F.col(f"`{key}`")
-    probs = [max(0.0, r / total - 3 * eps) for r in ranks] + [min(1.0, r / total + 3 * eps) for r in ranks]
-    quantiles = df.approxQuantile(key, probs, eps)
-    if len(quantiles) != len(probs):
-        return None
-    m = len(ranks)
-    lo, hi = quantiles[:m], quantiles[m:]
-    if integral:
-        # Quantiles come back as doubles; widen to whole keys past the double's rounding step.
-        lo = [int(math.floor(x)) - int(math.ulp(x)) - 1 for x in lo]
-        hi = [int(math.ceil(x)) + int(math.ulp(x)) + 1 for x in hi]
-    below = df.agg(*[F.count_if(k < F.lit(a)).alias(f"b{i}") for i, a in enumerate(lo)]).first()
-    inside = [(k >= F.lit(a)) & (k <= F.lit(b)) for a, b in zip(lo, hi)]
-    in_any = reduce(lambda x, y: x | y, inside)
-    window_ids = F.filter(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(inside)]), lambda x: x.isNotNull())
-    offsets = df.sparkSession.createDataFrame(
-        [(i, int(below[f"b{i}"]), int(r)) for i, r in enumerate(ranks)], "w int, below bigint, target bigint"
-    )
-    candidates = df.where(in_any).select(k.alias("_k"), F.explode(window_ids).alias("w"))
-    local = F.row_number().over(Window.partitionBy("w").orderBy("_k"))
-    picked = (
-        candidates.withColumn("_local", local)
-        .join(F.broadcast(offsets), "w")  # one row per target rank
-        .where(F.col("below") + F.col("_local") == F.col("target"))
-        .select(F.col("target").alias("row_number"), F.col("_k").alias(key))
-    )
-    found = picked.collect()  # at most one row per target rank
-    if sorted(r["row_number"] for r in found) != sorted(ranks):
-        return None
-    return df.sparkSession.createDataFrame(found, picked.schema)
-
-
 def sample_modulo(df: DataFrame, n: int, key, key_is_unique: bool = True) -> DataFrame:
     """Evenly spaced rows: number rows 1..N by ``key``, keep multiples of max(N div n, 1), first n.
 
     Adds ``row_number`` (bigint) in front of the table's columns. For a unique numeric
-    key the kept keys are found by rank selection without sorting the column
-    (``keys_at_ranks``); if that cannot confirm a rank, or for other keys, only the key is
-    sorted and numbered. The kept keys (at most n, so the broadcast is bounded)
+    key the kept keys are found by rank selection without sorting the column (``ranks``); of
+    other keys, only the key is sorted and numbered. The kept keys (at most n, so the broadcast is bounded)
     are joined back to the table. A key that is not unique sorts whole rows, all
     columns breaking ties.
     """
@@ -127,9 +77,12 @@ def sample_modulo(df: DataFrame, n: int, key, key_is_unique: bool = True) -> Dat
     stride = max(total // n, 1)
     keep = (F.col("row_number") % stride == 0) & (F.col("row_number") <= n * stride)
     if key_is_unique:
-        ranks = [stride * i for i in range(1, min(n, total // stride) + 1)]
-        numbered = keys_at_ranks(df, keys[0], ranks, total) if len(keys) == 1 else None
-        if numbered is None:
+        if len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, T.NumericType):
+            one = F.lit(0).alias("g")
+            wanted = df.sparkSession.range(1, min(n, total // stride) + 1).select(one, (F.col("id") * stride - 1).alias("r"))
+            found = values_at_ranks(df.select(one, F.col(f"`{keys[0]}`").alias("v")).where("v IS NOT NULL"), wanted)
+            numbered = found.select((F.col("r") + 1).alias("row_number"), F.col("v").alias(keys[0]))
+        else:
             numbered = with_positions(df.select(*_cols(keys)), _cols(keys), "row_number").where(keep)
         rows = df.join(F.broadcast(numbered), keys)
     else:

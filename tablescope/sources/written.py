@@ -17,5 +17,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     when it chooses between a broadcast and a shuffle.
     """
     path = path_join(shared_dir(df.sparkSession), "written", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")  # read once or twice, so size counts most
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,6 +19,7 @@ from tablescope.operators import references as R
 from tablescope.operators import sampling as S
 from tablescope.operators.numbering import with_group_positions, with_positions
 from tablescope.operators.profile import ColumnNotFoundError, approx_profile, choose_columns, column_refs, profile
+from tablescope.operators.ranks import values_at_ranks
 from tablescope.plans import profiling
 from tablescope.sources.tables import read_tables
 from tablescope.streaming import jobs as J
@@ -535,16 +536,16 @@ def test_structural_keys_sketch_prune_gives_the_exact_answer(spark, medium):
 def test_keys_at_ranks_brute_force(spark):
     rnd = random.Random(11)
     keys = rnd.sample(range(-10**12, 10**12), 20000)
-    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(9)
+    df = spark.createDataFrame([(0, k) for k in keys], "g int, v bigint").repartition(9)
+    at = lambda ranks: spark.createDataFrame([(0, r - 1) for r in ranks], "g int, r bigint")
     ordered = sorted(keys)
     ranks = [1, 2, 137, 5000, 19999, 20000] + [200 * i for i in range(1, 100)]
-    got = S.keys_at_ranks(df, "k", ranks, len(keys))
-    assert got is not None
-    assert {r.row_number: r.k for r in got.collect()} == {r: ordered[r - 1] for r in ranks}
-    doubles = spark.createDataFrame([(k / 7.0,) for k in keys[:3000]], "x double")
+    got = values_at_ranks(df, at(ranks)).collect()
+    assert sorted((r.r + 1, r.v) for r in got) == sorted((r, ordered[r - 1]) for r in set(ranks))
+    doubles = spark.createDataFrame([(0, k / 7.0) for k in keys[:3000]], "g int, v double")
     dsorted = sorted(k / 7.0 for k in keys[:3000])
-    got = S.keys_at_ranks(doubles, "x", [1, 1500, 3000], 3000)
-    assert {r.row_number: r.x for r in got.collect()} == {1: dsorted[0], 1500: dsorted[1499], 3000: dsorted[2999]}
+    got = values_at_ranks(doubles, at([1, 1500, 3000])).collect()
+    assert sorted((r.r + 1, r.v) for r in got) == [(1, dsorted[0]), (1500, dsorted[1499]), (3000, dsorted[2999])]
 
 
 def test_profile_of_nested_and_binary_columns(spark):

@@ -78,9 +78,9 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_hot_value_is_folded_before_the_shuffle(spark):
     # Made-up column where one value holds a third of the rows.
     rows = [(1 if i % 3 == 0 else i,) for i in range(3000)]
-    df = spark.createDataFrame(rows, "v bigint").repartition(6)
+    df = spark.createDataFrame(rows, "v bigint").repartition(6).selectExpr("v", "cast(v AS string) AS s")
     out = P.profile({"t": df})
     r = out.where("column_name = 'v'").first()
     assert r.distinct_count == len({v for (v,) in rows}) and r.total_rows == 3000
     plan = executed(out)
-    assert "partial_count" in plan  # map-side aggregate before the exchange
+    assert "partial_count" in plan and "partial_bit_or" in plan  # map-side aggregates before the exchanges
