@@ -219,7 +219,7 @@ def frequencies(df: DataFrame, ref: ColumnRef) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("f"))
 
 
-def _frequency_value(ref: ColumnRef) -> tuple[str, Column]:
+def frequency_value(ref: ColumnRef) -> tuple[str, Column]:
     """(type key, value) a column is counted by in the frequency tables.
 
     Types are widened only where the cast keeps every value apart (integers to bigint,
@@ -245,7 +245,7 @@ def _frequency_value(ref: ColumnRef) -> tuple[str, Column]:
 
 
 def _value_type_key(ref: ColumnRef) -> str:
-    return _frequency_value(ref)[0]
+    return frequency_value(ref)[0]
 
 
 LONG_TEXT = 96  # characters from which on a text of a column of long texts is counted by its key
@@ -323,7 +323,7 @@ def frequency_tables(
     """
 
     def value(ref: ColumnRef) -> Column:
-        v = _frequency_value(ref)[1]
+        v = frequency_value(ref)[1]
         if ref in long_texts:
             v = text_key(v)
         return v if slices == 1 else F.when(F.pmod(F.xxhash64(v), F.lit(slices)) == 0, v)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tablescope.functions.types import category as type_category
 from tablescope.operators import profile as P
 from tablescope.operators.catalog_stats import stats_profile
+from tablescope.operators.changes import compare_periods
 from tablescope.plans.common import fresh_dir, result_dir, shop
 from tablescope.session import path_join
 from tablescope.sources.tables import SHOP_TABLES, read_table, read_tables, try_read_tables
@@ -124,6 +125,13 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return P.duplicate_rows(read_tables(spark, folder, names))
 
 
+def compare_profile_periods(spark: SparkSession, folder: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """What each column of customers, products, orders and reviews held before a date and since then."""
+    tables = shop(spark, folder, ("shop_customers", "products", "shop_orders", "product_reviews"))
+    start = F.lit(since).cast("timestamp_ntz")
+    return compare_periods(tables, {t: F.col("order_date" if t == "shop_orders" else "created_at") >= start for t in tables})
+
+
 def catalog_stats_profile(spark: SparkSession, folder: str, table: str = "order_items") -> DataFrame:
     """Profile a table from stored column statistics, scanning only columns without them."""
     return stats_profile(spark, read_table(spark, folder, table), table)
