@@ -120,14 +120,15 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: i
         first = first + drawn
     draws = spark.createDataFrame(draws, "shard long, source_id long, first_slot long, drawn long, blocks long")
     draws = draws.repartition("shard", "source_id")
-    # Written, so that Spark knows how many blocks there are before it joins them.
-    taken = written(draws.mapInPandas(lambda parts: _slots(parts, seed), "shard long, source_id long, turn long, block long"), "drawn")
+    taken = draws.mapInPandas(lambda parts: _slots(parts, seed), "shard long, source_id long, turn long, block long")
 
     begin, last = F.floor(F.col("first") / block_words), F.floor((F.col("first") + F.col("size") - 1) / block_words)
     inside = known.where("size > 0").select("source_id", "first", "size", F.explode(F.sequence(begin, last)).alias("block"))
     word = F.greatest(F.col("block") * block_words - F.col("first"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("first"), F.col("size"))
-    parts = inside.withColumn("word", word).withColumn("length", end - word).join(taken, ["source_id", "block"])
+    parts = inside.withColumn("word", word).withColumn("length", end - word)
+    # The drawn blocks grow with the corpus but look small to Spark, which would broadcast them.
+    parts = parts.join(taken.hint("merge"), ["source_id", "block"])
     return known, parts.select("shard", "turn", "source_id", "first", "word", "length")
 
 
