@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from pathlib import Path
 
@@ -142,6 +143,9 @@ PROFILE_ALL_COLUMNS = ["table_name", "column_name"] + [
 ]
 
 
+AT_ONCE = 3  # tables profiled side by side
+
+
 def profile_all_tables(
     spark: SparkSession, folder: str, names=SHOP_TABLES, output: str | None = None, batch: int = 1
 ) -> DataFrame:
@@ -152,7 +156,7 @@ def profile_all_tables(
     result is written, partitioned by table, to a new folder under ``output/profiles``, and
     only after that are its tables marked done (with that folder) in a new record under
     ``output/_progress``. Nothing is ever written over: a rerun skips tables marked done and
-    redoes at most the batch in flight. A table that cannot be opened, or whose data prove
+    redoes at most the batches in flight. A table that cannot be opened, or whose data prove
     damaged, is marked failed with the reason; the others go on. Returns the profile table: one row per (table_name, column_name).
     """
     out = output or result_dir(spark, "profile_all_tables", folder)
@@ -176,20 +180,24 @@ def profile_all_tables(
         mark([(t, "failed", failed[t], None) for t in todo if t in failed])
     readable = [t for t in todo if t in tables]
     groups = [readable[start : start + max(1, batch)] for start in range(0, len(readable), max(1, batch))]
-    while groups:
-        group = groups.pop(0)
+
+    def attempt(group: list[str]) -> None:
         location = fresh_dir(path_join(out, "profiles"))
         try:
             found = P.profile({t: tables[t] for t in group}).select(*PROFILE_ALL_COLUMNS)
             found.write.partitionBy("table_name").parquet(location)
         except (PySparkException, Py4JJavaError) as error:
             if len(group) > 1:  # one by one, to find the damaged table
-                groups = [[t] for t in group] + groups
+                for t in group:
+                    attempt([t])
             else:
                 mark([(group[0], "failed", str(error), None)])
-            continue
+            return
         mark([(t, "done", None, location) for t in group])
         done.update({t: location for t in group})
+
+    with ThreadPoolExecutor(max_workers=AT_ONCE) as pool:  # each batch is committed by itself
+        list(pool.map(attempt, groups))
     finished = [t for t in names if t in done]
     if not finished:
         return spark.createDataFrame([], _profile_all_schema())
