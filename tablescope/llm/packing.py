@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.common import read, running_start, written
+from tablescope.llm.common import read, running_start, short_list, written
 from tablescope.llm.tokens import token_pieces, tokenizer_file
 
 CAPACITY = 2048
@@ -53,33 +53,47 @@ def place_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (doc_id, piece, length, and any more columns).
-
-    Lengths lie between 1 and ``capacity``. The pieces of a sequence follow each other without
-    a gap from offset 0. An empty table stays empty; repeated rows are pieces of their own.
-    """
-    pieces = written(pieces, "pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
-    runs = pieces.sparkSession.createDataFrame(
+def placed(ranked: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
+    """Sequence and offset of pieces that carry ``_at``, their rank among the pieces of the same length."""
+    runs = ranked.sparkSession.createDataFrame(
         place_runs(counts, capacity), "_length long, _rank long, _end long, _sequence long, _number long, _offset long"
     )
     turn = F.col("_at") - F.col("_rank")
     here = (F.col("length") == F.col("_length")) & (F.col("_at") >= F.col("_rank")) & (F.col("_at") < F.col("_end"))
     return (
-        running_start(pieces, ["length"], F.lit(1), ["doc_id", "piece"], "_at")
-        .join(F.broadcast(runs), here)
+        ranked.join(F.broadcast(runs), here)  # a few runs for each length, whatever the size of the corpus
         .withColumn("sequence_id", F.col("_sequence") + turn % F.col("_number"))
         .withColumn("offset", F.col("_offset") + F.floor(turn / F.col("_number")) * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .drop("_at", *runs.columns)
     )
 
 
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add sequence_id and offset to ``pieces`` (doc_id, piece, length, and any more columns).
+
+    Lengths lie between 1 and ``capacity``. The pieces of a sequence follow each other without
+    a gap from offset 0. An empty table stays empty; repeated rows are pieces of their own.
+    """
+    pieces = written(pieces, "pieces")
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
+    return placed(running_start(pieces, ["length"], F.lit(1), ["doc_id", "piece"], "_at"), counts, capacity)
+
+
 def pack_whole(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pack`` for pieces that carry their token ids: only lengths are sorted, and the ids join their places once."""
-    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "whole-pieces")
-    places = pack(pieces.select("doc_id", "piece", "length", "row"), capacity).select("row", "sequence_id", "offset")
-    return pieces.join(places, "row").drop("row")
+    """``pack`` for the pieces of one ``token_pieces`` table with their ids, which stay where they are written.
+
+    Each task has counted its pieces by length. Summed over the tasks, these counts give every
+    piece its rank, so neither a sort nor a shuffle moves the ids. Only if the counts are too
+    many for a broadcast do the ids meet them through a shuffle.
+    """
+    pieces = written(pieces, "whole-pieces")
+    tasks = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("_pieces"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = written(tasks.withColumn("_first", F.coalesce(F.sum("_pieces").over(earlier), F.lit(0))), "task-counts")
+    counts = {r["length"]: r["n"] for r in tasks.groupBy("length").agg(F.sum("_pieces").alias("n")).collect()}
+    first = short_list(tasks.drop("_pieces"))
+    ranked = pieces.join(first, ["length", "task"]).withColumn("_at", F.col("_first") + F.col("nth"))
+    return placed(ranked, counts, capacity).select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -96,4 +110,4 @@ def sequences(packed: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the whole corpus into sequences of 2048 tokens; each piece with a checksum of its ids."""
     pieces = token_pieces(read(spark, folder, "documents"), tokenizer_file(), CAPACITY)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "task", "nth"), CAPACITY)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 from string import punctuation
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -92,20 +95,26 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end: int = 0)
 
     One row per piece: doc_id, piece (from 0), start (ids of the document before it), length
     and ids (binary, unsigned little-endian 32-bit integers). A null text is an empty one.
+    ``task`` and ``nth`` number the pieces of each length: the task that made a piece, and how
+    many of that length it had made before.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = word_encoder(path)
         step = 4 * capacity
+        task, made = TaskContext.get().partitionId(), defaultdict(count)
         for batch in small_groups(batches, "text"):
             rows = []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
                 ids = found + end.to_bytes(4, "little")
-                rows += [(doc_id, at // step, at // 4, len(part) // 4, part) for at in range(0, len(ids), step) for part in [ids[at : at + step]]]
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                for at in range(0, len(ids), step):
+                    part = ids[at : at + step]
+                    rows.append((doc_id, at // step, at // 4, len(part) // 4, part, task, next(made[len(part)])))
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids", "task", "nth"])
 
-    return docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    kinds = "doc_id long, piece int, start long, length long, ids binary, task int, nth long"
+    return docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text").mapInArrow(cut, kinds)

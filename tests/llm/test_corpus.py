@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.llm import chat, exact_dedup, language_id, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
+from tablescope.llm import chat, common, exact_dedup, language_id, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
 from tablescope.llm.common import read
 from tablescope.llm.tokens import token_pieces, tokenizer_file, word_encoder
 from tablescope.session import path_join, shared_dir
@@ -204,6 +204,19 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_whole_pieces_are_packed_like_their_lengths(docs, empty, monkeypatch):
+    pieces = token_pieces(docs.unionByName(docs).repartition(7), tokenizer_file(), 256)
+    lengths = packing.pack(pieces.drop("ids", "task", "nth"), 256).toPandas()
+    same = lambda packed: sorted(zip(packed.length, packed.offset, packed.sequence_id, strict=True))
+    for most in (2_000_000, 0):  # counts of the tasks by broadcast, and by shuffle
+        monkeypatch.setattr(common, "MOST_LISTED", most)
+        packed = packing.pack_whole(pieces, 256)
+        assert packed.columns == [*pieces.drop("task", "nth").columns, "sequence_id", "offset"]
+        assert same(packed.toPandas()) == same(lengths)
+        assert packed.drop("sequence_id", "offset").exceptAll(pieces.drop("task", "nth")).count() == 0
+    assert packing.pack_whole(token_pieces(empty, tokenizer_file())).count() == 0
+
+
 def test_place_runs_is_best_fit():
     assert packing.place_runs({6: 1, 5: 1, 4: 1, 3: 1}, 10) == [(6, 0, 1, 0, 1, 0), (5, 0, 1, 1, 1, 0), (4, 0, 1, 0, 1, 6), (3, 0, 1, 1, 1, 5)]
 
