@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import dictionary, inventory
+from tablescope.operators.join_paths import join_paths
 from tablescope.operators.quarantine import key_violations
 from tablescope.plans.common import fresh_dir, result_dir, shop, shop_constraints
 from tablescope.session import path_join
@@ -34,6 +35,11 @@ def related_table_groups(spark: SparkSession, folder: str) -> DataFrame:
     return dictionary.related_groups(read_table(spark, folder, "catalog_tables"), read_table(spark, folder, "key_constraints"))
 
 
+def find_join_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortest chain of declared foreign keys between any two catalog tables that links connect."""
+    return join_paths(read_table(spark, folder, "catalog_tables"), read_table(spark, folder, "key_constraints"))
+
+
 def list_tables_in_schemas(spark: SparkSession, folder: str, schemas=("dbo", "staging", "archive")) -> DataFrame:
     """All tables and views of several schemas in one order, most rows first."""
     return inventory.list_schemas_tables(read_table(spark, folder, "catalog_tables"), read_table(spark, folder, "key_constraints"), schemas)

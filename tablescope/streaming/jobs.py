@@ -6,10 +6,15 @@ batch jobs, and appends to a Parquet sink. The sink's commit log and the query's
 checkpoint live in one folder per job; a restart resumes from the last committed
 batch, so rows are neither lost nor written twice, and rows that arrive late are
 processed like any other (the rules are per row, no state or watermark is needed).
+
+The daily figures of tools also count repeated deliveries once, however far apart they
+arrive, so the ids of all calls are kept as state, on the executors' disks.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +82,53 @@ def shape_review_stream(rows: DataFrame, limit: int = TEXT_LIMIT_DEFAULT) -> Dat
     check_text_limit(limit)
     text, flag = shape_text(F.col("review_text"), limit)
     return rows.select("review_id", text.alias("review_text"), flag.alias("was_truncated"))
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_tool_health(rows: DataFrame, job_dir: str) -> DataFrame:
+    """Daily figures of calls per tool from a stream of logged calls, until no input is left.
+
+    Each batch adds its own sums to ``<job_dir>/figures`` as one small file, which appears whole
+    or not at all. A batch that runs again after a stop repeats the same sums under another
+    attempt, and only one attempt of a batch counts.
+    """
+    figures = path_join(job_dir, "figures")
+    status = lambda name: F.count_if(F.col("status") == name)
+    sums = [
+        F.count(F.lit(1)).alias("calls"),
+        status("error").alias("errors"),
+        status("timeout").alias("timeouts"),
+        F.count("duration_ms").alias("timed_calls"),
+        F.sum(F.col("duration_ms").cast("double")).alias("total_ms"),
+        F.max(F.col("duration_ms").cast("double")).alias("max_ms"),
+    ]
+
+    def add(calls: DataFrame, batch: int) -> None:
+        daily = calls.groupBy(F.to_date("submitted_at").alias("day"), "tool_name").agg(*sums)
+        daily = daily.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(uuid.uuid4().hex)})
+        daily.coalesce(1).write.mode("append").parquet(figures)  # at most one row for each day and tool
+
+    spark = rows.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        calls = rows.select("query_id", "submitted_at", "tool_name", "status", "duration_ms").dropDuplicates(["query_id"])
+        writer = calls.writeStream.foreachBatch(add).option("checkpointLocation", path_join(job_dir, "checkpoint"))
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
+    return tool_health(spark, figures)
+
+
+def tool_health(spark: SparkSession, figures: str) -> DataFrame:
+    """The figures as they stand, also while the stream runs: one row for each day and tool."""
+    parts = spark.read.parquet(figures)
+    counted = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    whole = [F.sum(c).alias(c) for c in ("calls", "errors", "timeouts", "timed_calls", "total_ms")]
+    daily = parts.join(counted, ["batch", "attempt"]).groupBy("day", "tool_name").agg(*whole, F.max("max_ms").alias("max_ms"))
+    mean = F.try_divide("total_ms", "timed_calls").alias("mean_ms")
+    return daily.select("day", "tool_name", "calls", "errors", "timeouts", "timed_calls", mean, "max_ms")

@@ -446,19 +446,21 @@ def test_score_join_candidates_matches_rules(spark):
         (9, 4, "id", 1, "int", False), (10, 4, "customer_id", 2, "int", True),
     ]
     keys = [("c", "s", "customers", "id", "PRIMARY KEY"), ("c", "s", "orders", "order_id", "PRIMARY KEY"),
-            ("c", "s", "order_items", "order_item_id", "PRIMARY KEY"), ("c", "t", "orders", "id", "PRIMARY KEY")]
+            ("c", "s", "order_items", "order_item_id", "PRIMARY KEY"), ("c", "t", "orders", "id", "PRIMARY KEY"),
+            ("c", "s", "order_items", "orders_id", "UNIQUE")]
     ct = spark.createDataFrame(tables, "table_uid bigint, catalog_name string, schema_name string, table_name string")
     cc = spark.createDataFrame(columns, "column_uid bigint, table_uid bigint, column_name string, ordinal_position int, "
                                         "data_type string, is_nullable boolean")
     kc = spark.createDataFrame(keys, "catalog_name string, schema_name string, table_name string, column_name string, "
-                                     "constraint_type string")
+                                     "constraint_type string").withColumn("constraint_name", F.concat("table_name", "column_name"))
     got = {(r.schema_name, r.source_table, r.source_column, r.target_table): r.confidence
            for r in score_join_candidates(ct, cc, kc).collect()}
     assert got == {
         ("s", "orders", "customer_id", "customers"): 1.0,  # int to int, by the table's name
         ("s", "order_items", "order_id", "orders"): 1.0,
-        ("s", "order_items", "orders_id", "orders"): 0.9,  # int to bigint
-    }  # CustomerID is a text; in schema t no other table holds a matching key
+        ("s", "order_items", "orders_id", "orders"): 0.81,  # int to bigint, and declared unique
+        ("t", "orders", "customer_id", "customers"): 0.8,  # the only customers are in schema s
+    }  # CustomerID is a text
 
 
 # --- bounded queries -----------------------------------------------------------------------
