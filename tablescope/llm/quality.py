@@ -27,6 +27,8 @@ MEASURES = {"word_length": 0.1, "symbol_share": 0.05, "line_share": 0.16, "repea
 CHI2_MEDIAN = 3.357
 CHI2_CUTOFF = 33.377  # 1 - 1e-6
 
+FINENESS = 500  # steps in which quantiles tell values apart, for each factor e between them
+
 TEXT_STATISTICS_SQL = """
 WITH t AS (
     SELECT doc_id, coalesce(text, '') AS text,
@@ -163,13 +165,29 @@ def _fit(rows: DataFrame) -> DataFrame:
     return fit.drop(*[f"c_{i}_{j}" for i, j in pairs])
 
 
+def _quantiles(rows: DataFrame, values: dict[str, Column], share: float) -> DataFrame:
+    """By pool, the value of each column that ``share`` of the pool's rows don't exceed.
+
+    Values (none below 0) are counted in narrow classes, so a pool with a third of all rows
+    brings a few thousand counts to its task, and the order of the rows doesn't matter. The
+    largest value of the class that reaches the share is the result.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), v.alias("value")) for n, v in values.items()]))
+    place = F.floor(F.log(F.col("value") + 0.001) * FINENESS).alias("place")
+    classes = rows.select("pool", named.alias("v")).select("pool", "v.*").groupBy("pool", "name", place)
+    classes = classes.agg(F.count(F.lit(1)).alias("n"), F.max("value").alias("value"))
+    whole = Window.partitionBy("pool", "name")
+    reached = F.sum("n").over(whole.orderBy("place")) >= share * F.sum("n").over(whole)
+    found = classes.withColumn("reached", reached).where("reached").groupBy("pool")
+    return found.agg(*[F.min(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in values])
+
+
 def _start(rows: DataFrame) -> DataFrame:
     """First fit by pool: medians, and median absolute deviations as a diagonal spread."""
     names = list(MEASURES)
-    centre = written(rows.groupBy("pool").agg(*[F.percentile_approx(x, 0.5).alias(f"m_{i}") for i, x in enumerate(names)]), "medians")
-    spread = rows.join(centre, "pool").groupBy("pool").agg(
-        *[F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{i}")), 0.5).alias(f"l_{i}_{i}") for i, x in enumerate(names)]
-    )
+    centre = written(_quantiles(rows, {f"m_{i}": F.col(x) for i, x in enumerate(names)}, 0.5), "medians")
+    spread = {f"l_{i}_{i}": F.abs(F.col(x) - F.col(f"m_{i}")) for i, x in enumerate(names)}
+    spread = _quantiles(rows.join(centre, "pool"), spread, 0.5)
     spread = spread.withColumns({f"l_{i}_{i}": 1.4826 * F.col(f"l_{i}_{i}") + MEASURES[x] for i, x in enumerate(names)})
     zeros = {f"l_{i}_{j}": F.lit(0.0) for i in range(len(names)) for j in range(i)}
     return written(centre.join(spread, "pool").withColumns(zeros), "start")
@@ -179,16 +197,17 @@ def robust_fit(rows: DataFrame, share: float = 0.75, steps: int = 4) -> DataFram
     """MCD estimate by pool: mean, Cholesky factor and the scale of squared distances.
 
     Each concentration step takes the ``share`` of a pool's rows nearest to the present fit
-    and fits them anew, which never raises the determinant of their covariance. The nearest
-    rows are found by an approximate quantile, a sketch of bounded size per pool.
+    and fits them anew, which never raises the determinant of their covariance.
     """
     fit = _start(rows)
     for _ in range(steps):
         near = _distance(rows, fit).select("pool", "d2", *MEASURES)
-        limit = written(near.groupBy("pool").agg(F.percentile_approx("d2", share).alias("limit")), "limit")
+        limit = written(_quantiles(near, {"limit": F.col("d2")}, share), "limit")
         fit = written(_fit(near.join(limit, "pool").where(F.col("d2") <= F.col("limit"))), "fit")
-    scale = F.greatest(F.percentile_approx("d2", 0.5) / CHI2_MEDIAN, F.lit(1.0))
-    return written(fit.join(_distance(rows, fit).groupBy("pool").agg(scale.alias("scale"), F.count(F.lit(1)).alias("pool_size")), "pool"), "robust")
+    near = _distance(rows, fit).select("pool", "d2")
+    scale = _quantiles(near, {"scale": F.col("d2")}, 0.5).withColumn("scale", F.greatest(F.col("scale") / CHI2_MEDIAN, F.lit(1.0)))
+    sizes = rows.groupBy("pool").agg(F.count(F.lit(1)).alias("pool_size"))
+    return written(fit.join(scale, "pool").join(sizes, "pool"), "robust")
 
 
 def judge(docs: DataFrame, cutoff: float = CHI2_CUTOFF, min_group: int = 50) -> DataFrame:

@@ -74,6 +74,20 @@ def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_quality_quantiles_do_not_depend_on_the_order_of_rows(spark):
+    rnd = random.Random(5)
+    rows = [("a" if i % 4 else "b", rnd.choice([0.0, rnd.expovariate(0.1)])) for i in range(4000)] + [("c", 7.5)]
+    found = []
+    for parts in (1, 7):
+        df = spark.createDataFrame(rows, "pool string, x double").repartition(parts)
+        found.append({r.pool: r.q for r in quality._quantiles(df, {"q": F.col("x")}, 0.75).collect()})
+        rows.reverse()
+    assert found[0] == found[1] and found[0]["c"] == 7.5
+    for pool in "ab":
+        exact = np.quantile([x for p, x in rows if p == pool], 0.75, method="inverted_cdf")
+        assert exact <= found[0][pool] <= exact * 1.003
+
+
 def test_quality_rejects_repeated_lines_and_repeated_words_alone(spark):
     rnd = random.Random(2)
     word = lambda: "".join(rnd.choice("aeioustrn") for _ in range(rnd.randint(3, 7)))
