@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 5
+AT_ONCE = 1 << 19  # bytes of text whose letters are hashed in one step, each taking some 40 bytes of memory
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _RANDOM = np.random.default_rng(20240229)
@@ -36,8 +37,14 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     # A word's hash is a polynomial in its bytes; white space counts as nothing.
     length = np.diff(np.append(first, len(data)))
     power = np.cumprod(np.full(length.max(), _BASE, np.uint64))
-    inside = np.arange(first[0], len(data)) - np.repeat(first, length)
-    words = mix(np.add.reduceat(_LETTER[data[first[0] :]] * power[inside], first - first[0]))
+    words = np.empty(len(first), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(first, np.arange(first[0], len(data), AT_ONCE)), len(first))).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        at, size = first[a:b] - first[a], length[a:b]
+        letters = _LETTER[data[first[a] : first[a] + size.sum()]]
+        letters *= power[np.arange(len(letters)) - np.repeat(at, size)]
+        words[a:b] = np.add.reduceat(letters, at)
+    words = mix(words)
     ends = np.searchsorted(first, np.cumsum([len(p) for p in parts]))
     counts = np.diff(np.append(0, ends))
     rolled = np.zeros(len(words), np.uint64)

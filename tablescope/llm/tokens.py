@@ -57,8 +57,17 @@ class WordIds(dict):
         return found
 
 
+def _spans(text: str, most: int = 1 << 16) -> Iterator[str]:
+    """Cut a long text at blanks, so that only few of its words are in memory at once."""
+    at = 0
+    while (end := text.find(" ", at + most)) >= 0:
+        yield text[at:end]
+        at = end + 1
+    yield text[at:]
+
+
 @lru_cache(maxsize=2)
-def word_encoder(path: str, remember: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(path: str, remember: int = 300_000) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, each text's as unsigned little-endian 32-bit integers.
 
     It serves byte-level tokenizers that lower-case and drop white space, whose tokens never
@@ -72,12 +81,13 @@ def word_encoder(path: str, remember: int = 1_000_000) -> Callable[[list[str]],
         if len(known) > remember:
             known.clear()
             known[""] = b""
-        return [b"".join(map(known.__getitem__, t.replace("\n", " ").replace("\t", " ").split(" "))) for t in texts]
+        plain = (t.replace("\n", " ").replace("\t", " ") for t in texts)
+        return [b"".join([b"".join(map(known.__getitem__, span.split(" "))) for span in _spans(t)]) for t in plain]
 
     return encode
 
 
-def small_groups(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_groups(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each part holds little text, or a single long one."""
     for batch in batches:
         size = first = 0
