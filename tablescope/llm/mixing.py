@@ -31,19 +31,20 @@ def source_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     """Words to take from each source: shares by weight, at most twice the source's own size.
 
     Weights repeat over the sources in code point order, null last. What a full source leaves
-    over is shared among the others by weight, until none exceeds its limit.
+    over is shared among the others by weight, until none exceeds its limit. The result keeps
+    that order of the sources, which numbers them for the draws.
     """
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: WEIGHTS[k % len(WEIGHTS)] for k, s in enumerate(names)}
-    left, open_, targets = SHARE * sum(sizes.values()), set(names), {}
+    left, open_, targets = SHARE * sum(sizes.values()), names, {}
     while open_:
         unit = left / sum(weight[s] for s in open_)
-        full = {s for s in open_ if unit * weight[s] > MOST_REPEATS * sizes[s]}
+        full = [s for s in open_ if unit * weight[s] > MOST_REPEATS * sizes[s]]
         for s in full or open_:
             targets[s] = float(MOST_REPEATS * sizes[s]) if full else unit * weight[s]
         left -= sum(targets[s] for s in full)
-        open_ = open_ - full if full else set()
-    return targets
+        open_ = [s for s in open_ if s not in targets]
+    return {s: targets[s] for s in names}
 
 
 def draw_counts(slots: np.ndarray, shard_blocks: int, seed: int) -> Iterator[np.ndarray]:

@@ -74,6 +74,14 @@ def test_quality_rejects_outliers_and_keeps_ordinary_texts(spark, empty):
     assert quality.judge(empty).count() == 0
 
 
+def test_mix_numbers_sources_in_the_same_order_in_every_process():
+    sizes = {None: 40, **{f"source {i:02}": 10 + i * i for i in reversed(range(30))}}
+    targets = mixing.source_targets(sizes)
+    assert list(targets) == [*sorted(s for s in sizes if s), None]
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    assert all(targets[s] <= 2 * n for s, n in sizes.items())
+
+
 def test_quality_quantiles_do_not_depend_on_the_order_of_rows(spark):
     rnd = random.Random(5)
     rows = [("a" if i % 4 else "b", rnd.choice([0.0, rnd.expovariate(0.1)])) for i in range(4000)] + [("c", 7.5)]
