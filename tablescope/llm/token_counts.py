@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablescope.llm.tokens import small_groups, word_encoder
 from tablescope.session import path_join
+from tablescope.sources.written import write_one_file
 
 KEYS = ["source", "lang", "tokenizer"]
 
@@ -61,7 +62,7 @@ class TokenRollup:
         signed = F.col("sign").cast("long")
         deltas = count_tokens(changes, tokenizers).groupBy(*KEYS).agg(F.sum(signed).alias("documents"), F.sum(signed * F.col("tokens")).alias("tokens"))
         attempt = path_join("attempts", uuid.uuid4().hex)
-        deltas.coalesce(1).write.parquet(path_join(self.folder, attempt))
+        write_one_file(deltas, path_join(self.folder, attempt))
         self.files.mkdirs(self.path("batches"))
         if not self.files.rename(self.path(attempt), done):
             raise RuntimeError(f"batch {batch} could not be committed in {self.folder}")

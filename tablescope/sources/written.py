@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder."""
+"""Intermediate tables in the shared folder, and small results in one file."""
 
 from __future__ import annotations
 
@@ -19,3 +19,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = path_join(shared_dir(df.sparkSession), "written", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path, compression="zstd")  # read once or twice, so size counts most
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_one_file(df: DataFrame, path: str) -> None:
+    """Add a few rows to ``path`` as one file, which appears whole or not at all.
+
+    The finished rows are shuffled to the task that writes them. With ``coalesce(1)`` that task
+    would also run every partition of the steps before, each with memory of its own.
+    """
+    df.repartition(1).write.mode("append").parquet(path)
