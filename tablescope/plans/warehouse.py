@@ -13,6 +13,7 @@ from tablescope.operators.quarantine import key_violations
 from tablescope.plans.common import fresh_dir, result_dir, shop, shop_constraints
 from tablescope.session import path_join
 from tablescope.sources.tables import read_table
+from tablescope.sources.written import write_text_files
 
 
 def document_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -25,8 +26,7 @@ def document_catalog(spark: SparkSession, folder: str, output: str | None = None
     location = fresh_dir(output or result_dir(spark, "document_catalog", folder))
     documents.write.parquet(path_join(location, "table"))
     documents = spark.read.schema(documents.schema).parquet(path_join(location, "table"))
-    markdown = documents.select("table_uid", "document").repartition("table_uid")
-    markdown.write.partitionBy("table_uid").option("lineSep", "\n").text(path_join(location, "markdown"))
+    write_text_files(documents, "table_uid", "document", path_join(location, "markdown"))
     return documents
 
 
